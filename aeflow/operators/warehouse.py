@@ -1,17 +1,19 @@
 """Flatten raw reports into the warehouse: one row per report, watched-drug entry
 and reaction entry.
 
-The plan is a single scan with one ``from_json`` per raw row and no shuffle. Both
-lists are unnested with ``posexplode_outer`` and the NULL positions dropped after
-it: that keeps the inner-unnest meaning while stopping the optimiser from
-inferring size filters that it would push below the parse (which would copy the
-parse into every filter). The required-id rule is folded into the generator for
-the same reason.
+The plan is a single scan with one ``from_json`` per raw row and no shuffle.
+Every warehouse column comes out of a generator: the drug unnest emits a whole
+entry struct (cleaned report fields, drug fields and the reaction terms), and
+the reaction unnest emits the term. A later filter on any warehouse column
+(a year, say) therefore stays above the unnest instead of being pushed down to
+the scan, where it would have to parse the JSON a second time. Watched drugs
+are picked inside the drug list with a higher-order ``filter`` before anything
+is unnested, so co-medications never fan out against the reactions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import (
@@ -23,36 +25,55 @@ from aeflow.functions.cleaning import (
     parse_age,
     parse_compact_date,
 )
-from aeflow.operators.reports import IS_OBJECT, PARSED, has_report_id, parse_reports, report_id
+from aeflow.operators.reports import PARSED, has_report_id, parse_reports, report_id
 from aeflow.operators.targets import is_product, keep_products
-from aeflow.schemas import WAREHOUSE_SCHEMA
+from aeflow.schemas import REPORT_COLUMNS, WAREHOUSE_SCHEMA
 
 
-def _usable_drugs(extra_cols: list[str]) -> list:
+def report_fields() -> list[Column]:
+    """The seven cleaned report columns of a parsed row."""
     r = F.col(PARSED)
+    receive_date = parse_compact_date(r["receivedate"])
     return [
-        *[F.col(c) for c in extra_cols],
         report_id().alias("safety_report_id"),
-        r["receivedate"].alias("_receivedate"),
+        receive_date.alias("receive_date"),
+        F.year(receive_date).alias("receive_year"),
         r["primarysourcecountry"].alias("source_country"),
-        r["serious"].alias("_serious"),
-        r["patient"]["patientonsetage"].alias("_age"),
-        r["patient"]["patientsex"].alias("_sex"),
-        r["patient"]["reaction"].alias("_reactions"),
-        F.posexplode_outer(F.when(has_report_id(), r["patient"]["drug"])).alias("_dpos", "_drug"),
+        decode(r["serious"], SERIOUSNESS_LABELS).alias("seriousness"),
+        parse_age(r["patient"]["patientonsetage"]).alias("patient_age"),
+        decode(r["patient"]["patientsex"], SEX_LABELS).alias("patient_sex"),
     ]
 
 
-def drug_entries(raw: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
-    """Every drug entry of every usable report (a JSON object with an id whose
-    patient.drug is a list), repeats kept, with its 0-based ``position``.
+def _entry(d: Column, extra: list[str]) -> Column:
+    """One drug entry with everything a warehouse row needs from its report."""
+    r = F.col(PARSED)
+    openfda = d["openfda"]
+    return F.struct(
+        F.col("_rep").alias("rep"),
+        d["medicinalproduct"].alias("medicinal_product"),
+        clean_drug_name(d["medicinalproduct"]).alias("drug_name"),
+        d["drugindication"].alias("drug_indication"),
+        first_element(openfda["generic_name"]).alias("generic_name"),
+        first_element(openfda["manufacturer_name"]).alias("manufacturer_name"),
+        F.transform(r["patient"]["reaction"], lambda x: x["reactionmeddrapt"]).alias("terms"),
+        F.col("loaded_at").alias("loaded_at"),
+        *[F.col(c).alias(c) for c in extra],
+    )
 
-    Keeps the report-level fields needed later, so the warehouse build can go on
-    from here without parsing again.
-    """
+
+def drug_entries(raw: DataFrame, products: list[str] | None = None, extra_cols: list[str] | None = None) -> DataFrame:
+    """One row per drug entry of every usable report (a JSON object with an id
+    whose patient.drug is a list), repeats kept: ``position`` and the ``entry``
+    struct. With ``products``, only entries whose clean name is one of them."""
     extra = list(extra_cols or [])
-    parsed = parse_reports(raw)
-    return parsed.select(*_usable_drugs(["loaded_at", *extra])).where(F.col("_dpos").isNotNull())
+    parsed = parse_reports(raw).withColumn("_rep", F.struct(*report_fields()))
+    drugs = F.when(has_report_id(), F.col(PARSED)["patient"]["drug"])
+    if products is not None:
+        drugs = F.filter(drugs, lambda d: clean_drug_name(d["medicinalproduct"]).isin(products))
+    entries = F.transform(drugs, lambda d: _entry(d, extra))
+    out = parsed.select(F.posexplode_outer(entries).alias("position", "entry"))
+    return out.where(F.col("position").isNotNull())
 
 
 def build_warehouse(
@@ -64,30 +85,25 @@ def build_warehouse(
     """The warehouse rows of ``raw`` (record_json, loaded_at), watched drugs only.
 
     ``extra_cols`` are raw columns carried through unchanged (a search term, say).
+    With ``products`` None (a watch list too long to inline) the entries are
+    semi-joined to ``targets`` instead.
     """
     extra = list(extra_cols or [])
-    entries = drug_entries(raw, extra).withColumn("drug_name", clean_drug_name(F.col("_drug")["medicinalproduct"]))
-    watched = keep_products(entries, "drug_name", targets, products)
-    rows = watched.select(
-        "*", F.posexplode_outer(F.col("_reactions")).alias("_rpos", "_reaction")
-    ).where(F.col("_rpos").isNotNull())
-    receive_date = parse_compact_date(F.col("_receivedate"))
-    openfda = F.col("_drug")["openfda"]
+    entries = drug_entries(raw, products, extra)
+    if products is None:
+        entries = keep_products(entries.withColumn("_name", F.col("entry")["drug_name"]), "_name", targets, None).drop("_name")
+    rows = entries.select("entry", F.posexplode_outer(F.col("entry")["terms"]).alias("_rpos", "reaction_term"))
+    rows = rows.where(F.col("_rpos").isNotNull())
+    e = F.col("entry")
     return rows.select(
-        F.col("safety_report_id"),
-        receive_date.alias("receive_date"),
-        F.year(receive_date).alias("receive_year"),
-        F.col("source_country"),
-        decode(F.col("_serious"), SERIOUSNESS_LABELS).alias("seriousness"),
-        parse_age(F.col("_age")).alias("patient_age"),
-        decode(F.col("_sex"), SEX_LABELS).alias("patient_sex"),
-        F.col("drug_name"),
-        F.col("_drug")["drugindication"].alias("drug_indication"),
-        first_element(openfda["generic_name"]).alias("generic_name"),
-        first_element(openfda["manufacturer_name"]).alias("manufacturer_name"),
-        F.col("_reaction")["reactionmeddrapt"].alias("reaction_term"),
-        F.col("loaded_at"),
-        *[F.col(c) for c in extra],
+        *[e["rep"][c].alias(c) for c in REPORT_COLUMNS],
+        e["drug_name"].alias("drug_name"),
+        e["drug_indication"].alias("drug_indication"),
+        e["generic_name"].alias("generic_name"),
+        e["manufacturer_name"].alias("manufacturer_name"),
+        F.col("reaction_term"),
+        e["loaded_at"].alias("loaded_at"),
+        *[e[c].alias(c) for c in extra],
     )
 
 
@@ -99,16 +115,11 @@ def warehouse_columns(df: DataFrame) -> DataFrame:
 def drug_entries_all(raw: DataFrame, products: list[str]) -> DataFrame:
     """Every drug entry of every usable report, co-medications included, with its
     raw and cleaned product name and whether it is a watched product."""
-    entries = drug_entries(raw)
-    product = F.col("_drug")["medicinalproduct"]
-    clean = clean_drug_name(product)
-    return entries.select(
-        F.col("safety_report_id"),
-        F.col("_dpos").cast("int").alias("position"),
-        product.alias("medicinal_product"),
-        clean.alias("clean_name"),
-        is_product(clean, products).alias("is_target"),
+    e = F.col("entry")
+    return drug_entries(raw).select(
+        e["rep"]["safety_report_id"].alias("safety_report_id"),
+        F.col("position").cast("int").alias("position"),
+        e["medicinal_product"].alias("medicinal_product"),
+        e["drug_name"].alias("clean_name"),
+        is_product(e["drug_name"], products).alias("is_target"),
     )
-
-
-__all__ = ["build_warehouse", "drug_entries", "drug_entries_all", "warehouse_columns", "IS_OBJECT"]
