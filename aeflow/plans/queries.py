@@ -243,10 +243,123 @@ def drug_entries_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_search_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _raw(spark, data_dir)
-    return raw.groupBy("search_term").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("record_json").alias("distinct_texts"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"),
-    )
+    from aeflow.operators.audit import rows_per_search_term as per_term
+
+    return per_term(_raw(spark, data_dir))
+
+
+# Versions, search and audits ----------------------------------------------------
+
+
+def latest_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.versions import latest_versions
+
+    return latest_versions(_raw(spark, data_dir))
+
+
+def cross_term_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.versions import cross_term_duplicates as dups
+
+    return dups(_raw(spark, data_dir))
+
+
+def search_reports_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.search import search_by_product
+
+    return search_by_product(_raw(spark, data_dir), products_of(spark, data_dir))
+
+
+def cap_reports_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.search import cap_per_term, search_by_product
+
+    return cap_per_term(search_by_product(_raw(spark, data_dir), products_of(spark, data_dir)), 500)
+
+
+def drug_name_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.audit import drug_name_cleaning_audit as audit
+
+    return audit(drug_entries_all(spark, data_dir))
+
+
+def missed_target_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.audit import missed_target_mentions as missed
+
+    return missed(drug_entries_all(spark, data_dir), products_of(spark, data_dir))
+
+
+def target_filter_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.audit import target_filter_yield as yield_
+
+    return yield_(_raw(spark, data_dir), products_of(spark, data_dir))
+
+
+# Approximate counts ------------------------------------------------------------
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.sketches import approx_distinct_counts as approx
+
+    return approx(warehouse(spark, data_dir))
+
+
+def approx_reports_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.sketches import approx_reports_per_drug as approx
+
+    return approx(warehouse(spark, data_dir))
+
+
+def approx_top_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.operators.sketches import approx_top_values
+
+    return approx_top_values(warehouse(spark, data_dir), "reaction_term", 10)
+
+
+# Ingest and archive -------------------------------------------------------------
+
+
+def ingest_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the page table into the archive and the raw table; returns the kept reports."""
+    from aeflow.plans.ingest import ingest_pages
+
+    return ingest_pages(read_table(spark, data_dir, "ae_pages"), store_for(spark, data_dir)).rows
+
+
+def ingest_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.sources.pages import term_summary
+
+    return term_summary(read_table(spark, data_dir, "ae_pages"))
+
+
+def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land pages (archive and raw), rebuild the warehouse from them, and return the
+    per-product reaction share matrix."""
+    from aeflow.plans.ingest import RAW_TABLE, ingest_pages
+
+    store = store_for(spark, data_dir)
+    targets, products = _targets(spark, data_dir)
+    result = ingest_pages(read_table(spark, data_dir, "ae_pages"), store)
+    raw = result.rows.select("record_json", "loaded_at") if result.loaded == 0 else store.read(RAW_TABLE).select("record_json", "loaded_at")
+    wh = L.replace_warehouse(raw, targets, products, store)
+    return A.reaction_share_matrix(wh, products)
+
+
+def archive_replay_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.plans.ingest import replay_archive
+
+    return replay_archive(read_table(spark, data_dir, "ae_archive"), store_for(spark, data_dir)).rows
+
+
+def archive_replay_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild raw from the archive files, then the warehouse from that raw table."""
+    from aeflow.plans.ingest import replay_archive
+
+    store = store_for(spark, data_dir)
+    targets, products = _targets(spark, data_dir)
+    replayed = replay_archive(read_table(spark, data_dir, "ae_archive"), store).rows
+    return L.replace_warehouse(replayed.select("record_json", "loaded_at"), targets, products, store)
+
+
+def archive_sink_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.plans.ingest import archive_by_term
+
+    return archive_by_term(_raw(spark, data_dir), store_for(spark, data_dir))
