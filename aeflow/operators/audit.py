@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.functions.cleaning import clean_drug_name, mentions_word
-from aeflow.operators.reports import PARSED, has_report_id, parse_reports
+from aeflow.functions.cleaning import mentions_word
+from aeflow.operators.warehouse import report_yield
 
 
 def drug_name_cleaning_audit(entries: DataFrame) -> DataFrame:
@@ -35,24 +35,20 @@ def target_filter_yield(raw: DataFrame, products: list[str]) -> DataFrame:
     """Per search term: raw rows, drug entries, watched-drug entries and warehouse
     rows. Counted per raw row from list sizes, without unnesting anything: a
     report yields (watched entries) x (reactions) warehouse rows."""
-    parsed = parse_reports(raw.select("record_json", "search_term"))
-    p = F.col(PARSED)["patient"]
-    drugs = F.when(has_report_id(), p["drug"])
-    watched = F.filter(drugs, lambda d: clean_drug_name(d["medicinalproduct"]).isin(products))
-    n_drugs = F.coalesce(F.size(drugs), F.lit(0))
-    n_watched = F.coalesce(F.size(watched), F.lit(0))
-    n_reactions = F.coalesce(F.when(p["reaction"].isNotNull(), F.size(p["reaction"])), F.lit(0))
-    per_row = parsed.select(
-        "search_term",
-        F.when(drugs.isNotNull(), n_drugs).otherwise(0).alias("d"),
-        F.when(drugs.isNotNull(), n_watched).otherwise(0).alias("t"),
-        F.when(drugs.isNotNull(), n_watched * n_reactions).otherwise(0).alias("w"),
+    usable = report_yield(raw.select("record_json", "loaded_at", "search_term"), products, ["search_term"])
+    per_term = usable.groupBy("search_term").agg(
+        F.sum("drug_entries").cast("long").alias("drug_entries"),
+        F.sum("target_entries").cast("long").alias("target_entries"),
+        F.sum("warehouse_rows").cast("long").alias("warehouse_rows"),
     )
-    return per_row.groupBy("search_term").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.sum("d").cast("long").alias("drug_entries"),
-        F.sum("t").cast("long").alias("target_entries"),
-        F.sum("w").cast("long").alias("warehouse_rows"),
+    rows = raw.groupBy("search_term").agg(F.count(F.lit(1)).alias("raw_rows"))
+    zero = F.lit(0).cast("long")
+    return rows.join(per_term, "search_term", "left").select(
+        "search_term",
+        "raw_rows",
+        F.coalesce("drug_entries", zero).alias("drug_entries"),
+        F.coalesce("target_entries", zero).alias("target_entries"),
+        F.coalesce("warehouse_rows", zero).alias("warehouse_rows"),
     )
 
 

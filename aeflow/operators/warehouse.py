@@ -123,3 +123,26 @@ def drug_entries_all(raw: DataFrame, products: list[str]) -> DataFrame:
         e["drug_name"].alias("clean_name"),
         is_product(e["drug_name"], products).alias("is_target"),
     )
+
+
+def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | None = None) -> DataFrame:
+    """One row per usable raw report (a JSON object with an id whose drug entry
+    is a list): its seven report columns, ``report_version`` and the number of
+    warehouse rows it yields (watched entries x reactions), computed from list
+    sizes without unnesting. ``extra_cols`` are raw columns carried along."""
+    from aeflow.operators.reports import report_version
+
+    extra = list(extra_cols or [])
+    parsed = parse_reports(raw)
+    p = F.col(PARSED)["patient"]
+    drugs = F.when(has_report_id(), p["drug"])
+    watched = F.filter(drugs, lambda d: clean_drug_name(d["medicinalproduct"]).isin(products))
+    n_reactions = F.coalesce(F.when(p["reaction"].isNotNull(), F.size(p["reaction"])), F.lit(0))
+    return parsed.where(drugs.isNotNull()).select(
+        *report_fields(),
+        report_version().alias("report_version"),
+        F.size(drugs).alias("drug_entries"),
+        F.size(watched).alias("target_entries"),
+        (F.size(watched) * n_reactions).alias("warehouse_rows"),
+        *[F.col(c) for c in extra],
+    )

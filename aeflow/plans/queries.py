@@ -363,3 +363,61 @@ def archive_sink_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.plans.ingest import archive_by_term
 
     return archive_by_term(_raw(spark, data_dir), store_for(spark, data_dir))
+
+
+# Incremental and streaming jobs ---------------------------------------------------
+
+
+def incremental_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the warehouse rows of load batches not yet processed; returns the warehouse."""
+    from aeflow.plans.incremental import append_new_batches
+
+    targets, products = _targets(spark, data_dir)
+    return append_new_batches(_raw(spark, data_dir), targets, products, store_for(spark, data_dir)).warehouse
+
+
+def upsert_report_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge load batches into the report table keyed by report id; returns the table."""
+    from aeflow.plans.incremental import upsert_reports
+
+    return upsert_reports(_raw(spark, data_dir), products_of(spark, data_dir), store_for(spark, data_dir)).table
+
+
+def _raw_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/ae_raw.parquet"
+
+
+def stream_raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.streaming import raw_streams as S
+
+    store = store_for(spark, data_dir)
+    sink, ck = store.path("stream_warehouse"), store.path("_checkpoints/stream_warehouse")
+    S.stream_raw_to_warehouse(S.raw_stream(spark, _raw_path(data_dir)), products_of(spark, data_dir), sink, ck)
+    return spark.read.parquet(sink)
+
+
+def stream_reaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.streaming import raw_streams as S
+
+    store = store_for(spark, data_dir)
+    S.stream_reaction_counts(
+        S.raw_stream(spark, _raw_path(data_dir)), products_of(spark, data_dir), store, "stream_reaction_counts",
+        store.path("_checkpoints/stream_reaction_counts"),
+    )
+    return S.read_reaction_counts(store, "stream_reaction_counts")
+
+
+def stream_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.streaming import raw_streams as S
+
+    store = store_for(spark, data_dir)
+    S.stream_latest_versions(S.raw_stream(spark, _raw_path(data_dir)), store, "stream_latest_versions", store.path("_checkpoints/stream_latest_versions"))
+    return S.read_latest_versions(store, "stream_latest_versions")
+
+
+def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aeflow.streaming import raw_streams as S
+
+    store = store_for(spark, data_dir)
+    S.stream_daily_load_counts(S.raw_stream(spark, _raw_path(data_dir)), store, "stream_daily_pairs", store.path("_checkpoints/stream_daily_pairs"))
+    return S.read_daily_load_counts(store, "stream_daily_pairs")
