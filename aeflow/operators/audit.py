@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import mentions_word
-from aeflow.operators.warehouse import report_yield
+from aeflow.operators.warehouse import DRUG_ENTRIES_SQL, report_yield
 
 
 def drug_name_cleaning_audit(entries: DataFrame) -> DataFrame:
@@ -60,3 +60,51 @@ def rows_per_search_term(raw: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
+
+
+# Reference SQL (DuckDB) for the tests, over the drug entries of usable reports.
+DRUG_NAME_CLEANING_AUDIT_SQL = "WITH entries AS (" + DRUG_ENTRIES_SQL + """)
+SELECT medicinal_product, clean_name, is_target, count(*) AS entries
+FROM entries WHERE medicinal_product IS NOT NULL GROUP BY ALL"""
+
+MISSED_TARGET_MENTIONS_SQL = "WITH entries AS (" + DRUG_ENTRIES_SQL + """)
+SELECT t.product, e.medicinal_product, e.clean_name, count(*) AS entries
+FROM entries e JOIN ae_targets t
+  ON regexp_matches(upper(e.medicinal_product), '(^|[^\\p{L}\\p{N}])' || t.product || '([^\\p{L}\\p{N}]|$)')
+WHERE NOT e.is_target
+GROUP BY ALL"""
+
+TARGET_FILTER_YIELD_SQL = """
+WITH checked AS (
+    SELECT search_term, record_json, CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END AS is_object FROM ae_raw
+),
+usable AS (
+    SELECT search_term, record_json, json_extract(record_json, '$.patient.drug') AS drugs,
+           CASE WHEN json_type(json_extract(record_json, '$.patient.reaction')) = 'ARRAY'
+                THEN json_array_length(json_extract(record_json, '$.patient.reaction')) ELSE 0 END AS n_reactions
+    FROM checked
+    WHERE is_object AND json_extract_string(record_json, '$.safetyreportid') IS NOT NULL
+      AND json_type(json_extract(record_json, '$.patient.drug')) = 'ARRAY'
+),
+entries AS (
+    SELECT search_term, record_json, n_reactions,
+           upper(trim(split_part(json_extract_string(unnest(json_extract(drugs, '$[*]')), '$.medicinalproduct'), ' ', 1), '. ')) AS clean_name
+    FROM usable
+),
+per_row AS (
+    SELECT search_term, record_json, n_reactions, count(*) AS d,
+           count(*) FILTER (WHERE clean_name IN (SELECT product FROM ae_targets)) AS t
+    FROM entries GROUP BY search_term, record_json, n_reactions
+),
+sums AS (
+    SELECT search_term, sum(d) AS d, sum(t) AS t, sum(t * n_reactions) AS w FROM per_row GROUP BY search_term
+),
+raw_rows AS (SELECT search_term, count(*) AS raw_rows FROM ae_raw GROUP BY search_term)
+SELECT r.search_term, r.raw_rows, CAST(coalesce(s.d, 0) AS BIGINT) AS drug_entries,
+       CAST(coalesce(s.t, 0) AS BIGINT) AS target_entries, CAST(coalesce(s.w, 0) AS BIGINT) AS warehouse_rows
+FROM raw_rows r LEFT JOIN sums s ON r.search_term = s.search_term"""
+
+ROWS_PER_SEARCH_TERM_SQL = """
+SELECT search_term, count(*) AS raw_rows, count(DISTINCT record_json) AS distinct_texts,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM ae_raw GROUP BY search_term"""

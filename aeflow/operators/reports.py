@@ -104,3 +104,38 @@ def classify_raw(raw: DataFrame) -> DataFrame:
 def reason_counts(classified: DataFrame) -> DataFrame:
     """Rows per validation reason that occurs."""
     return classified.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, over ae_raw) for the tests.
+RAW_OBJECTS_CTE = """WITH checked AS (
+    SELECT *, CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END AS is_object FROM ae_raw
+),
+objects AS (SELECT * FROM checked WHERE is_object)
+"""
+
+SHRED_REPORTS_SQL = RAW_OBJECTS_CTE + """
+SELECT json_extract_string(record_json, '$.safetyreportid') AS safety_report_id,
+       json_extract_string(record_json, '$.receivedate') AS receive_date_raw,
+       json_extract_string(record_json, '$.primarysourcecountry') AS source_country,
+       json_extract_string(record_json, '$.serious') AS serious_code,
+       json_extract_string(record_json, '$.patient.patientonsetage') AS patient_age_raw,
+       json_extract_string(record_json, '$.patient.patientsex') AS patient_sex_code,
+       CASE WHEN json_type(json_extract(record_json, '$.patient.drug')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract(record_json, '$.patient.drug')) AS INTEGER) END AS n_drugs,
+       CASE WHEN json_type(json_extract(record_json, '$.patient.reaction')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract(record_json, '$.patient.reaction')) AS INTEGER) END AS n_reactions,
+       loaded_at
+FROM objects"""
+
+RAW_VALIDATION_SQL = RAW_OBJECTS_CTE + """,
+reasons AS (
+    SELECT CASE
+        WHEN json_extract_string(record_json, '$.safetyreportid') IS NULL THEN 'missing_id'
+        WHEN coalesce(json_type(json_extract(record_json, '$.patient.drug')), '') <> 'ARRAY' THEN 'drug_not_list'
+        WHEN coalesce(json_type(json_extract(record_json, '$.patient.reaction')), '') <> 'ARRAY' THEN 'reaction_not_list'
+        ELSE 'ok' END AS reason
+    FROM objects
+    UNION ALL
+    SELECT 'invalid_json' FROM checked WHERE NOT coalesce(is_object, false)
+)
+SELECT reason, count(*) AS "rows" FROM reasons GROUP BY reason"""

@@ -44,3 +44,25 @@ def cap_per_term(matches: DataFrame, cap: int = 500) -> DataFrame:
     order = Window.partitionBy("term").orderBy(F.asc_nulls_last("safety_report_id"), F.asc("record_json"))
     ranked = matches.withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("position") <= cap).select("term", "position", "safety_report_id", "record_json")
+
+
+# Reference SQL (DuckDB, over ae_raw and ae_targets) for the tests; the watched
+# product names are plain words, so they are used in the pattern as they are.
+SEARCH_BY_PRODUCT_SQL = """
+WITH texts AS (SELECT DISTINCT record_json FROM ae_raw),
+objects AS (SELECT record_json FROM texts WHERE json_valid(record_json) AND json_type(record_json) = 'OBJECT'),
+lists AS (
+    SELECT record_json, json_extract(record_json, '$.patient.drug') AS drugs FROM objects
+    WHERE json_type(json_extract(record_json, '$.patient.drug')) = 'ARRAY'
+),
+entries AS (SELECT record_json, unnest(json_extract(drugs, '$[*]')) AS drug FROM lists),
+names AS (SELECT record_json, upper(json_extract_string(drug, '$.medicinalproduct')) AS name FROM entries)
+SELECT DISTINCT t.product AS term, json_extract_string(n.record_json, '$.safetyreportid') AS safety_report_id, n.record_json
+FROM names n JOIN ae_targets t
+  ON regexp_matches(n.name, '(^|[^\\p{L}\\p{N}])' || t.product || '([^\\p{L}\\p{N}]|$)')"""
+
+CAP_PER_TERM_SQL = "WITH matches AS (" + SEARCH_BY_PRODUCT_SQL + """)
+SELECT term, position, safety_report_id, record_json FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY term ORDER BY safety_report_id ASC NULLS LAST, record_json) AS INTEGER) AS position
+    FROM matches
+) WHERE position <= 500"""

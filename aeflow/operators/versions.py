@@ -47,3 +47,30 @@ def cross_term_duplicates(raw: DataFrame) -> DataFrame:
     )
     versions = F.when(F.col("_versions") == 0, F.lit(1)).otherwise(F.col("_versions")).cast("long")
     return grouped.where(F.col("raw_rows") > 1).select("safety_report_id", "raw_rows", "terms", "texts", versions.alias("versions"))
+
+
+# Reference SQL (DuckDB, over ae_raw) for the tests.
+IDENTIFIED_CTE = """WITH objects AS (
+    SELECT * FROM ae_raw WHERE json_valid(record_json) AND json_type(record_json) = 'OBJECT'
+),
+ids AS (
+    SELECT *, json_extract_string(record_json, '$.safetyreportid') AS safety_report_id,
+           json_extract_string(record_json, '$.safetyreportversion') AS version_text,
+           coalesce(CASE WHEN regexp_full_match(trim(json_extract_string(record_json, '$.safetyreportversion')), '[+-]?[0-9]+')
+                         THEN TRY_CAST(trim(json_extract_string(record_json, '$.safetyreportversion')) AS INTEGER) END, 1) AS report_version
+    FROM objects WHERE json_extract_string(record_json, '$.safetyreportid') IS NOT NULL
+)
+"""
+
+LATEST_VERSIONS_SQL = IDENTIFIED_CTE + """
+SELECT safety_report_id, report_version, record_json, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY safety_report_id
+                                 ORDER BY report_version DESC, loaded_at DESC, record_json DESC) AS rn
+    FROM ids
+) WHERE rn = 1"""
+
+CROSS_TERM_DUPLICATES_SQL = IDENTIFIED_CTE + """
+SELECT safety_report_id, count(*) AS raw_rows, count(DISTINCT search_term) AS terms,
+       count(DISTINCT record_json) AS texts,
+       CASE WHEN count(DISTINCT version_text) = 0 THEN 1 ELSE count(DISTINCT version_text) END AS versions
+FROM ids GROUP BY safety_report_id HAVING count(*) > 1"""

@@ -13,6 +13,8 @@ is unnested, so co-medications never fan out against the reactions.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -146,3 +148,37 @@ def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | No
         (F.size(watched) * n_reactions).alias("warehouse_rows"),
         *[F.col(c) for c in extra],
     )
+
+
+# Reference SQL (DuckDB, over the tables ae_raw and ae_targets) that states the
+# warehouse rules relationally; the tests compare the operators with it.
+WAREHOUSE_ROWS_SQL = (Path(__file__).with_name("warehouse_rows.sql")).read_text()
+WAREHOUSE_CTE = "WITH warehouse AS (\n" + WAREHOUSE_ROWS_SQL + "\n)\n"
+
+# Drug entries of usable reports (objects with an id and a drug list), with the
+# raw and cleaned product names.
+DRUG_ENTRIES_SQL = """
+WITH objects AS (
+    SELECT record_json FROM ae_raw
+    WHERE json_valid(record_json) AND json_type(record_json) = 'OBJECT'
+),
+usable AS (
+    SELECT json_extract_string(record_json, '$.safetyreportid') AS safety_report_id,
+           json_extract(record_json, '$.patient.drug') AS drugs
+    FROM objects
+    WHERE json_extract_string(record_json, '$.safetyreportid') IS NOT NULL
+      AND json_type(json_extract(record_json, '$.patient.drug')) = 'ARRAY'
+),
+positions AS (
+    SELECT safety_report_id, drugs, unnest(range(CAST(json_array_length(drugs) AS BIGINT))) AS position FROM usable
+),
+entries AS (
+    SELECT safety_report_id, CAST(position AS INTEGER) AS position,
+           json_extract_string(drugs, '$[' || position || '].medicinalproduct') AS medicinal_product
+    FROM positions
+)
+SELECT safety_report_id, position, medicinal_product,
+       upper(trim(split_part(medicinal_product, ' ', 1), '. ')) AS clean_name,
+       coalesce(upper(trim(split_part(medicinal_product, ' ', 1), '. ')) IN (SELECT product FROM ae_targets), false) AS is_target
+FROM entries
+"""
