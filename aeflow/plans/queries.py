@@ -421,3 +421,16 @@ def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_for(spark, data_dir)
     S.stream_daily_load_counts(S.raw_stream(spark, _raw_path(data_dir)), store, "stream_daily_pairs", store.path("_checkpoints/stream_daily_pairs"))
     return S.read_daily_load_counts(store, "stream_daily_pairs")
+
+
+def gold_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the star schema from the latest version of each report, so
+    report keys hold; returns the analysis view."""
+    from aeflow.operators.versions import latest_versions
+
+    targets, products = _targets(spark, data_dir)
+    latest = latest_versions(_raw(spark, data_dir)).select("record_json", "loaded_at")
+    wh = warehouse_columns(build_warehouse(latest, targets, products))
+    store = TableStore(spark, store_for(spark, data_dir).path("latest_versions_gold"))
+    refresh = L.refresh_gold_layer(wh, store, view_name="gold_latest_analysis_view")
+    return refresh.gold.view
