@@ -434,3 +434,13 @@ def gold_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, store_for(spark, data_dir).path("latest_versions_gold"))
     refresh = L.refresh_gold_layer(wh, store, view_name="gold_latest_analysis_view")
     return refresh.gold.view
+
+
+def stream_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the page table as a stream into a raw table; returns the landed rows."""
+    from aeflow.streaming.pages_stream import land_pages, pages_stream
+
+    store = store_for(spark, data_dir)
+    sink, ck = store.path("stream_raw_from_pages"), store.path("_checkpoints/stream_raw_from_pages")
+    land_pages(pages_stream(spark, f"{data_dir.rstrip('/')}/ae_pages.parquet"), sink, ck)
+    return spark.read.parquet(sink)
