@@ -66,10 +66,11 @@ def read_pages(pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = DEFAUL
     keep = F.when(F.col("is_end"), F.lit(0)).otherwise(F.least(F.col("n"), F.lit(cap) - F.col("kept_before")))
     # Any status other than 200 and 404 on a page that is actually read fails the
     # run, as an HTTP error does when fetching; pages never reached do not matter.
-    status = F.when(F.col("status").isin(200, 404), F.col("status")).otherwise(
+    # The check sits in is_end, which every consumer reads, so it cannot be pruned.
+    checked_end = F.when(F.col("status").isin(200, 404), F.col("is_end")).otherwise(
         F.raise_error(F.concat(F.lit("unexpected HTTP status on a page of term "), F.col("term")))
     )
-    return read.select("term", "idx", status.alias("status"), "results", "is_end", "kept_before", keep.alias("keep"))
+    return read.select("term", "idx", "status", "results", checked_end.alias("is_end"), "kept_before", keep.alias("keep"))
 
 
 def landed_reports(read: DataFrame, loaded_at) -> DataFrame:
