@@ -444,3 +444,10 @@ def stream_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, ck = store.path("stream_raw_from_pages"), store.path("_checkpoints/stream_raw_from_pages")
     land_pages(pages_stream(spark, f"{data_dir.rstrip('/')}/ae_pages.parquet"), sink, ck)
     return spark.read.parquet(sink)
+
+
+def seriousness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the seriousness model on the analysis rows; returns held-out metrics."""
+    from aeflow.operators.classifier import train_seriousness
+
+    return train_seriousness(warehouse(spark, data_dir)).metrics
