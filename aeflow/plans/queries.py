@@ -451,3 +451,10 @@ def seriousness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.operators.classifier import train_seriousness
 
     return train_seriousness(warehouse(spark, data_dir)).metrics
+
+
+def reaction_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole profile analysis over the analysis view; returns the outputs written."""
+    from aeflow.plans.profile_run import run_profile_analysis
+
+    return run_profile_analysis(_gold(spark, data_dir).view, products_of(spark, data_dir), store_for(spark, data_dir))
