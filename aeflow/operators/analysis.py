@@ -76,6 +76,16 @@ def pair_counts(wh: DataFrame) -> DataFrame:
     return wh.groupBy("drug_name", "reaction_term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def shared_pair_counts(wh: DataFrame) -> DataFrame:
+    """Pair counts materialised once (reliable checkpoint) for several consumers.
+
+    The result has one row per (drug, term) that occurs, far smaller than the
+    rows; without it each consumer would scan and parse the input again,
+    because pushed-down filters keep Spark from reusing the shuffle.
+    """
+    return pair_counts(wh).checkpoint(eager=True)
+
+
 def rank_top(counts: DataFrame, key: str, n: str, k: int, nulls_last_key: bool = True) -> DataFrame:
     """The k largest ``n`` with ties by ``key`` ascending, with rank 1..k."""
     order = [F.desc(n), F.asc_nulls_last(key) if nulls_last_key else F.asc(key)]
@@ -108,7 +118,7 @@ def top_reactions_for_drug(wh: DataFrame, drug: str, k: int = TOP_K) -> DataFram
 
 def reaction_drug_count_matrix(wh: DataFrame, products: list[str], k: int = TOP_K) -> DataFrame:
     """Counts of the overall top-k terms per product, zero-filled, one column per product."""
-    pairs = pair_counts(wh)
+    pairs = shared_pair_counts(wh)
     top = top_terms_from_pairs(pairs, k)
     cells = pairs.join(F.broadcast(top.select("rank", "reaction_term")), "reaction_term")
     counts = [F.coalesce(F.sum(F.when(F.col("drug_name") == F.lit(p), F.col("n"))), F.lit(0)).cast("long").alias(p) for p in products]
@@ -125,7 +135,7 @@ def reaction_share_matrix(wh: DataFrame, products: list[str], k: int = TOP_K, di
     A cell with no rows is 0.0; a product with no rows among the top terms (or no
     rows at all) gets a NULL column.
     """
-    pairs = pair_counts(wh)
+    pairs = shared_pair_counts(wh)
     top = top_terms_from_pairs(pairs, k)
     totals = pairs.groupBy("drug_name").agg(F.sum("n").alias("total"))
     in_top = pairs.join(F.broadcast(top.select("rank", "reaction_term")), "reaction_term")

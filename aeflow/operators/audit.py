@@ -33,23 +33,15 @@ def missed_target_mentions(entries: DataFrame, products: list[str]) -> DataFrame
 
 def target_filter_yield(raw: DataFrame, products: list[str]) -> DataFrame:
     """Per search term: raw rows, drug entries, watched-drug entries and warehouse
-    rows. Counted per raw row from list sizes, without unnesting anything: a
-    report yields (watched entries) x (reactions) warehouse rows."""
-    usable = report_yield(raw.select("record_json", "loaded_at", "search_term"), products, ["search_term"])
-    per_term = usable.groupBy("search_term").agg(
+    rows, in one pass. Counted per raw row from list sizes, without unnesting
+    anything: a report yields (watched entries) x (reactions) warehouse rows."""
+    per_row = report_yield(raw.select("record_json", "loaded_at", "search_term"), products, ["search_term"], usable_only=False)
+    return per_row.groupBy("search_term").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
         F.sum("drug_entries").cast("long").alias("drug_entries"),
         F.sum("target_entries").cast("long").alias("target_entries"),
         F.sum("warehouse_rows").cast("long").alias("warehouse_rows"),
     )
-    rows = raw.groupBy("search_term").agg(F.count(F.lit(1)).alias("raw_rows"))
-    zero = F.lit(0).cast("long")
-    return rows.join(per_term, "search_term", "left").select(
-        "search_term",
-        "raw_rows",
-        F.coalesce("drug_entries", zero).alias("drug_entries"),
-        F.coalesce("target_entries", zero).alias("target_entries"),
-        F.coalesce("warehouse_rows", zero).alias("warehouse_rows"),
-    )
 
 
 def rows_per_search_term(raw: DataFrame) -> DataFrame:

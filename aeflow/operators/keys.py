@@ -11,6 +11,7 @@ offsets that are broadcast back. Ids are 1..n with no gaps.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ def gapless_ids(df: DataFrame, order: list[Column], id_col: str, partitions: int
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    keyed = df.withColumn("__tie", F.monotonically_increasing_id())
+    # Kept for the range sampling pass and the checkpoint pass, so the input is
+    # computed once; lost blocks are recomputed from lineage.
+    keyed = df.withColumn("__tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     full_order = [*order, F.asc("__tie")]
     tagged = (
         keyed.repartitionByRange(n, *full_order)
@@ -39,6 +42,7 @@ def gapless_ids(df: DataFrame, order: list[Column], id_col: str, partitions: int
         .drop("__tie")
         .checkpoint(eager=True)
     )
+    keyed.unpersist()
     part = F.shiftright(F.col("__mid"), _PARTITION_SHIFT)
     counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__cnt"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -127,11 +127,13 @@ def drug_entries_all(raw: DataFrame, products: list[str]) -> DataFrame:
     )
 
 
-def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | None = None) -> DataFrame:
-    """One row per usable raw report (a JSON object with an id whose drug entry
-    is a list): its seven report columns, ``report_version`` and the number of
-    warehouse rows it yields (watched entries x reactions), computed from list
-    sizes without unnesting. ``extra_cols`` are raw columns carried along."""
+def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | None = None, usable_only: bool = True) -> DataFrame:
+    """Per raw report: its seven report columns, ``report_version``, whether it is
+    usable (a JSON object with an id whose drug entry is a list) and how many drug
+    entries, watched entries and warehouse rows (watched entries x reactions) it
+    yields, from list sizes without unnesting. ``extra_cols`` are raw columns
+    carried along. With ``usable_only`` False every raw row is kept, with zero
+    counts when it is not usable."""
     from aeflow.operators.reports import report_version
 
     extra = list(extra_cols or [])
@@ -140,14 +142,17 @@ def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | No
     drugs = F.when(has_report_id(), p["drug"])
     watched = F.filter(drugs, lambda d: clean_drug_name(d["medicinalproduct"]).isin(products))
     n_reactions = F.coalesce(F.when(p["reaction"].isNotNull(), F.size(p["reaction"])), F.lit(0))
-    return parsed.where(drugs.isNotNull()).select(
+    usable = drugs.isNotNull()
+    out = parsed.select(
         *report_fields(),
         report_version().alias("report_version"),
-        F.size(drugs).alias("drug_entries"),
-        F.size(watched).alias("target_entries"),
-        (F.size(watched) * n_reactions).alias("warehouse_rows"),
+        usable.alias("usable"),
+        F.when(usable, F.size(drugs)).otherwise(0).alias("drug_entries"),
+        F.when(usable, F.size(watched)).otherwise(0).alias("target_entries"),
+        F.when(usable, F.size(watched) * n_reactions).otherwise(0).alias("warehouse_rows"),
         *[F.col(c) for c in extra],
     )
+    return out.where(F.col("usable")) if usable_only else out
 
 
 # Reference SQL (DuckDB, over the tables ae_raw and ae_targets) that states the

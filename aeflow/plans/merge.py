@@ -40,7 +40,8 @@ def merge_greatest(
         merged = new.select(key, "bucket", *cols)
     # Cut the lineage: the write replaces folders that the merge has just read.
     merged = merged.checkpoint(eager=True)
-    store.replace_partitions(table, merged, ["bucket"])
+    # One task per bucket writes that bucket's folder, so each merge adds one file per bucket.
+    store.replace_partitions(table, merged.repartition(F.col("bucket")), ["bucket"])
 
 
 def greatest_per_key(df: DataFrame, key: str, rank_cols: list[str], value_cols: list[str], rank: str = "rank") -> DataFrame:

@@ -47,6 +47,13 @@ def warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_columns(build_warehouse(_raw(spark, data_dir).select("record_json", "loaded_at"), targets, products))
 
 
+def materialized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse rows written once to the checkpoint folder. Jobs that read the
+    rows several times (the star schema, its checks) start from here, as the
+    layered pipeline starts from the written warehouse table."""
+    return warehouse(spark, data_dir).checkpoint(eager=True)
+
+
 def products_of(spark: SparkSession, data_dir: str) -> list[str]:
     return _targets(spark, data_dir)[1]
 
@@ -141,12 +148,12 @@ def build_report_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_reaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = warehouse(spark, data_dir)
+    wh = materialized_warehouse(spark, data_dir)
     return G.reaction_fact(wh, G.drug_dim(wh))
 
 
 def _gold(spark: SparkSession, data_dir: str) -> L.Gold:
-    return L.build_gold(warehouse(spark, data_dir))
+    return L.build_gold(materialized_warehouse(spark, data_dir))
 
 
 def build_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,13 +184,13 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = warehouse(spark, data_dir)
+    wh = materialized_warehouse(spark, data_dir)
     g = L.build_gold(wh)
     return Q.layer_reconciliation(wh, g.drugs, g.reports, g.fact, g.view)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = warehouse(spark, data_dir)
+    wh = materialized_warehouse(spark, data_dir)
     drugs = G.drug_dim(wh)
     return Q.counts_table(
         [
