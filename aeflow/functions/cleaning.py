@@ -87,3 +87,10 @@ def whole_word_pattern(word: str) -> str:
 def mentions_word(text: Column | str, word: str) -> Column:
     """True when upper(text) contains ``word`` as a whole word (NULL text gives false)."""
     return F.coalesce(F.upper(_col(text)).rlike(whole_word_pattern(word)), F.lit(False))
+
+
+def text_digest(text: Column | str) -> Column:
+    """A 128-bit digest of a text, for counting distinct long texts without
+    shuffling them: two different texts share a digest with probability about
+    2^-128 per pair."""
+    return F.unhex(F.md5(_col(text)))

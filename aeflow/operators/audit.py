@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.functions.cleaning import mentions_word
+from aeflow.functions.cleaning import mentions_word, text_digest
 from aeflow.operators.warehouse import DRUG_ENTRIES_SQL, report_yield
 
 
@@ -48,7 +48,7 @@ def rows_per_search_term(raw: DataFrame) -> DataFrame:
     """Per search term: raw rows, distinct texts and first and last load time."""
     return raw.groupBy("search_term").agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("record_json").alias("distinct_texts"),
+        F.count_distinct(text_digest("record_json")).alias("distinct_texts"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )

@@ -18,12 +18,11 @@ def search_by_product(raw: DataFrame, products: list[str]) -> DataFrame:
     """For each product, the distinct report texts with a drug entry whose
     product name contains it as a whole word, case-insensitively.
 
-    Texts are de-duplicated before parsing (combined map-side, so repeated
-    copies are dropped before the shuffle), then each text is parsed once and
-    tested against every product inside one projection.
+    Each raw row is parsed where it lies and tested against every product in one
+    projection; only rows that match some product go on to the de-duplication,
+    which is combined map-side, so the shuffle carries only matching texts.
     """
-    texts = raw.select("record_json").distinct()
-    parsed = parse_reports(texts)
+    parsed = parse_reports(raw.select("record_json"))
     drugs = F.col(PARSED)["patient"]["drug"]
     hits = F.array(*[F.when(F.exists(drugs, _names(p)), F.lit(p)) for p in products])
     matched = parsed.where(F.col(IS_OBJECT) & drugs.isNotNull()).select(
@@ -31,7 +30,7 @@ def search_by_product(raw: DataFrame, products: list[str]) -> DataFrame:
         report_id().alias("safety_report_id"),
         F.col("record_json"),
     )
-    return matched
+    return matched.distinct()
 
 
 def cap_per_term(matches: DataFrame, cap: int = 500) -> DataFrame:

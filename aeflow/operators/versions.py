@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeflow.functions.cleaning import text_digest
 from aeflow.operators.reports import PARSED, has_report_id, parse_reports, report_id, report_version
 
 
@@ -42,7 +43,7 @@ def cross_term_duplicates(raw: DataFrame) -> DataFrame:
     grouped = ids.groupBy("safety_report_id").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_distinct("search_term").alias("terms"),
-        F.count_distinct("record_json").alias("texts"),
+        F.count_distinct(text_digest("record_json")).alias("texts"),
         F.count_distinct("version_text").alias("_versions"),
     )
     versions = F.when(F.col("_versions") == 0, F.lit(1)).otherwise(F.col("_versions")).cast("long")
