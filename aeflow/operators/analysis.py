@@ -335,3 +335,38 @@ ROWS_PER_REPORT_SQL = WAREHOUSE_CTE + """
 SELECT safety_report_id, count(*) AS "rows", count(DISTINCT drug_name) AS drug_names,
        count(DISTINCT reaction_term) AS reaction_terms
 FROM warehouse GROUP BY safety_report_id"""
+
+
+def drug_profile_similarity(wh: DataFrame, products: list[str]) -> DataFrame:
+    """Cosine similarity between the reaction profiles of every two products.
+
+    A product's profile is its share of rows per non-null reaction term; the
+    cosine does not change when a profile is scaled, so plain counts serve. Rows
+    are counted per term with one column per product; the dot products and norms
+    are then sums over terms of column products, so no pair of rows is ever
+    formed. One output row per product pair (a before b in list order); NULL
+    when a product has no rows.
+    """
+    terms = wh.where(F.col("reaction_term").isNotNull())
+    shares = terms.groupBy("reaction_term").agg(
+        *[F.count(F.when(F.col("drug_name") == F.lit(p), F.lit(1))).cast("double").alias(f"s{i}") for i, p in enumerate(products)]
+    )
+    pairs = [(i, j) for i in range(len(products)) for j in range(i + 1, len(products))]
+    sums = shares.agg(
+        *[F.sum(F.col(f"s{i}") * F.col(f"s{i}")).alias(f"n{i}") for i in range(len(products))],
+        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"d{i}_{j}") for i, j in pairs],
+    )
+    cosine = [
+        F.struct(
+            F.lit(products[i]).alias("product_a"),
+            F.lit(products[j]).alias("product_b"),
+            (F.col(f"d{i}_{j}") / F.sqrt(F.col(f"n{i}") * F.col(f"n{j}"))).alias("cosine_similarity"),
+        )
+        for i, j in pairs
+    ]
+    if not cosine:
+        return sums.select(
+            F.lit(None).cast("string").alias("product_a"), F.lit(None).cast("string").alias("product_b"),
+            F.lit(None).cast("double").alias("cosine_similarity"),
+        ).where(F.lit(False))
+    return sums.select(F.inline(F.array(*cosine)))

@@ -73,28 +73,35 @@ def counts_table(tables: list[tuple[str, DataFrame]], name_col: str = "table_nam
     return reduce(DataFrame.unionByName, parts)
 
 
-def metrics_row(metrics: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Gather one-row, one-column metric DataFrames into a single row.
+def metrics_row(parts: list[DataFrame]) -> DataFrame:
+    """Gather one-row DataFrames of named long metrics into a single row.
 
     The metrics are unioned as (name, value) rows and folded with conditional
     aggregates, so no join is needed to put them side by side.
     """
-    tagged = [df.select(F.lit(name).alias("__metric"), F.col(df.columns[0]).cast("long").alias("__value")) for name, df in metrics]
+    tagged = []
+    names: list[str] = []
+    for df in parts:
+        entries = F.array(*[F.struct(F.lit(c).alias("__metric"), F.col(c).cast("long").alias("__value")) for c in df.columns])
+        tagged.append(df.select(F.inline(entries)))
+        names.extend(df.columns)
     stacked = reduce(DataFrame.unionByName, tagged)
-    return stacked.agg(*[F.max(F.when(F.col("__metric") == name, F.col("__value"))).alias(name) for name, _ in metrics])
+    return stacked.agg(*[F.max(F.when(F.col("__metric") == name, F.col("__value"))).alias(name) for name in names])
 
 
 def layer_reconciliation(wh: DataFrame, drugs: DataFrame, reports: DataFrame, fact: DataFrame, view: DataFrame) -> DataFrame:
     """Row counts that must agree between layers: expected, actual and ok."""
     one = metrics_row(
         [
-            ("wh_rows", wh.agg(F.count(F.lit(1)))),
-            ("wh_ids", wh.agg(F.count_distinct("safety_report_id"))),
-            ("wh_names", wh.agg(F.count_distinct("drug_name"))),
-            ("fact_rows", fact.agg(F.count(F.lit(1)))),
-            ("view_rows", view.agg(F.count(F.lit(1)))),
-            ("report_rows", reports.agg(F.count(F.lit(1)))),
-            ("drug_rows", drugs.agg(F.count(F.lit(1)))),
+            wh.agg(
+                F.count(F.lit(1)).alias("wh_rows"),
+                F.count_distinct("safety_report_id").alias("wh_ids"),
+                F.count_distinct("drug_name").alias("wh_names"),
+            ),
+            fact.agg(F.count(F.lit(1)).alias("fact_rows")),
+            view.agg(F.count(F.lit(1)).alias("view_rows")),
+            reports.agg(F.count(F.lit(1)).alias("report_rows")),
+            drugs.agg(F.count(F.lit(1)).alias("drug_rows")),
         ]
     )
     checks = F.array(

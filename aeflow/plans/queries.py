@@ -465,3 +465,8 @@ def reaction_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.plans.profile_run import run_profile_analysis
 
     return run_profile_analysis(_gold(spark, data_dir).view, products_of(spark, data_dir), store_for(spark, data_dir))
+
+
+def drug_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike the watched products' reaction profiles are, per product pair."""
+    return A.drug_profile_similarity(warehouse(spark, data_dir), products_of(spark, data_dir))
