@@ -224,11 +224,16 @@ def refresh_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.refresh_gold_layer(wh, store).violations
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild warehouse and gold from raw and return the layer reconciliation."""
+def full_refresh_run(spark: SparkSession, data_dir: str) -> L.FullRefresh:
+    """Rebuild warehouse and gold from raw; the result says whether gold was written."""
     targets, products = _targets(spark, data_dir)
     raw = _raw(spark, data_dir).select("record_json", "loaded_at")
-    return L.full_refresh(raw, targets, products, store_for(spark, data_dir)).reconciliation
+    return L.full_refresh(raw, targets, products, store_for(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild warehouse and gold from raw and return the layer reconciliation."""
+    return full_refresh_run(spark, data_dir).reconciliation
 
 
 # Raw-level checks -------------------------------------------------------------

@@ -69,3 +69,20 @@ def test_version_conflicts_name_the_differing_attribute(spark):
 
     rows = Q.report_version_conflicts(report_dim(wh)).collect()
     assert len(rows) == 1 and rows[0]["seriousness_differs"] and not rows[0]["date_differs"]
+
+
+def test_rerun_gives_the_same_tables(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="gold-rerun-"))
+    wh = _warehouse(spark, GOOD)
+    L.refresh_gold_layer(wh, store)
+    first = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in [L.DRUGS_TABLE, L.REPORTS_TABLE, L.REACTIONS_TABLE]}
+    L.refresh_gold_layer(wh, store)
+    second = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in [L.DRUGS_TABLE, L.REPORTS_TABLE, L.REACTIONS_TABLE]}
+    assert first == second
+
+
+def test_full_refresh_command_fails_on_key_violations(spark, sf001):
+    from aeflow.cli import main
+
+    spark.conf.set("aeflow.store.dir", tempfile.mkdtemp(prefix="cli-"))
+    assert main(["full-refresh", "--data", sf001]) == 1
