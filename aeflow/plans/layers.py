@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from aeflow.operators import gold as G
 from aeflow.operators import quality as Q
-from aeflow.operators.warehouse import build_warehouse, warehouse_columns
+from aeflow.operators.warehouse import build_warehouse
 from aeflow.plans.store import TableStore
+from aeflow.schemas import DRUG_DIM_SCHEMA, REACTION_FACT_SCHEMA, REPORT_DIM_SCHEMA, WAREHOUSE_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def build_gold(wh: DataFrame, drugs_bounded: bool = True, materialize: bool = Fa
 
 def replace_warehouse(raw: DataFrame, targets: DataFrame, products: list[str] | None, store: TableStore) -> DataFrame:
     """Rebuild the warehouse from the raw table alone and replace it; returns the written table."""
-    store.replace(WAREHOUSE_TABLE, warehouse_columns(build_warehouse(raw, targets, products)))
+    store.replace(WAREHOUSE_TABLE, build_warehouse(raw, targets, products).to(WAREHOUSE_SCHEMA))
     return store.read(WAREHOUSE_TABLE)
 
 
@@ -64,9 +65,10 @@ def refresh_gold_layer(wh: DataFrame, store: TableStore, drugs_bounded: bool = T
     if not violations.isEmpty():
         log.error("gold layer not refreshed: key checks failed")
         return GoldRefresh(violations, False, gold)
-    store.replace(DRUGS_TABLE, gold.drugs)
-    store.replace(REPORTS_TABLE, gold.reports)
-    store.replace(REACTIONS_TABLE, gold.fact)
+    # Conform each table to its declared schema (column order, names and types).
+    store.replace(DRUGS_TABLE, gold.drugs.to(DRUG_DIM_SCHEMA))
+    store.replace(REPORTS_TABLE, gold.reports.to(REPORT_DIM_SCHEMA))
+    store.replace(REACTIONS_TABLE, gold.fact.to(REACTION_FACT_SCHEMA))
     drugs, reports, fact = store.read(DRUGS_TABLE), store.read(REPORTS_TABLE), store.read(REACTIONS_TABLE)
     view = G.analysis_view(fact, reports, drugs, drugs_bounded)
     view.createOrReplaceTempView(view_name)

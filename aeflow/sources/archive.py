@@ -55,3 +55,17 @@ def replay_files(archive: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
     )
     return rows, invalid
+
+
+def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of per-term archive files (``<TERM>.json``, each one JSON array of
+    reports) as (file_name, term, written_at, content) rows, one per file, in the
+    shape that ``replay_files`` takes. Each file is read whole, by one task."""
+    files = spark.read.text(folder, wholetext=True)
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return files.select(
+        name.alias("file_name"),
+        F.regexp_replace(name, r"\.json$", "").alias("term"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("content"),
+    )

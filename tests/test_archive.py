@@ -55,3 +55,17 @@ def test_replay_uses_latest_valid_file(spark):
     got = sorted((r["term"], r["position"], json.loads(r["record_json"])["safetyreportid"]) for r in rows.collect())
     assert got == [("A", 0, "2"), ("A", 1, "2")]
     assert [r["term"] for r in invalid.collect()] == ["B"]
+
+
+def test_replay_from_a_folder_of_array_files(spark):
+    folder = tempfile.mkdtemp(prefix="array-files-")
+    # Made-up archive files, one indented JSON array per term.
+    with open(os.path.join(folder, "ALPHA.json"), "w") as f:
+        json.dump([{"safetyreportid": "1"}, {"safetyreportid": "2"}], f, indent=2)
+    with open(os.path.join(folder, "BETA.json"), "w") as f:
+        f.write('[{"safetyreportid": "3"')
+    files = AR.read_array_files(spark, folder)
+    rows, invalid = AR.replay_files(files, dt.datetime(2026, 4, 1))
+    got = sorted((r["term"], r["position"], json.loads(r["record_json"])["safetyreportid"]) for r in rows.collect())
+    assert got == [("ALPHA", 0, "1"), ("ALPHA", 1, "2")]
+    assert [r["term"] for r in invalid.collect()] == ["BETA"]
