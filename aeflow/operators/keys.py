@@ -20,20 +20,32 @@ _PARTITION_SHIFT = 33
 _ROW_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
-def gapless_ids(df: DataFrame, order: list[Column], id_col: str, partitions: int | None = None) -> DataFrame:
+# Rows per range partition when the partition count is derived from the data.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def gapless_ids(
+    df: DataFrame, order: list[Column], id_col: str, partitions: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION
+) -> DataFrame:
     """``df`` plus ``id_col`` (bigint): 1..n in ``order``.
 
     Rows tied on every ``order`` key get consecutive ids in an unspecified order.
+    Without ``partitions`` the range partition count grows with the row count
+    (about ``rows_per_partition`` rows each, at least the shuffle default).
     """
     spark = df.sparkSession
     from aeflow.session import checkpoint_dir
 
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    # Kept for the range sampling pass and the checkpoint pass, so the input is
-    # computed once; lost blocks are recomputed from lineage.
+    # Kept for the count, the range sampling pass and the checkpoint pass, so the
+    # input is computed once; lost blocks are recomputed from lineage.
     keyed = df.withColumn("__tie", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    if partitions:
+        n = partitions
+    else:
+        default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = max(default, -(-keyed.count() // rows_per_partition))
     full_order = [*order, F.asc("__tie")]
     tagged = (
         keyed.repartitionByRange(n, *full_order)

@@ -20,17 +20,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aeflow.schemas import PAGE_BODY_SCHEMA
 from aeflow.sources.pages import DEFAULT_CAP, DEFAULT_PAGE_SIZE
-from aeflow.streaming.raw_streams import exact_glob, run_available
+from aeflow.streaming.raw_streams import FILES_PER_TRIGGER, exact_glob, run_available
 
 PAGES_STREAM_SCHEMA = "term string, skip int, page_limit int, status int, fetched_at timestamp_ntz, body string"
 OUTPUT_SCHEMA = "term string, position int, record_json string"
 STATE_SCHEMA = "next_idx long, kept long, done boolean, waiting string"
 
 
-def pages_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PAGES_STREAM_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+def pages_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    reader = spark.readStream.schema(PAGES_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(exact_glob(path))
 
 

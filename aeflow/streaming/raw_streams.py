@@ -20,6 +20,8 @@ from aeflow.plans.merge import greatest_per_key, merge_greatest
 from aeflow.plans.store import TableStore
 
 RAW_STREAM_SCHEMA = "record_json string, loaded_at timestamp_ntz, search_term string"
+# New files taken per micro-batch, so a large backlog is worked off in bounded steps.
+FILES_PER_TRIGGER = 1000
 
 
 def exact_glob(path: str) -> str:
@@ -32,11 +34,9 @@ def exact_glob(path: str) -> str:
     return f"{head}/{name[:-1]}[{name[-1]}]"
 
 
-def raw_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+def raw_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The raw table at ``path`` (a Parquet file or a folder of them) as a stream."""
-    reader = spark.readStream.schema(RAW_STREAM_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(RAW_STREAM_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(exact_glob(path))
 
 
