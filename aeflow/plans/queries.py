@@ -25,7 +25,7 @@ WATCHED_DRUG = "ZORBANIL"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ae_raw")
+    return read_table(spark, data_dir, "ae_raw", spread=True)
 
 
 def _targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -333,13 +333,13 @@ def ingest_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the page table into the archive and the raw table; returns the kept reports."""
     from aeflow.plans.ingest import ingest_pages
 
-    return ingest_pages(read_table(spark, data_dir, "ae_pages"), store_for(spark, data_dir)).rows
+    return ingest_pages(read_table(spark, data_dir, "ae_pages", spread=True), store_for(spark, data_dir)).rows
 
 
 def ingest_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.sources.pages import term_summary
 
-    return term_summary(read_table(spark, data_dir, "ae_pages"))
+    return term_summary(read_table(spark, data_dir, "ae_pages", spread=True))
 
 
 def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = store_for(spark, data_dir)
     targets, products = _targets(spark, data_dir)
-    result = ingest_pages(read_table(spark, data_dir, "ae_pages"), store)
+    result = ingest_pages(read_table(spark, data_dir, "ae_pages", spread=True), store)
     raw = result.rows.select("record_json", "loaded_at") if result.loaded == 0 else store.read(RAW_TABLE).select("record_json", "loaded_at")
     wh = L.replace_warehouse(raw, targets, products, store)
     return A.reaction_share_matrix(wh, products)
@@ -358,7 +358,7 @@ def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.plans.ingest import replay_archive
 
-    return replay_archive(read_table(spark, data_dir, "ae_archive"), store_for(spark, data_dir)).rows
+    return replay_archive(read_table(spark, data_dir, "ae_archive", spread=True), store_for(spark, data_dir)).rows
 
 
 def archive_replay_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +367,7 @@ def archive_replay_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = store_for(spark, data_dir)
     targets, products = _targets(spark, data_dir)
-    replayed = replay_archive(read_table(spark, data_dir, "ae_archive"), store).rows
+    replayed = replay_archive(read_table(spark, data_dir, "ae_archive", spread=True), store).rows
     return L.replace_warehouse(replayed.select("record_json", "loaded_at"), targets, products, store)
 
 

@@ -5,6 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of the dataset in ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the session's cores when it has fewer splits.
+
+    Landed report tables are small on disk (compressed text) but costly to parse,
+    so a small table can arrive as one or two splits and leave most cores idle.
+    A large table already has more splits than cores and is returned as it is,
+    so it never pays for the extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` of the dataset in ``data_dir`` (``<data_dir>/<name>.parquet``).
+
+    With ``spread`` a scan with fewer splits than cores is spread over the cores
+    (for tables whose rows are expensive to process, such as JSON text)."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_over_cores(df) if spread else df

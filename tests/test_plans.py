@@ -11,13 +11,25 @@ def _plan(df):
 
 
 def test_warehouse_parses_once_and_does_not_shuffle(spark, sf001):
-    wh = Q.warehouse(spark, sf001)
+    from aeflow.operators.targets import product_list
+    from aeflow.operators.warehouse import build_warehouse
+
+    raw = spark.read.parquet(f"{sf001}/ae_raw.parquet")
+    targets = spark.read.parquet(f"{sf001}/ae_targets.parquet")
+    wh = build_warehouse(raw, targets, product_list(targets))
     for df in [wh, wh.where(F.col("receive_year") > 2010), wh.where(F.col("safety_report_id") == "x").select("drug_name")]:
         plan = _plan(df)
         assert plan.count("from_json") == 1
         assert "Exchange" not in plan
 
 
+def test_small_scans_are_spread_before_parsing_only(spark, sf001):
+    plan = _plan(Q.warehouse(spark, sf001))
+    assert plan.count("from_json") == 1
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanges and all("RoundRobinPartitioning" in line for line in exchanges)
+
+
 def test_raw_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(Q.warehouse(spark, sf001))
     assert "ReadSchema: struct<record_json:string,loaded_at:timestamp_ntz>" in plan
