@@ -94,3 +94,9 @@ def text_digest(text: Column | str) -> Column:
     shuffling them: two different texts share a digest with probability about
     2^-128 per pair."""
     return F.unhex(F.md5(_col(text)))
+
+
+def load_time_literal(when) -> Column:
+    """A wall-clock load time as a timestamp without time zone. Built from its text,
+    so the session's time zone cannot shift it."""
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeflow.functions.cleaning import load_time_literal
+
 # Files per term in the archive written by Spark: a term's reports are spread
 # over at most this many tasks, so one very large term does not become one task.
 FILES_PER_TERM = 8
@@ -52,7 +54,7 @@ def replay_files(archive: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
         "term",
         F.col("position").cast("int").alias("position"),
         "record_json",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        load_time_literal(loaded_at).alias("loaded_at"),
     )
     return rows, invalid
 

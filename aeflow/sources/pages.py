@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeflow.functions.cleaning import load_time_literal
+
 from aeflow.schemas import PAGE_BODY_SCHEMA
 
 DEFAULT_CAP = 500
@@ -83,7 +85,7 @@ def landed_reports(read: DataFrame, loaded_at) -> DataFrame:
         "term",
         (F.col("kept_before") + F.col("pos")).cast("int").alias("position"),
         "record_json",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        load_time_literal(loaded_at).alias("loaded_at"),
     )
 
 
