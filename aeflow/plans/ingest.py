@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aeflow.plans.store import TableStore
@@ -41,8 +41,11 @@ def ingest_pages(
         log.warning("no reports collected; archive and raw table left unchanged")
         return IngestResult(landed, 0)
     AR.write_archive(landed, store.path(ARCHIVE_FOLDER))
-    store.replace(RAW_TABLE, landed.select("record_json", "loaded_at", F.col("term").alias("search_term")))
-    loaded = store.read(RAW_TABLE).count()
+    # The loaded row count is observed while the table is written, not read back.
+    observed = Observation("raw_load")
+    rows = landed.select("record_json", "loaded_at", F.col("term").alias("search_term"))
+    store.replace(RAW_TABLE, rows.observe(observed, F.count(F.lit(1)).alias("rows")))
+    loaded = int(observed.get["rows"])
     log.info("loaded %d reports into %s", loaded, RAW_TABLE)
     return IngestResult(landed, loaded)
 
