@@ -66,27 +66,32 @@ def train_seriousness(rows: DataFrame, holdout: float = 0.2, seed: int = 17) ->
 
     ``metrics`` has one row per measure: examples used for training and testing,
     held-out accuracy, the accuracy of always answering the majority label, and
-    the area under the ROC curve.
+    the area under the ROC curve (NULL when a measure is undefined, such as an
+    area under the curve with one label among the held-out reports).
     """
     examples = report_examples(rows).checkpoint(eager=True)
     train, test = examples.randomSplit([1.0 - holdout, holdout], seed)
     model = seriousness_pipeline().fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("test"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("positive_share"),
+        F.count_distinct("label").alias("labels"),
     ).first()
-    positive = stats["positive_share"] or 0.0
+    # The area under the ROC curve needs both labels among the held-out reports.
+    auc = None
+    if stats["labels"] == 2:
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    positive = stats["positive_share"]
     spark = rows.sparkSession
     metrics = spark.createDataFrame(
         [
             ("train_examples", float(train.count())),
             ("test_examples", float(stats["test"])),
-            ("test_accuracy", float(stats["accuracy"] or 0.0)),
-            ("majority_accuracy", float(max(positive, 1.0 - positive))),
-            ("test_auc", float(auc)),
+            ("test_accuracy", None if stats["accuracy"] is None else float(stats["accuracy"])),
+            ("majority_accuracy", None if positive is None else float(max(positive, 1.0 - positive))),
+            ("test_auc", None if auc is None else float(auc)),
         ],
         "metric string, value double",
     )
