@@ -107,3 +107,24 @@ def test_share_matrix(fixture):
     ]
     top2 = [tuple(r) for r in A.reaction_share_matrix(fixture, PRODUCTS, k=2).orderBy("rank").collect()]
     assert top2 == [(1, "Insomnia", 0.0, None, 50.0, 50.0), (2, "Nausea", 75.0, None, 0.0, 0.0)]
+
+
+def test_long_watch_list_path_gives_the_same_rows(spark, fixture):
+    rows = [(json.dumps(r), "2024-01-01 00:00:00") for r in REPORTS]
+    raw = spark.createDataFrame(rows, "record_json string, ts string").select(
+        "record_json", F.to_timestamp_ntz("ts").alias("loaded_at")
+    )
+    targets = spark.createDataFrame([(i + 1, p) for i, p in enumerate(PRODUCTS)], "target_rank int, product string")
+    joined = warehouse_columns(build_warehouse(raw, targets, None))
+    assert sorted(map(tuple, joined.collect()), key=str) == sorted(map(tuple, fixture.collect()), key=str)
+
+
+def test_view_equals_warehouse_on_shared_columns(fixture):
+    # Generic and maker names come from the drug dimension (one per drug), so
+    # they are compared apart from the row-level columns.
+    view = L.build_gold(fixture).view
+    drug_level = {"generic_name", "manufacturer_name"}
+    shared = [c for c in view.columns if c in fixture.columns and c not in drug_level]
+    assert sorted(map(tuple, view.select(shared).collect()), key=str) == sorted(
+        map(tuple, fixture.select(shared).collect()), key=str
+    )
