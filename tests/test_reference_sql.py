@@ -50,6 +50,7 @@ CASES = [
     (Q.stream_raw_to_warehouse, warehouse.WAREHOUSE_ROWS_SQL),
     (Q.stream_latest_versions, versions.LATEST_VERSIONS_SQL),
     (Q.gold_from_latest_versions, gold.GOLD_FROM_LATEST_VERSIONS_SQL),
+    (Q.view_profile, gold.VIEW_PROFILE_SQL),
 ]
 
 
