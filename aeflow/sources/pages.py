@@ -110,3 +110,37 @@ def term_summary(pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = DEFA
     return joined.select(
         "term", kept.alias("reports_kept"), F.coalesce(F.col("pages_read"), F.lit(0)).cast("long").alias("pages_read"), reason.alias("end_reason")
     )
+
+
+# Reference SQL (DuckDB, over ae_pages) of the per-term reading outcome, cap 500
+# and pages of 100, for the tests.
+TERM_SUMMARY_SQL = """
+WITH latest AS (
+    SELECT term, skip, arg_max(status, fetched_at) AS status, arg_max(body, fetched_at) AS body
+    FROM ae_pages GROUP BY term, skip
+),
+candidates AS (
+    SELECT term, skip // 100 AS idx, status,
+           CASE WHEN status = 200 AND json_valid(body)
+                THEN coalesce(json_array_length(json_extract(body, '$.results')), 0) ELSE 0 END AS n
+    FROM latest WHERE skip >= 0 AND skip % 100 = 0 AND skip // 100 < 500
+),
+ordered AS (
+    SELECT *, (row_number() OVER (PARTITION BY term ORDER BY idx) - 1) = idx AS contiguous,
+           coalesce(sum(n) OVER (PARTITION BY term ORDER BY idx ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS kept_before,
+           status <> 200 OR n = 0 AS is_end
+    FROM candidates
+),
+ends AS (SELECT *, min(CASE WHEN is_end AND contiguous THEN idx END) OVER (PARTITION BY term) AS end_idx FROM ordered),
+read AS (SELECT * FROM ends WHERE contiguous AND (end_idx IS NULL OR idx <= end_idx) AND kept_before < 500),
+per_term AS (
+    SELECT term, sum(CASE WHEN is_end THEN 0 ELSE least(n, 500 - kept_before) END) AS kept, count(*) AS pages,
+           arg_max(is_end, idx) AS last_is_end, arg_max(status, idx) AS last_status
+    FROM read GROUP BY term
+)
+SELECT t.term, CAST(coalesce(p.kept, 0) AS BIGINT) AS reports_kept, CAST(coalesce(p.pages, 0) AS BIGINT) AS pages_read,
+       CASE WHEN coalesce(p.kept, 0) >= 500 THEN 'cap'
+            WHEN p.last_is_end AND p.last_status = 404 THEN 'not_found'
+            WHEN p.last_is_end THEN 'empty'
+            ELSE 'no_more_pages' END AS end_reason
+FROM (SELECT DISTINCT term FROM ae_pages) t LEFT JOIN per_term p ON t.term = p.term"""

@@ -4,6 +4,7 @@ import pytest
 
 from aeflow.operators import analysis, audit, gold, quality, reports, search, versions, warehouse
 from aeflow.plans import queries as Q
+from aeflow.sources import pages
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -51,6 +52,7 @@ CASES = [
     (Q.stream_latest_versions, versions.LATEST_VERSIONS_SQL),
     (Q.gold_from_latest_versions, gold.GOLD_FROM_LATEST_VERSIONS_SQL),
     (Q.view_profile, gold.VIEW_PROFILE_SQL),
+    (Q.ingest_term_summary, pages.TERM_SUMMARY_SQL),
 ]
 
 
