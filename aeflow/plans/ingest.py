@@ -71,3 +71,9 @@ def archive_by_term(raw: DataFrame, store: TableStore) -> DataFrame:
         F.count(F.lit(1)).alias("reports_written"),
         F.coalesce(F.sum(F.length("record_json")), F.lit(0)).cast("long").alias("bytes_written"),
     )
+
+
+# Reference SQL (DuckDB, over ae_raw) of what the archive sink writes per term.
+ARCHIVE_BY_TERM_SQL = """
+SELECT search_term AS term, count(*) AS reports_written, CAST(coalesce(sum(length(record_json)), 0) AS BIGINT) AS bytes_written
+FROM ae_raw GROUP BY search_term"""

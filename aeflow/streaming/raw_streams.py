@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from aeflow.operators.reports import IS_OBJECT, has_report_id, parse_reports, report_id, report_version
-from aeflow.operators.warehouse import build_warehouse, warehouse_columns
+from aeflow.operators.warehouse import WAREHOUSE_CTE, build_warehouse, warehouse_columns
 from aeflow.plans.merge import greatest_per_key, merge_greatest
 from aeflow.plans.store import TableStore
 
@@ -129,3 +129,17 @@ def read_daily_load_counts(store: TableStore, table: str) -> DataFrame:
     return pairs.groupBy("day").agg(
         F.sum("rows").cast("long").alias("raw_rows"), F.count("safety_report_id").alias("report_ids")
     )
+
+
+# Reference SQL (DuckDB, over ae_raw and ae_targets) of the streams' final results.
+REACTION_COUNTS_SQL = WAREHOUSE_CTE + "SELECT drug_name, reaction_term, count(*) AS n FROM warehouse GROUP BY drug_name, reaction_term"
+
+DAILY_LOAD_COUNTS_SQL = """
+WITH checked AS (
+    SELECT loaded_at, record_json,
+           CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END AS is_object
+    FROM ae_raw
+)
+SELECT CAST(loaded_at AS DATE) AS day, count(*) AS raw_rows,
+       count(DISTINCT CASE WHEN is_object THEN json_extract_string(record_json, '$.safetyreportid') END) AS report_ids
+FROM checked GROUP BY CAST(loaded_at AS DATE)"""

@@ -4,7 +4,9 @@ import pytest
 
 from aeflow.operators import analysis, audit, gold, quality, reports, search, versions, warehouse
 from aeflow.plans import queries as Q
+from aeflow.plans import ingest
 from aeflow.sources import pages
+from aeflow.streaming import raw_streams
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -53,6 +55,9 @@ CASES = [
     (Q.gold_from_latest_versions, gold.GOLD_FROM_LATEST_VERSIONS_SQL),
     (Q.view_profile, gold.VIEW_PROFILE_SQL),
     (Q.ingest_term_summary, pages.TERM_SUMMARY_SQL),
+    (Q.archive_sink_by_term, ingest.ARCHIVE_BY_TERM_SQL),
+    (Q.stream_reaction_counts, raw_streams.REACTION_COUNTS_SQL),
+    (Q.stream_daily_load_counts, raw_streams.DAILY_LOAD_COUNTS_SQL),
 ]
 
 
