@@ -4,7 +4,7 @@ import pytest
 
 from aeflow.operators import analysis, audit, gold, quality, reports, search, versions, warehouse
 from aeflow.plans import queries as Q
-from aeflow.plans import ingest
+from aeflow.plans import incremental, ingest
 from aeflow.sources import pages
 from aeflow.streaming import raw_streams
 from tests.helpers import assert_same_rows, duck
@@ -58,6 +58,7 @@ CASES = [
     (Q.archive_sink_by_term, ingest.ARCHIVE_BY_TERM_SQL),
     (Q.stream_reaction_counts, raw_streams.REACTION_COUNTS_SQL),
     (Q.stream_daily_load_counts, raw_streams.DAILY_LOAD_COUNTS_SQL),
+    (Q.upsert_report_dim, incremental.UPSERT_REPORTS_SQL),
 ]
 
 
