@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeflow.operators.warehouse import WAREHOUSE_CTE
 from aeflow.plans.store import TableStore
 from aeflow.sources import archive as AR
 from aeflow.sources import pages as PG
@@ -77,3 +78,16 @@ def archive_by_term(raw: DataFrame, store: TableStore) -> DataFrame:
 ARCHIVE_BY_TERM_SQL = """
 SELECT search_term AS term, count(*) AS reports_written, CAST(coalesce(sum(length(record_json)), 0) AS BIGINT) AS bytes_written
 FROM ae_raw GROUP BY search_term"""
+
+# Reference SQL (DuckDB, over ae_archive and ae_targets) of the warehouse rebuilt
+# from each term's current archive file: the replayed records stand in for the
+# raw table (a CTE named like the table shadows it).
+ARCHIVE_REPLAY_WAREHOUSE_SQL = (
+    """WITH files AS (SELECT term, arg_max(content, written_at) AS content FROM ae_archive GROUP BY term),
+valid AS (SELECT * FROM files WHERE CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END),
+elements AS (SELECT unnest(json_extract(content, '$[*]')) AS element FROM valid),
+ae_raw AS (SELECT CAST(element AS VARCHAR) AS record_json, TIMESTAMP '2026-04-01 00:00:00' AS loaded_at FROM elements),
+"""
+    + WAREHOUSE_CTE.removeprefix("WITH ")
+    + "SELECT * FROM warehouse"
+)

@@ -59,6 +59,7 @@ CASES = [
     (Q.stream_reaction_counts, raw_streams.REACTION_COUNTS_SQL),
     (Q.stream_daily_load_counts, raw_streams.DAILY_LOAD_COUNTS_SQL),
     (Q.upsert_report_dim, incremental.UPSERT_REPORTS_SQL),
+    (Q.archive_replay_warehouse, ingest.ARCHIVE_REPLAY_WAREHOUSE_SQL),
 ]
 
 
