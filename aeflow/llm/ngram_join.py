@@ -31,6 +31,8 @@ from aeflow.sources.tables import read_table
 INDEX_PART = 1_000_000
 #: Sets up to this size put all of their shingles into the index.
 WHOLE_SET = 64
+#: Entries of inverted lists that a block compares in the time that one subset takes through a shuffle.
+SCANS_PER_SUBSET = 2000
 
 _PARTS = pa.schema([("part", pa.int64()), ("shingles", pa.binary()), ("sets", pa.binary()), ("sizes", pa.binary())])
 
@@ -156,7 +158,7 @@ def _candidate_sets(percent: int):
 def _meetings(candidates: DataFrame) -> DataFrame:
     """(a, b): each candidate set beside one set of every subset or inverted list that it shares."""
     costs = candidates.groupBy(F.floor(F.log2("size") * 4).alias("step")).agg(
-        F.max("size").alias("size"), F.sum(F.size("rarest").cast("double") * (F.size("rarest") - 1) / 2).alias("subsets"), F.sum("scans").cast("double").alias("scans")
+        F.max("size").alias("size"), F.sum(F.size("rarest").cast("double") * (F.size("rarest") - 1) / 2).alias("subsets"), F.sum(F.size("rarest") + F.col("scans") / SCANS_PER_SUBSET).alias("scans")
     )
     steps = sorted((r.size, r.subsets, r.scans) for r in costs.collect())  # four rows for each doubling of the size
     boundary = min([0, *(s for s, _, _ in steps)], key=lambda b: sum(x if s <= b else y for s, x, y in steps))
