@@ -144,8 +144,8 @@ class TextEncoder:
         self.spaces = re.compile("[^\\S\x1c-\x1f]+")
         self.known: dict[str, tuple[int, ...]] = dict(self.special)
 
-    def encode(self, texts: list[str]) -> list[list[tuple[int, ...]]]:
-        """For each text the ids of its space-separated pieces, in order."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The token ids of each text."""
         pieces = [self._pieces(text) for text in texts]
         new = set(chain.from_iterable(pieces)).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
@@ -154,7 +154,7 @@ class TextEncoder:
         ids = self.trie.encode(set(chain.from_iterable(words.values())))
         for piece, own in words.items():
             self.known[piece] = ids[own[0]] if len(own) == 1 else tuple(chain.from_iterable([ids[w] for w in own]))
-        return [[self.known[p] for p in own] for own in pieces]
+        return [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
 
     def _pieces(self, text: str) -> list[str]:
         """Special tokens and the runs of text between them and white space (no rule of the splitter crosses white space)."""
@@ -201,8 +201,8 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             while done < len(batch):
                 end = max(done + 1, int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + BATCH_CHARACTERS)))
                 encoded = encoder.encode(texts.slice(done, end - done).to_pylist())
-                ids = array("i", chain.from_iterable(chain.from_iterable(encoded)))
-                ends = np.cumsum([0, *(sum(map(len, own)) for own in encoded)])
+                ids = array("i", chain.from_iterable(encoded))
+                ends = np.cumsum([0, *map(len, encoded)])
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, end - done), tokens], ["doc_id", "tokens"])
                 done = end
@@ -227,7 +227,8 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                texts = [" ".join(map(name, tokens.values.to_numpy())) for tokens in part["tokens"]]
+                names, ends = list(map(name, part["tokens"].flatten().tolist())), np.cumsum(pc.list_value_length(part["tokens"]).fill_null(0)).tolist()
+                texts = [" ".join(names[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["tokens"], pa.array(texts, pa.string())], ["doc_id", "tokens", "decoded"])
 
     return encoded.mapInArrow(run, f"doc_id {dict(encoded.dtypes)['doc_id']}, tokens array<int>, decoded string")
