@@ -16,18 +16,18 @@ BLOCK_WEIGHT = 500_000
 
 
 def assign_blocks(items: DataFrame) -> DataFrame:
-    """``items`` (id, family, weight, ...) with one row, and its ``block``, for each block an item belongs to."""
-    items = items.withColumn("weight", F.greatest(F.col("weight"), F.lit(BLOCK_WEIGHT // 2000)).cast("long"))
+    """(id, blocks): the names of the blocks that each of ``items`` (id, family, weight) belongs to.
+
+    Items are placed before their contents are read, so that only contents that are needed move, once."""
+    items = items.select("id", "family", "weight").withColumn("weight", F.greatest(F.col("weight"), F.lit(BLOCK_WEIGHT // 2000)).cast("long"))
     families = items.groupBy("family").agg(F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("parts"), F.sum("weight").alias("family_weight"))
     small = families.where("parts = 1").agg(F.sum("family_weight")).first()[0] or 0
     shared = max(1, -(-small * 2 // BLOCK_WEIGHT))
-    part = F.pmod(F.xxhash64("id"), "parts")
-    other = F.explode(F.expr("filter(sequence(0L, parts - 1), x -> x != part)"))
-    placed = items.join(families.drop("family_weight"), "family").withColumn("part", part)
-    alone = placed.where("parts = 1").withColumn("block", F.concat_ws(":", F.lit("shared"), F.pmod(F.xxhash64("family"), F.lit(shared))))
-    cut = placed.where("parts > 1").withColumn("other", other)
-    cut = cut.withColumn("block", F.concat_ws(":", "family", F.least("part", "other"), F.greatest("part", "other"))).drop("other")
-    return alone.union(cut).drop("parts", "part")
+    placed = items.join(families.drop("family_weight"), "family").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    others = F.expr("filter(sequence(0L, parts - 1), x -> x != part)")
+    cut = F.transform(others, lambda other: F.concat_ws(":", "family", F.least("part", other), F.greatest("part", other)))
+    alone = F.array(F.concat_ws(":", F.lit("shared"), F.pmod(F.xxhash64("family"), F.lit(shared))))
+    return placed.select("id", F.when(F.col("parts") == 1, alone).otherwise(cut).alias("blocks"))
 
 
 def spanning_links(linked: np.ndarray) -> np.ndarray:

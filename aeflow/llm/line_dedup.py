@@ -1,7 +1,7 @@
 """Near-duplicate lines across a corpus: all but the first occurrence of a line are removed.
 
 Lines are compared without case, digits' values and punctuation. Equal ones are one line. Each
-distinct line has a 64-bit SimHash of its words. If two of these differ in at most three bits, then
+distinct line has a 64-bit SimHash of its longer words, which tell lines apart. If two of these differ in at most three bits, then
 some two of five blocks of bits are equal, so lines meet on every pair of blocks. Lines that meet
 are verified by their edit similarity, and linked lines form groups.
 """
@@ -24,6 +24,8 @@ from aeflow.sources.tables import read_table
 
 #: Shorter lines (headings, list marks, greetings) are always kept.
 LEAST_WORDS = 5
+#: Bytes of a word that the SimHash counts, in lines that have enough of these.
+LONGER_WORD = 6
 #: Most differing SimHash bits, and least edit similarity, of linked lines.
 MOST_BITS, LEAST_SIMILARITY = 3, 0.9
 
@@ -46,7 +48,8 @@ def _describe_lines(batches):
             starts = starts[starts < len(data)]
             if not len(starts):
                 continue
-            hashes, _, firsts = word_hashes(_NORMAL[data], np.r_[starts, len(data)])
+            normal = _NORMAL[data]
+            hashes, words, firsts = word_hashes(normal, np.r_[starts, len(data)])
             counts = np.diff(firsts)
             line = np.flatnonzero(counts >= LEAST_WORDS)
             if not len(line):
@@ -54,12 +57,17 @@ def _describe_lines(batches):
             doc = np.searchsorted(offsets, starts, side="right") - 1
             number = np.arange(len(starts)) - np.searchsorted(doc, doc)
             own = np.repeat(counts >= LEAST_WORDS, counts)
+            lengths = np.add.reduceat((normal != 32) & (data > 32), words, dtype=np.int64)
             hashes, counts = hashes[own], counts[line]
             firsts = np.cumsum(counts) - counts
             place = np.arange(len(hashes)) - np.repeat(firsts, counts)
             line_ids = mix(np.add.reduceat(hashes * _powers(int(counts.max()))[place], firsts))
-            ones = np.add.reduceat(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), firsts, axis=0, dtype=np.int32)
-            bits = np.packbits(2 * ones > counts[:, None], axis=1).view(np.uint64)[:, 0]
+            counted = lengths[own] >= LONGER_WORD
+            few = np.add.reduceat(counted, firsts, dtype=np.int64) < LEAST_WORDS
+            counted |= np.repeat(few, counts)  # a line of short words counts them all
+            ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1) * counted[:, None].view(np.uint8)
+            ones = np.add.reduceat(ones, firsts, axis=0, dtype=np.int32)
+            bits = np.packbits(2 * ones > np.add.reduceat(counted, firsts, dtype=np.int64)[:, None], axis=1).view(np.uint64)[:, 0]
             size = np.diff(np.r_[starts, len(data)])[line]
             columns = doc_ids[row + doc[line]], number[line].astype(np.int32), line_ids.view(np.int64), bits.view(np.int64), size.astype(np.int32)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=_LINES)
@@ -139,14 +147,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     entries = distinct.select("line_id", F.explode(F.array(*_block_keys(blocks))).alias("key"))
     hubs = entries.groupBy("key").agg(F.min("line_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     meetings = entries.join(hubs, "key").where("line_id != b").select(F.col("line_id").alias("a"), "b").distinct()
-    families = connected_components(meetings).select(F.col("node").alias("line_id"), F.col("component").alias("family"))
+    families = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
-    members = distinct.join(families, "line_id").select(F.col("first.doc_id").alias("doc_id"), F.struct(F.col("first.line").alias("line"), F.col("line_id").alias("id"), "family", "bits", F.col("size").alias("weight")).alias("m"))
+    placed = assign_blocks(families.join(distinct.select(F.col("line_id").alias("id"), F.col("size").alias("weight")), "id"))
+    members = distinct.withColumnRenamed("line_id", "id").join(placed, "id")
+    members = members.select(F.col("first.doc_id").alias("doc_id"), F.struct(F.col("first.line").alias("line"), "id", "bits", "blocks").alias("m"))
     wanted = members.groupBy("doc_id").agg(F.collect_list("m").alias("members"))
     texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
     texts = texts.select(F.explode(with_value(F.split("text", "\n"), lambda t: F.transform("members", lambda m: F.struct(m.alias("m"), F.get(t, m["line"]).alias("text"))))).alias("x"))
-    items = stored(texts.select("x.m.id", "x.m.family", "x.m.bits", "x.m.weight", "x.text"), "line-texts")
-    links = assign_blocks(items).groupBy("block").applyInArrow(_linked_lines, "a long, b long")
+    items = texts.select("x.m.id", "x.m.bits", "x.text", F.explode("x.m.blocks").alias("block"))
+    links = items.groupBy("block").applyInArrow(_linked_lines, "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "line_id")
     grouped = distinct.join(linked, "line_id", "left").withColumn("group", F.coalesce("component", "line_id"))

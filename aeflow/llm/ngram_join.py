@@ -174,14 +174,11 @@ def _meetings(candidates: DataFrame) -> DataFrame:
     return entries.join(hubs, ["kind", "key"]).where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct()
 
 
-_MEMBERS = pa.schema([("id", pa.int64()), ("family", pa.int64()), ("weight", pa.int64()), ("shingles", pa.binary())])
-
-
 def _load_sets(size: int):
     def run(batches):
         for batch in batches:
             sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["family"], batch["weight"], pa.array(sets, pa.binary())], schema=_MEMBERS)
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["blocks"], pa.array(sets, pa.binary())], ["id", "blocks", "shingles"])
 
     return run
 
@@ -223,12 +220,11 @@ def jaccard_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFra
     candidates = stored(candidates, "candidate-sets")
 
     families = connected_components(_meetings(candidates)).select(F.col("node").alias("id"), F.col("component").alias("family"))
-    members = families.join(classes, F.col("id") == F.col("set_id")).join(candidates.select("set_id", F.col("size").alias("weight")), "set_id")
-    members = members.select(F.col("first_doc").alias("doc_id"), "id", "family", "weight")
-    texts = docs.join(members.hint("shuffle_hash"), "doc_id").select("id", "family", "weight", "text")
-    sets = texts.mapInArrow(_load_sets(size), "id long, family long, weight long, shingles binary")
-    blocks = assign_blocks(stored(sets, "family-sets"))
-    links = blocks.groupBy("block").applyInArrow(_similar(percent), "a long, b long")
+    blocks = assign_blocks(families.join(candidates.select(F.col("set_id").alias("id"), F.col("size").alias("weight")), "id"))
+    members = classes.join(blocks, F.col("set_id") == F.col("id")).select(F.col("first_doc").alias("doc_id"), "id", "blocks")
+    texts = docs.join(members.hint("shuffle_hash"), "doc_id").select("id", "blocks", "text")
+    sets = texts.mapInArrow(_load_sets(size), "id long, blocks array<string>, shingles binary")
+    links = sets.select("id", "shingles", F.explode("blocks").alias("block")).groupBy("block").applyInArrow(_similar(percent), "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     groups = classes.join(linked, "set_id", "left").select("set_id", "first_doc", F.coalesce("component", "set_id").alias("group"))
