@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import percent, round_half_even
-from aeflow.operators.warehouse import WAREHOUSE_CTE
+from aeflow.session import checkpointed
 
 TOP_K = 10
 
@@ -83,7 +83,7 @@ def shared_pair_counts(wh: DataFrame) -> DataFrame:
     rows; without it each consumer would scan and parse the input again,
     because pushed-down filters keep Spark from reusing the shuffle.
     """
-    return pair_counts(wh).checkpoint(eager=True)
+    return pair_counts(wh).transform(checkpointed)
 
 
 def rank_top(counts: DataFrame, key: str, n: str, k: int, nulls_last_key: bool = True) -> DataFrame:
@@ -269,74 +269,6 @@ def profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("__rows").alias("total_rows"))
 
 
-# Reference SQL (DuckDB) over the warehouse rows, for the tests. Each statement
-# starts from the relational warehouse definition.
-TOP_TERMS_SQL = """top AS (
-    SELECT CAST(row_number() OVER (ORDER BY n DESC, reaction_term) AS INTEGER) AS rank, reaction_term, n
-    FROM (SELECT reaction_term, count(*) AS n FROM warehouse WHERE reaction_term IS NOT NULL GROUP BY reaction_term)
-    ORDER BY n DESC, reaction_term LIMIT 10
-)"""
-
-DISTINCT_COUNTS_SQL = WAREHOUSE_CTE + """
-SELECT count(DISTINCT safety_report_id) AS unique_reports, count(DISTINCT drug_name) AS unique_drugs,
-       count(DISTINCT reaction_term) AS unique_reactions
-FROM warehouse"""
-
-ROWS_PER_DRUG_SQL = WAREHOUSE_CTE + "SELECT drug_name, count(*) AS row_count FROM warehouse GROUP BY drug_name"
-
-RECEIVE_DATE_RANGE_SQL = WAREHOUSE_CTE + "SELECT min(receive_date) AS earliest_report, max(receive_date) AS latest_report FROM warehouse"
-
-REACTION_VALUE_COUNTS_SQL = WAREHOUSE_CTE + """
-SELECT reaction_term, count(*) AS n FROM warehouse WHERE reaction_term IS NOT NULL GROUP BY reaction_term"""
-
-SERIOUSNESS_DISTRIBUTION_SQL = WAREHOUSE_CTE + """
-SELECT seriousness, round_even(count(*) / sum(count(*)) OVER () * 1000, 0) / 1000 AS share
-FROM warehouse GROUP BY seriousness"""
-
-ROWS_PER_YEAR_SQL = WAREHOUSE_CTE + """
-SELECT receive_year, count(*) AS n FROM warehouse WHERE receive_year IS NOT NULL GROUP BY receive_year"""
-
-TOP_REACTIONS_OVERALL_SQL = WAREHOUSE_CTE + ", " + TOP_TERMS_SQL + " SELECT rank, reaction_term, n FROM top"
-
-TOP_REACTIONS_FOR_DRUG_SQL = WAREHOUSE_CTE + """
-SELECT CAST(row_number() OVER (ORDER BY n DESC, reaction_term ASC NULLS LAST) AS INTEGER) AS rank,
-       'ZORBANIL' AS drug_name, reaction_term, n
-FROM (SELECT reaction_term, count(*) AS n FROM warehouse WHERE drug_name = 'ZORBANIL' GROUP BY reaction_term)
-ORDER BY n DESC, reaction_term ASC NULLS LAST LIMIT 10"""
-
-DRUG_SUMMARY_SQL = WAREHOUSE_CTE + """
-SELECT drug_name, count(*) AS "rows", count(DISTINCT safety_report_id) AS reports,
-       count(DISTINCT reaction_term) AS reactions, min(receive_date) AS earliest, max(receive_date) AS latest,
-       CAST(count(*) AS DOUBLE) / CAST(count(DISTINCT safety_report_id) AS DOUBLE) AS rows_per_report
-FROM warehouse GROUP BY drug_name"""
-
-SERIOUSNESS_BY_DRUG_SQL = WAREHOUSE_CTE + """
-SELECT drug_name, seriousness, count(*) AS n,
-       round_even(count(*) / sum(count(*)) OVER (PARTITION BY drug_name) * 1000, 0) / 1000 AS share
-FROM warehouse GROUP BY drug_name, seriousness"""
-
-REACTION_SHARE_BY_REPORTS_SQL = WAREHOUSE_CTE + ", " + TOP_TERMS_SQL + """,
-drugs AS (SELECT drug_name, count(DISTINCT safety_report_id) AS drug_reports FROM warehouse GROUP BY drug_name),
-hits AS (SELECT drug_name, reaction_term, count(DISTINCT safety_report_id) AS reports FROM warehouse GROUP BY drug_name, reaction_term)
-SELECT t.rank, t.reaction_term, d.drug_name, coalesce(h.reports, 0) AS reports,
-       CAST(coalesce(h.reports, 0) AS DOUBLE) / CAST(d.drug_reports AS DOUBLE) * 100.0 AS pct
-FROM top t CROSS JOIN drugs d
-LEFT JOIN hits h ON h.drug_name = d.drug_name AND h.reaction_term = t.reaction_term"""
-
-YEARLY_REACTION_SHARE_SQL = WAREHOUSE_CTE + ", " + TOP_TERMS_SQL + """,
-totals AS (SELECT receive_year, drug_name, count(*) AS total FROM warehouse WHERE receive_year IS NOT NULL GROUP BY 1, 2),
-hits AS (SELECT receive_year, drug_name, reaction_term, count(*) AS n FROM warehouse WHERE receive_year IS NOT NULL GROUP BY 1, 2, 3)
-SELECT y.receive_year, y.drug_name, t.rank, t.reaction_term, coalesce(h.n, 0) AS n,
-       CAST(coalesce(h.n, 0) AS DOUBLE) / CAST(y.total AS DOUBLE) * 100.0 AS pct
-FROM totals y CROSS JOIN top t
-LEFT JOIN hits h ON h.receive_year = y.receive_year AND h.drug_name = y.drug_name AND h.reaction_term = t.reaction_term"""
-
-ROWS_PER_REPORT_SQL = WAREHOUSE_CTE + """
-SELECT safety_report_id, count(*) AS "rows", count(DISTINCT drug_name) AS drug_names,
-       count(DISTINCT reaction_term) AS reaction_terms
-FROM warehouse GROUP BY safety_report_id"""
-
-
 def drug_profile_similarity(wh: DataFrame, products: list[str]) -> DataFrame:
     """Cosine similarity between the reaction profiles of every two products.
 

@@ -18,6 +18,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from aeflow.session import checkpointed
 
 LABELS = {"Serious": 1.0, "Non-serious": 0.0}
 HASH_FEATURES = 1 << 14
@@ -69,7 +70,7 @@ def train_seriousness(rows: DataFrame, holdout: float = 0.2, seed: int = 17) ->
     the area under the ROC curve (NULL when a measure is undefined, such as an
     area under the curve with one label among the held-out reports).
     """
-    examples = report_examples(rows).checkpoint(eager=True)
+    examples = report_examples(rows).transform(checkpointed)
     train, test = examples.randomSplit([1.0 - holdout, holdout], seed)
     model = seriousness_pipeline().fit(train)
     scored = model.transform(test)

@@ -34,7 +34,7 @@ def gapless_ids(
     (about ``rows_per_partition`` rows each, at least the shuffle default).
     """
     spark = df.sparkSession
-    from aeflow.session import checkpoint_dir
+    from aeflow.session import checkpoint_dir, checkpointed
 
     checkpoint_dir(spark)
     cols = df.columns
@@ -52,7 +52,7 @@ def gapless_ids(
         .sortWithinPartitions(*full_order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .drop("__tie")
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     keyed.unpersist()
     part = F.shiftright(F.col("__mid"), _PARTITION_SHIFT)

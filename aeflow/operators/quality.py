@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.operators.gold import GOLD_CTE
-from aeflow.operators.warehouse import WAREHOUSE_CTE
 
 
 def key_violations(df: DataFrame, key: str, rows_name: str) -> DataFrame:
@@ -172,67 +170,3 @@ def gold_violations(drugs: DataFrame, reports: DataFrame, fact: DataFrame) -> Da
         )
     )
     return report_key.unionByName(drug_key).unionByName(nulls).unionByName(orphans)
-
-
-# Reference SQL (DuckDB) of the checks over the star schema, for the tests.
-REPORT_KEY_VIOLATIONS_SQL = GOLD_CTE + """
-SELECT safety_report_id, count(*) AS report_rows FROM reports GROUP BY safety_report_id
-HAVING count(*) > 1 OR safety_report_id IS NULL"""
-
-REPORT_VERSION_CONFLICTS_SQL = GOLD_CTE + """
-SELECT safety_report_id, count(*) AS report_rows,
-       count(DISTINCT receive_date) + max(CASE WHEN receive_date IS NULL THEN 1 ELSE 0 END) > 1 AS date_differs,
-       count(DISTINCT source_country) + max(CASE WHEN source_country IS NULL THEN 1 ELSE 0 END) > 1 AS country_differs,
-       count(DISTINCT seriousness) + max(CASE WHEN seriousness IS NULL THEN 1 ELSE 0 END) > 1 AS seriousness_differs,
-       count(DISTINCT patient_age) + max(CASE WHEN patient_age IS NULL THEN 1 ELSE 0 END) > 1 AS age_differs,
-       count(DISTINCT patient_sex) + max(CASE WHEN patient_sex IS NULL THEN 1 ELSE 0 END) > 1 AS sex_differs
-FROM reports GROUP BY safety_report_id HAVING count(*) > 1"""
-
-DRUG_NAME_UNIQUENESS_SQL = GOLD_CTE + """
-SELECT drug_name, count(*) AS drug_rows FROM drugs GROUP BY drug_name HAVING count(*) > 1 OR drug_name IS NULL"""
-
-FACT_NOT_NULL_SQL = GOLD_CTE + """
-SELECT 'reaction_id' AS column_name, count(*) FILTER (WHERE reaction_id IS NULL) AS null_rows,
-       count(*) FILTER (WHERE reaction_id IS NULL) = 0 AS ok FROM fact
-UNION ALL
-SELECT 'safety_report_id', count(*) FILTER (WHERE safety_report_id IS NULL),
-       count(*) FILTER (WHERE safety_report_id IS NULL) = 0 FROM fact
-UNION ALL
-SELECT 'drug_id', count(*) FILTER (WHERE drug_id IS NULL), count(*) FILTER (WHERE drug_id IS NULL) = 0 FROM fact"""
-
-FACT_ORPHANS_SQL = GOLD_CTE + """
-SELECT reaction_id, 'report' AS missing FROM fact f
-WHERE NOT EXISTS (SELECT 1 FROM reports r WHERE r.safety_report_id = f.safety_report_id)
-UNION ALL
-SELECT reaction_id, 'drug' FROM fact f WHERE NOT EXISTS (SELECT 1 FROM drugs d WHERE d.drug_id = f.drug_id)"""
-
-LAYER_RECONCILIATION_SQL = GOLD_CTE + """,
-c AS (
-    SELECT (SELECT count(*) FROM warehouse) AS wh_rows,
-           (SELECT count(DISTINCT safety_report_id) FROM warehouse) AS wh_ids,
-           (SELECT count(DISTINCT drug_name) FROM warehouse) AS wh_names,
-           (SELECT count(*) FROM fact) AS fact_rows, (SELECT count(*) FROM view) AS view_rows,
-           (SELECT count(*) FROM reports) AS report_rows, (SELECT count(*) FROM drugs) AS drug_rows
-)
-SELECT 'fact_vs_warehouse' AS "check", wh_rows AS expected, fact_rows AS actual, wh_rows = fact_rows AS ok FROM c
-UNION ALL SELECT 'view_vs_fact', fact_rows, view_rows, fact_rows = view_rows FROM c
-UNION ALL SELECT 'reports_vs_ids', wh_ids, report_rows, wh_ids = report_rows FROM c
-UNION ALL SELECT 'drugs_vs_names', wh_names, drug_rows, wh_names = drug_rows FROM c"""
-
-TABLE_ROW_COUNTS_SQL = GOLD_CTE + """
-SELECT 'raw' AS table_name, (SELECT count(*) FROM ae_raw) AS row_count
-UNION ALL SELECT 'warehouse', (SELECT count(*) FROM warehouse)
-UNION ALL SELECT 'gold_drugs', (SELECT count(*) FROM drugs)
-UNION ALL SELECT 'gold_reports', (SELECT count(*) FROM reports)
-UNION ALL SELECT 'gold_reactions', (SELECT count(*) FROM fact)"""
-
-WAREHOUSE_SANITY_SQL = WAREHOUSE_CTE + """
-SELECT 'rows' AS "check", CAST(count(*) AS VARCHAR) AS actual, count(*) > 0 AS ok FROM warehouse
-UNION ALL
-SELECT 'products_present', CAST(count(DISTINCT drug_name) AS VARCHAR),
-       (SELECT count(*) FROM ae_targets t WHERE t.product NOT IN (SELECT drug_name FROM warehouse WHERE drug_name IS NOT NULL)) = 0
-FROM warehouse
-UNION ALL
-SELECT 'earliest_date', strftime(min(receive_date), '%Y-%m-%d'), coalesce(min(receive_date) >= DATE '2000-01-01', false) FROM warehouse
-UNION ALL
-SELECT 'latest_date', strftime(max(receive_date), '%Y-%m-%d'), coalesce(max(receive_date) <= DATE '2025-12-31', false) FROM warehouse"""

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aeflow.schemas import CORRUPT_COLUMN, REPORT_PARSE_SCHEMA
+from aeflow.schemas import DRUG_ENTRY_SCHEMA, LANDED_REPORT_SCHEMA, REACTION_ENTRY_SCHEMA
 
 PARSED = "report"
 IS_OBJECT = "is_object"
 
+#: Only standard JSON: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Validation outcomes, in the order they are tested; the first that applies wins.
 INVALID_JSON = "invalid_json"
 MISSING_ID = "missing_id"
@@ -22,25 +26,32 @@ REACTION_NOT_LIST = "reaction_not_list"
 VALID = "ok"
 
 
+def _typed(landed: Column) -> Column:
+    """A landed report with its drug and reaction lists typed element by element, so that an
+    element that is not an object costs only itself."""
+    patient = landed["patient"]
+    entries = lambda name, schema: F.transform(patient[name], lambda text: F.from_json(text, schema, STRICT_JSON)).alias(name)
+    typed = F.struct(
+        patient["patientonsetage"].alias("patientonsetage"),
+        patient["patientsex"].alias("patientsex"),
+        entries("drug", DRUG_ENTRY_SCHEMA),
+        entries("reaction", REACTION_ENTRY_SCHEMA),
+    )
+    scalars = [landed[f.name].alias(f.name) for f in LANDED_REPORT_SCHEMA.fields if f.name != "patient"]
+    return F.when(landed.isNotNull(), F.struct(*scalars, F.when(patient.isNotNull(), typed).alias("patient")))
+
+
 def parse_reports(raw: DataFrame, text_col: str = "record_json") -> DataFrame:
     """Add ``report`` (the parsed struct) and ``is_object`` to every raw row.
 
-    ``from_json`` keeps the fields it could convert when another field has an
-    unexpected type (a drug object where a list belongs, say) and names the text
-    in the corrupt-record column. Malformed JSON gives all-NULL fields instead.
-    So a row is a JSON object when nothing was corrupt, or some field survived;
-    only the rare remaining rows are checked again with ``json_object_keys``.
+    The text is read as the only element of a JSON array, which rejects trailing text, joined
+    objects and other text that the parser would accept up to the end of a first value. A field of
+    an unexpected type is NULL; text that is not one JSON object gives a NULL report. The report
+    comes out of a generator, so that later filters on its fields do not parse the text again.
     """
-    parsed = F.from_json(F.col(text_col), REPORT_PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
-    df = raw.withColumn(PARSED, parsed)
-    r = F.col(PARSED)
-    survived = F.lit(False)
-    for name in [f.name for f in REPORT_PARSE_SCHEMA.fields if f.name != CORRUPT_COLUMN]:
-        survived = survived | r[name].isNotNull()
-    is_object = r.isNotNull() & (
-        r[CORRUPT_COLUMN].isNull() | survived | F.json_object_keys(F.col(text_col)).isNotNull()
-    )
-    return df.withColumn(IS_OBJECT, is_object)
+    found = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), T.ArrayType(LANDED_REPORT_SCHEMA), STRICT_JSON)
+    only = F.transform(F.array(found), lambda elements: F.when(F.size(elements) == 1, elements[0]))
+    return raw.select("*", F.explode(F.transform(only, _typed)).alias(PARSED)).withColumn(IS_OBJECT, F.col(PARSED).isNotNull())
 
 
 def report_id() -> Column:

@@ -1,24 +1,18 @@
 """Approximate counts for very large inputs, in bounded memory.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), which merges
-partial sketches map-side. Frequent terms use a Misra-Gries summary: every
-partition keeps at most ``capacity`` counters while streaming its Arrow batches,
-and the summaries are merged with a grouped sum. A term's estimate is a lower
-bound that is short by at most total_rows / (capacity + 1).
+partial sketches map-side. Frequent terms use the frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard error of the distinct-count sketches (1 %).
 DISTINCT_RSD = 0.01
-# Counters per partition summary: the estimate error is at most 1/1001 of the rows.
-HEAVY_HITTER_CAPACITY = 1000
+# Values that the frequent-items sketch tracks.
+TRACKED_VALUES = 10_000
 
 
 def approx_distinct_counts(wh: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -33,34 +27,11 @@ def approx_reports_per_drug(wh: DataFrame, rsd: float = DISTINCT_RSD) -> DataFra
     return wh.groupBy("drug_name").agg(F.approx_count_distinct("safety_report_id", rsd).cast("double").alias("reports_est"))
 
 
-def _summarise(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["value"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = int(counters.nlargest(capacity + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"value": counters.index.astype(object), "n": counters.to_numpy(dtype="int64")})
-
-    return run
-
+def approx_top_values(df: DataFrame, column: str, k: int = 10, tracked: int = TRACKED_VALUES) -> DataFrame:
+    """The k non-null values with the largest estimated counts, rank 1..k, ties by value.
 
-def frequent_values(df: DataFrame, column: str, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """Estimated counts of the frequent non-null values of ``column`` (lower bounds)."""
-    values = df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("value"))
-    summaries = values.mapInPandas(_summarise(capacity), "value string, n long")
-    return summaries.groupBy("value").agg(F.sum("n").alias("n_est"))
-
-
-def approx_top_values(df: DataFrame, column: str, k: int = 10, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """The k values with the largest estimated counts, rank 1..k, ties by value."""
-    est = frequent_values(df, column, capacity)
-    order = [F.desc("n_est"), F.asc("value")]
-    top = est.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col("value").alias(column),
-        F.col("n_est").cast("double").alias("n_est"),
-    )
+    The estimates come from Spark's frequent-items sketch, which holds ``tracked`` values at most."""
+    top = df.where(F.col(column).isNotNull()).agg(F.expr(f"approx_top_k(CAST(`{column}` AS STRING), {int(k)}, {int(tracked)})").alias("top"))
+    found = top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column), F.col("t.count").cast("double").alias("n_est"))
+    rank = F.row_number().over(Window.orderBy(F.desc("n_est"), F.asc(column))).cast("int")
+    return found.select(rank.alias("rank"), column, "n_est")

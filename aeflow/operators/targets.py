@@ -5,32 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A watch list is short by nature. Up to this many products the list is pulled
-# to the driver and inlined as literals (no join, no shuffle); beyond it the
-# filter becomes a semi-join on the targets table instead.
-MAX_INLINE_PRODUCTS = 10_000
 
+def product_list(targets: DataFrame) -> list[str]:
+    """The distinct products in ``target_rank`` order, for outputs with a column or count per product."""
+    rows = targets.where("product IS NOT NULL").groupBy("product").agg(F.min("target_rank").alias("rank")).collect()
+    return [r["product"] for r in sorted(rows, key=lambda r: (r["rank"], r["product"]))]
 
-def product_list(targets: DataFrame, limit: int = MAX_INLINE_PRODUCTS) -> list[str] | None:
-    """Products in ``target_rank`` order, or None when there are more than ``limit``.
 
-    Reads at most ``limit + 1`` rows, so the check itself is bounded.
-    """
-    rows = targets.select("target_rank", "product").orderBy("target_rank", "product").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    seen: list[str] = []
-    for row in rows:
-        if row.product is not None and row.product not in seen:
-            seen.append(row.product)
-    return seen
-
-
-def keep_products(df: DataFrame, name_col: str, targets: DataFrame, products: list[str] | None) -> DataFrame:
+def keep_products(df: DataFrame, name_col: str, targets: DataFrame) -> DataFrame:
     """Rows whose ``name_col`` is a watched product (NULL never is)."""
-    if products is not None:
-        return df.where(F.col(name_col).isin(products))
-    names = targets.select(F.col("product").alias("__product")).distinct()
+    names = targets.select(F.col("product").alias("__product"))
     return df.join(names, F.col(name_col) == F.col("__product"), "left_semi")
 
 

@@ -13,8 +13,6 @@ is unnested, so co-medications never fan out against the reactions.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,19 +79,19 @@ def drug_entries(raw: DataFrame, products: list[str] | None = None, extra_cols:
 def build_warehouse(
     raw: DataFrame,
     targets: DataFrame,
-    products: list[str] | None,
+    products: list[str] | None = None,
     extra_cols: list[str] | None = None,
 ) -> DataFrame:
     """The warehouse rows of ``raw`` (record_json, loaded_at), watched drugs only.
 
     ``extra_cols`` are raw columns carried through unchanged (a search term, say).
-    With ``products`` None (a watch list too long to inline) the entries are
-    semi-joined to ``targets`` instead.
+    Watched entries are found by a semi-join with ``targets``. A caller that already holds
+    the names, such as a stream, gives them as ``products``, and ``targets`` is not read.
     """
     extra = list(extra_cols or [])
     entries = drug_entries(raw, products, extra)
     if products is None:
-        entries = keep_products(entries.withColumn("_name", F.col("entry")["drug_name"]), "_name", targets, None).drop("_name")
+        entries = keep_products(entries.withColumn("_name", F.col("entry")["drug_name"]), "_name", targets).drop("_name")
     rows = entries.select("entry", F.posexplode_outer(F.col("entry")["terms"]).alias("_rpos", "reaction_term"))
     rows = rows.where(F.col("_rpos").isNotNull())
     e = F.col("entry")
@@ -155,11 +153,6 @@ def report_yield(raw: DataFrame, products: list[str], extra_cols: list[str] | No
     return out.where(F.col("usable")) if usable_only else out
 
 
-# Reference SQL (DuckDB, over the tables ae_raw and ae_targets) that states the
-# warehouse rules relationally; the tests compare the operators with it.
-WAREHOUSE_ROWS_SQL = (Path(__file__).with_name("warehouse_rows.sql")).read_text()
-WAREHOUSE_CTE = "WITH warehouse AS (\n" + WAREHOUSE_ROWS_SQL + "\n)\n"
-
 # Drug entries of usable reports (objects with an id and a drug list), with the
 # raw and cleaned product names.
 DRUG_ENTRIES_SQL = """

@@ -13,10 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeflow.functions.cleaning import load_time_literal
 from aeflow.operators.warehouse import build_warehouse, report_yield, warehouse_columns
 from aeflow.plans.merge import greatest_per_key, merge_greatest
 from aeflow.plans.store import TableStore
 from aeflow.schemas import REPORT_COLUMNS, WAREHOUSE_SCHEMA
+from aeflow.session import checkpointed
 
 BATCH_COLUMN = "load_batch"
 INCREMENTAL_WAREHOUSE = "warehouse_incremental"
@@ -26,8 +28,8 @@ REPORT_MARKS = "report_table_marks"
 
 
 def batch_key(ts_col: str = "loaded_at") -> F.Column:
-    """A sortable text key of a load batch, exact to the microsecond."""
-    return F.date_format(F.col(ts_col), "yyyyMMddHHmmssSSSSSS")
+    """A text key of a load batch: its wall-clock time, exact to the microsecond in every time zone."""
+    return F.regexp_replace(F.col(ts_col).cast("timestamp_ntz").cast("string"), "[ :]", "-")
 
 
 def high_water_mark(store: TableStore, marks_table: str):
@@ -44,12 +46,12 @@ def _record_mark(store: TableStore, marks_table: str, raw_batch: DataFrame) -> N
 
 def pending(raw: DataFrame, mark, max_batches: int | None = None) -> DataFrame:
     """Raw rows of the batches above ``mark`` (the first ``max_batches`` of them)."""
-    todo = raw if mark is None else raw.where(F.col("loaded_at") > F.lit(mark))
+    todo = raw if mark is None else raw.where(F.col("loaded_at") > load_time_literal(mark))
     if max_batches is not None:
         cut = todo.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).agg(F.max("loaded_at")).first()[0]
         if cut is None:
             return todo.where(F.lit(False))
-        todo = todo.where(F.col("loaded_at") <= F.lit(cut))
+        todo = todo.where(F.col("loaded_at") <= load_time_literal(cut))
     return todo
 
 
@@ -69,7 +71,7 @@ def append_new_batches(
     of adding it twice.
     """
     mark = high_water_mark(store, WAREHOUSE_MARKS)
-    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).checkpoint(eager=True)
+    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).transform(checkpointed)
     n_batches = todo.select("loaded_at").distinct().count()
     if n_batches:
         rows = warehouse_columns(build_warehouse(todo, targets, products)).withColumn(BATCH_COLUMN, batch_key())
@@ -109,7 +111,7 @@ def upsert_reports(raw: DataFrame, products: list[str], store: TableStore, max_b
     bucket folders that hold an incoming id are rewritten.
     """
     mark = high_water_mark(store, REPORT_MARKS)
-    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).checkpoint(eager=True)
+    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).transform(checkpointed)
     n_batches = todo.select("loaded_at").distinct().count()
     if n_batches:
         merge_greatest(store, REPORT_TABLE, _batch_winners(todo, products), "safety_report_id")

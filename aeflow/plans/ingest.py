@@ -9,15 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeflow.operators.warehouse import WAREHOUSE_CTE
 from aeflow.plans.store import TableStore
 from aeflow.sources import archive as AR
 from aeflow.sources import pages as PG
+from aeflow.session import checkpointed
 
 log = logging.getLogger(__name__)
 
 RAW_TABLE = "raw_adverse_events"
 ARCHIVE_FOLDER = "raw_archive"
+INVALID_TERMS_TABLE = "archive_invalid_terms"
 DEFAULT_LOAD_TIME = dt.datetime(2026, 4, 1, 0, 0, 0)
 
 
@@ -37,7 +38,7 @@ def ingest_pages(
     """Replay pages into the archive (one folder per term, replacing only those
     terms) and replace the raw table with the kept reports. When no term yields
     a report, neither the archive nor the raw table is touched."""
-    landed = PG.landed_reports(PG.read_pages(pages, cap, page_size), loaded_at).checkpoint(eager=True)
+    landed = PG.landed_reports(PG.read_pages(pages, cap, page_size), loaded_at).transform(checkpointed)
     if landed.isEmpty():
         log.warning("no reports collected; archive and raw table left unchanged")
         return IngestResult(landed, 0)
@@ -57,8 +58,9 @@ class ReplayResult:
 def replay_archive(archive: DataFrame, store: TableStore, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> ReplayResult:
     """Replace the raw table with the reports of each term's current archive file."""
     rows, invalid = AR.replay_files(archive, loaded_at)
-    for row in invalid.select("term").limit(1000).collect():
-        log.warning("archive file of term %r is not a valid JSON array; term skipped", row["term"])
+    store.replace(INVALID_TERMS_TABLE, invalid)
+    invalid = store.read(INVALID_TERMS_TABLE)
+    log.warning("%d terms skipped, listed in %s: their archive file is not a valid JSON array", invalid.count(), INVALID_TERMS_TABLE)
     store.replace(RAW_TABLE, rows.select("record_json", "loaded_at", F.col("term").alias("search_term"), "position"))
     return ReplayResult(store.read(RAW_TABLE).select(F.col("search_term").alias("term"), "position", "record_json", "loaded_at"), invalid)
 
@@ -78,16 +80,3 @@ def archive_by_term(raw: DataFrame, store: TableStore) -> DataFrame:
 ARCHIVE_BY_TERM_SQL = """
 SELECT search_term AS term, count(*) AS reports_written, CAST(coalesce(sum(length(record_json)), 0) AS BIGINT) AS bytes_written
 FROM ae_raw GROUP BY search_term"""
-
-# Reference SQL (DuckDB, over ae_archive and ae_targets) of the warehouse rebuilt
-# from each term's current archive file: the replayed records stand in for the
-# raw table (a CTE named like the table shadows it).
-ARCHIVE_REPLAY_WAREHOUSE_SQL = (
-    """WITH files AS (SELECT term, arg_max(content, written_at) AS content FROM ae_archive GROUP BY term),
-valid AS (SELECT * FROM files WHERE CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END),
-elements AS (SELECT unnest(json_extract(content, '$[*]')) AS element FROM valid),
-ae_raw AS (SELECT CAST(element AS VARCHAR) AS record_json, TIMESTAMP '2026-04-01 00:00:00' AS loaded_at FROM elements),
-"""
-    + WAREHOUSE_CTE.removeprefix("WITH ")
-    + "SELECT * FROM warehouse"
-)

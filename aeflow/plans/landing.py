@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aeflow.operators import reports as R
 from aeflow.plans.store import TableStore
+from aeflow.session import checkpointed
 
 QUARANTINE_TABLE = "raw_quarantine"
 
@@ -18,7 +19,7 @@ def quarantine_raw(raw: DataFrame, store: TableStore) -> DataFrame:
     The classification is checkpointed once so the quarantine write and the
     counts read the same rows without parsing twice.
     """
-    classified = R.classify_raw(raw).checkpoint(eager=True)
+    classified = R.classify_raw(raw).transform(checkpointed)
     store.replace(QUARANTINE_TABLE, classified.where(F.col("reason") != F.lit(R.VALID)))
     return R.reason_counts(classified)
 

@@ -13,6 +13,7 @@ from aeflow.operators import quality as Q
 from aeflow.operators.warehouse import build_warehouse
 from aeflow.plans.store import TableStore
 from aeflow.schemas import DRUG_DIM_SCHEMA, REACTION_FACT_SCHEMA, REPORT_DIM_SCHEMA, WAREHOUSE_SCHEMA
+from aeflow.session import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +38,8 @@ def build_gold(wh: DataFrame, drugs_bounded: bool = True, materialize: bool = Fa
     drugs = G.drug_dim(wh)
     reports = G.report_dim(wh)
     if materialize:
-        drugs = drugs.checkpoint(eager=True)
-        reports = reports.checkpoint(eager=True)
+        drugs = drugs.transform(checkpointed)
+        reports = reports.transform(checkpointed)
     fact = G.reaction_fact(wh, drugs, drugs_bounded)
     view = G.analysis_view(fact, reports, drugs, drugs_bounded)
     return Gold(drugs, reports, fact, view)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.plans.store import TableStore
+from aeflow.session import checkpointed
 
 DEFAULT_BUCKETS = 64
 
@@ -39,7 +40,7 @@ def merge_greatest(
     else:
         merged = new.select(key, "bucket", *cols)
     # Cut the lineage: the write replaces folders that the merge has just read.
-    merged = merged.checkpoint(eager=True)
+    merged = merged.transform(checkpointed)
     # One task per bucket writes that bucket's folder, so each merge adds one file per bucket.
     store.replace_partitions(table, merged.repartition(F.col("bucket")), ["bucket"])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from aeflow.operators import analysis as A
 from aeflow.plans.store import TableStore
+from aeflow.session import checkpointed
 
 ANALYSIS_FOLDER = "analysis"
 
@@ -52,7 +53,7 @@ def heatmap_svg(matrix: list, products: list[str], title: str = "Share of each p
 def run_profile_analysis(view: DataFrame, products: list[str], store: TableStore, k: int = A.TOP_K) -> DataFrame:
     """Profile, distributions, yearly pivot, top reactions and the share matrix of
     the view, each written as a table, plus the heatmap; returns (output, rows)."""
-    rows = view.checkpoint(eager=True)
+    rows = view.transform(checkpointed)
     outputs = {
         "view_profile": A.profile(rows),
         "rows_per_drug": A.rows_per_drug(rows),

@@ -18,22 +18,19 @@ from aeflow.operators.targets import product_list
 from aeflow.operators.warehouse import build_warehouse, drug_entries_all as _drug_entries_all, warehouse_columns
 from aeflow.plans import layers as L
 from aeflow.plans.store import TableStore
-from aeflow.session import work_root
+from aeflow.session import checkpointed, work_root
 from aeflow.sources.tables import read_table
 
 WATCHED_DRUG = "ZORBANIL"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ae_raw", spread=True)
+    return read_table(spark, data_dir, "ae_raw")
 
 
 def _targets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     targets = read_table(spark, data_dir, "ae_targets")
-    products = product_list(targets)
-    if products is None:
-        raise ValueError("the watch list is too long to lay out one column per product")
-    return targets, products
+    return targets, product_list(targets)
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:
@@ -43,15 +40,15 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
 
 def warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows of the raw table, computed lazily (nothing is written)."""
-    targets, products = _targets(spark, data_dir)
-    return warehouse_columns(build_warehouse(_raw(spark, data_dir).select("record_json", "loaded_at"), targets, products))
+    targets = read_table(spark, data_dir, "ae_targets")
+    return warehouse_columns(build_warehouse(_raw(spark, data_dir).select("record_json", "loaded_at"), targets))
 
 
 def materialized_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse rows written once to the checkpoint folder. Jobs that read the
     rows several times (the star schema, its checks) start from here, as the
     layered pipeline starts from the written warehouse table."""
-    return warehouse(spark, data_dir).checkpoint(eager=True)
+    return warehouse(spark, data_dir).transform(checkpointed)
 
 
 def products_of(spark: SparkSession, data_dir: str) -> list[str]:
@@ -63,9 +60,8 @@ def products_of(spark: SparkSession, data_dir: str) -> list[str]:
 
 def build_warehouse_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the warehouse table from the raw table alone; returns the written rows."""
-    targets, products = _targets(spark, data_dir)
     raw = _raw(spark, data_dir).select("record_json", "loaded_at")
-    return L.replace_warehouse(raw, targets, products, store_for(spark, data_dir))
+    return L.replace_warehouse(raw, read_table(spark, data_dir, "ae_targets"), None, store_for(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,13 +329,13 @@ def ingest_pages_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the page table into the archive and the raw table; returns the kept reports."""
     from aeflow.plans.ingest import ingest_pages
 
-    return ingest_pages(read_table(spark, data_dir, "ae_pages", spread=True), store_for(spark, data_dir)).rows
+    return ingest_pages(read_table(spark, data_dir, "ae_pages"), store_for(spark, data_dir)).rows
 
 
 def ingest_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.sources.pages import term_summary
 
-    return term_summary(read_table(spark, data_dir, "ae_pages", spread=True))
+    return term_summary(read_table(spark, data_dir, "ae_pages"))
 
 
 def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +345,7 @@ def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = store_for(spark, data_dir)
     targets, products = _targets(spark, data_dir)
-    result = ingest_pages(read_table(spark, data_dir, "ae_pages", spread=True), store)
+    result = ingest_pages(read_table(spark, data_dir, "ae_pages"), store)
     raw = result.rows.select("record_json", "loaded_at") if result.loaded == 0 else store.read(RAW_TABLE).select("record_json", "loaded_at")
     wh = L.replace_warehouse(raw, targets, products, store)
     return A.reaction_share_matrix(wh, products)
@@ -358,7 +354,7 @@ def pages_to_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_replay_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.plans.ingest import replay_archive
 
-    return replay_archive(read_table(spark, data_dir, "ae_archive", spread=True), store_for(spark, data_dir)).rows
+    return replay_archive(read_table(spark, data_dir, "ae_archive"), store_for(spark, data_dir)).rows
 
 
 def archive_replay_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +363,7 @@ def archive_replay_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = store_for(spark, data_dir)
     targets, products = _targets(spark, data_dir)
-    replayed = replay_archive(read_table(spark, data_dir, "ae_archive", spread=True), store).rows
+    replayed = replay_archive(read_table(spark, data_dir, "ae_archive"), store).rows
     return L.replace_warehouse(replayed.select("record_json", "loaded_at"), targets, products, store)
 
 

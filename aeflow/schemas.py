@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Name of the column that from_json fills with the text of a record it could not
-# fully convert (malformed JSON, or a field of an unexpected JSON type).
-CORRUPT_COLUMN = "_corrupt_record"
-
 # The fields of a report that the pipeline reads. Every leaf is text: a JSON
 # number or object in a text field arrives as its JSON text. Other fields stay in
 # the raw text and are ignored.
@@ -26,25 +22,27 @@ DRUG_ENTRY_SCHEMA = T.StructType(
     ]
 )
 REACTION_ENTRY_SCHEMA = T.StructType([T.StructField("reactionmeddrapt", _S)])
-PATIENT_SCHEMA = T.StructType(
-    [
-        T.StructField("patientonsetage", _S),
-        T.StructField("patientsex", _S),
-        T.StructField("drug", T.ArrayType(DRUG_ENTRY_SCHEMA)),
-        T.StructField("reaction", T.ArrayType(REACTION_ENTRY_SCHEMA)),
-    ]
-)
-REPORT_SCHEMA = T.StructType(
+# A report as it is first read: each drug and reaction entry is still JSON text.
+LANDED_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("safetyreportid", _S),
         T.StructField("safetyreportversion", _S),
         T.StructField("receivedate", _S),
         T.StructField("primarysourcecountry", _S),
         T.StructField("serious", _S),
-        T.StructField("patient", PATIENT_SCHEMA),
+        T.StructField(
+            "patient",
+            T.StructType(
+                [
+                    T.StructField("patientonsetage", _S),
+                    T.StructField("patientsex", _S),
+                    T.StructField("drug", T.ArrayType(_S)),
+                    T.StructField("reaction", T.ArrayType(_S)),
+                ]
+            ),
+        ),
     ]
 )
-REPORT_PARSE_SCHEMA = T.StructType(REPORT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, _S)])
 
 RAW_SCHEMA = T.StructType(
     [

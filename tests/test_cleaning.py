@@ -13,8 +13,8 @@ def _eval(spark, values, fn, dtype="string"):
 
 
 def test_clean_drug_name(spark):
-    values = ["xyrem. 500 mg", "XYREM,", " XYREM", ".Xywav", "ZORBANIL 500", "", None, "a.b. c"]
-    assert _eval(spark, values, C.clean_drug_name) == ["XYREM", "XYREM,", "", "XYWAV", "ZORBANIL 500", "", None, "A.B"]
+    values = ["quorvin. 500 mg", "QUORVIN,", " QUORVIN", ".Quorzel", "ZORBANIL 500", "", None, "a.b. c"]
+    assert _eval(spark, values, C.clean_drug_name) == ["QUORVIN", "QUORVIN,", "", "QUORZEL", "ZORBANIL 500", "", None, "A.B"]
 
 
 def test_compact_date(spark):

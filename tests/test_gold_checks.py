@@ -49,9 +49,9 @@ def test_conflicting_versions_block_the_refresh(spark):
 
 
 def test_each_check_reports_its_violation(spark):
-    drugs = spark.createDataFrame([(1, "WAKIX"), (2, "WAKIX"), (3, None)], "drug_id int, drug_name string")
+    drugs = spark.createDataFrame([(1, "NALTEGO"), (2, "NALTEGO"), (3, None)], "drug_id int, drug_name string")
     found = sorted((tuple(r) for r in Q.drug_name_uniqueness(drugs).collect()), key=str)
-    assert found == sorted([("WAKIX", 2), (None, 1)], key=str)
+    assert found == sorted([("NALTEGO", 2), (None, 1)], key=str)
     fact = spark.createDataFrame(
         [(1, "A1", 1), (2, "A1", None), (3, "ZZ", 99)], "reaction_id long, safety_report_id string, drug_id int"
     )

@@ -14,35 +14,35 @@ from aeflow.operators.targets import product_list
 from aeflow.operators.warehouse import build_warehouse, warehouse_columns
 from aeflow.plans import layers as L
 
-PRODUCTS = ["XYREM", "XYWAV", "WAKIX", "SUNOSI"]
+PRODUCTS = ["QUORVIN", "QUORZEL", "NALTEGO", "MEVORIX"]
 
 REPORTS = [
     {"safetyreportid": "R1", "receivedate": "20240115", "primarysourcecountry": "US", "serious": "1",
      "patient": {"patientonsetage": "34", "patientsex": "2",
-                 "drug": [{"medicinalproduct": "XYREM", "drugindication": "Narcolepsy",
-                           "openfda": {"generic_name": ["SODIUM OXYBATE", "ZZZ"], "manufacturer_name": ["Maker A"]}},
+                 "drug": [{"medicinalproduct": "QUORVIN", "drugindication": "Narcolepsy",
+                           "openfda": {"generic_name": ["VELTANIC SALT", "ZZZ"], "manufacturer_name": ["Maker A"]}},
                           {"medicinalproduct": "ASPIRIN"}],
                  "reaction": [{"reactionmeddrapt": "Nausea"}, {"reactionmeddrapt": "Headache"}]}},
     {"safetyreportid": "R2", "receivedate": "20230630", "primarysourcecountry": "CA", "serious": "2",
      "patient": {"patientonsetage": "42.5", "patientsex": "1",
-                 "drug": [{"medicinalproduct": "xyrem. 500 mg"},
-                          {"medicinalproduct": "XYREM", "openfda": {"generic_name": ["OXYBATE"], "manufacturer_name": ["Maker B"]}}],
+                 "drug": [{"medicinalproduct": "quorvin. 500 mg"},
+                          {"medicinalproduct": "QUORVIN", "openfda": {"generic_name": ["TELVANATE"], "manufacturer_name": ["Maker B"]}}],
                  "reaction": [{"reactionmeddrapt": "Nausea"}]}},
     {"safetyreportid": "R3", "receivedate": "20230229",
      "patient": {"patientonsetage": "n/a", "patientsex": "0",
-                 "drug": [{"medicinalproduct": "WAKIX"}, {"medicinalproduct": "SUNOSI"}],
+                 "drug": [{"medicinalproduct": "NALTEGO"}, {"medicinalproduct": "MEVORIX"}],
                  "reaction": [{"reactionmeddrapt": "Insomnia"}, {}]}},
     None,  # R3 again, landed under a second term
     {"safetyreportid": "R4", "receivedate": "20240301", "primarysourcecountry": "US", "serious": 2,
-     "patient": {"patientsex": "2", "drug": [{"medicinalproduct": ".Xywav", "openfda": {"generic_name": []}}],
+     "patient": {"patientsex": "2", "drug": [{"medicinalproduct": ".Quorzel", "openfda": {"generic_name": []}}],
                  "reaction": [{"reactionmeddrapt": "Anxiety"}]}},
     {"safetyreportid": "R5",
-     "patient": {"drug": [{"medicinalproduct": " XYREM"}, {"medicinalproduct": "XYREM,"},
-                          {"medicinalproduct": "SODIUM OXYBATE (XYREM)"}, {}],
+     "patient": {"drug": [{"medicinalproduct": " QUORVIN"}, {"medicinalproduct": "QUORVIN,"},
+                          {"medicinalproduct": "VELTANIC SALT (QUORVIN)"}, {}],
                  "reaction": [{"reactionmeddrapt": "Nausea"}]}},
-    {"safetyreportid": "R6", "patient": {"drug": [{"medicinalproduct": "XYREM"}], "reaction": []}},
-    {"patient": {"drug": [{"medicinalproduct": "XYREM"}], "reaction": [{"reactionmeddrapt": "Nausea"}]}},
-    {"safetyreportid": "R7", "patient": {"drug": {"medicinalproduct": "XYREM"}, "reaction": [{"reactionmeddrapt": "Nausea"}]}},
+    {"safetyreportid": "R6", "patient": {"drug": [{"medicinalproduct": "QUORVIN"}], "reaction": []}},
+    {"patient": {"drug": [{"medicinalproduct": "QUORVIN"}], "reaction": [{"reactionmeddrapt": "Nausea"}]}},
+    {"safetyreportid": "R7", "patient": {"drug": {"medicinalproduct": "QUORVIN"}, "reaction": [{"reactionmeddrapt": "Nausea"}]}},
 ]
 REPORTS[3] = REPORTS[2]
 
@@ -63,7 +63,7 @@ def test_warehouse_rows(fixture):
     per_report = {r[0]: r[1] for r in fixture.groupBy("safety_report_id").count().collect()}
     assert per_report == {"R1": 2, "R2": 2, "R3": 8, "R4": 1}
     r2 = fixture.where("safety_report_id = 'R2'").select("patient_age", "drug_name", "seriousness").distinct().collect()
-    assert [tuple(r) for r in r2] == [(43, "XYREM", "Non-serious")]
+    assert [tuple(r) for r in r2] == [(43, "QUORVIN", "Non-serious")]
     r3 = fixture.where("safety_report_id = 'R3'").select("receive_date", "patient_age", "patient_sex").distinct().collect()
     assert [tuple(r) for r in r3] == [(None, None, "Unknown")]
 
@@ -71,10 +71,10 @@ def test_warehouse_rows(fixture):
 def test_drug_and_report_dimensions(fixture):
     drugs = [tuple(r) for r in G.drug_dim(fixture).orderBy("drug_id").collect()]
     assert drugs == [
-        (1, "SUNOSI", None, None),
-        (2, "WAKIX", None, None),
-        (3, "XYREM", "SODIUM OXYBATE", "Maker B"),
-        (4, "XYWAV", None, None),
+        (1, "MEVORIX", None, None),
+        (2, "NALTEGO", None, None),
+        (3, "QUORVIN", "VELTANIC SALT", "Maker B"),
+        (4, "QUORZEL", None, None),
     ]
     reports = {r["safety_report_id"]: r for r in G.report_dim(fixture).collect()}
     assert len(reports) == 4
@@ -93,8 +93,8 @@ def test_distributions(fixture):
     assert shares == {"Unknown": 0.615, "Non-serious": 0.231, "Serious": 0.154}
     assert [tuple(r) for r in A.rows_per_year(fixture).collect()] == [(2023, 2), (2024, 3)]
     pivot = {r["receive_year"]: r.asDict() for r in A.year_drug_pivot(fixture, PRODUCTS).collect()}
-    assert pivot[2023]["XYREM"] == 2 and pivot[2023]["XYWAV"] == 0
-    assert pivot[2024]["XYREM"] == 2 and pivot[2024]["XYWAV"] == 1 and pivot[2024]["WAKIX"] == 0
+    assert pivot[2023]["QUORVIN"] == 2 and pivot[2023]["QUORZEL"] == 0
+    assert pivot[2024]["QUORVIN"] == 2 and pivot[2024]["QUORZEL"] == 1 and pivot[2024]["NALTEGO"] == 0
 
 
 def test_share_matrix(fixture):

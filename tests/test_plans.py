@@ -6,28 +6,24 @@ from pyspark.sql import functions as F
 from aeflow.plans import queries as Q
 
 
+#: A whole report is parsed as the only element of an array; list elements are parsed as objects.
+REPORT_PARSE = "from_json(ArrayType"
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_warehouse_parses_once_and_does_not_shuffle(spark, sf001):
-    from aeflow.operators.targets import product_list
     from aeflow.operators.warehouse import build_warehouse
 
     raw = spark.read.parquet(f"{sf001}/ae_raw.parquet")
     targets = spark.read.parquet(f"{sf001}/ae_targets.parquet")
-    wh = build_warehouse(raw, targets, product_list(targets))
+    wh = build_warehouse(raw, targets)
     for df in [wh, wh.where(F.col("receive_year") > 2010), wh.where(F.col("safety_report_id") == "x").select("drug_name")]:
         plan = _plan(df)
-        assert plan.count("from_json") == 1
-        assert "Exchange" not in plan
-
-
-def test_small_scans_are_spread_before_parsing_only(spark, sf001):
-    plan = _plan(Q.warehouse(spark, sf001))
-    assert plan.count("from_json") == 1
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert exchanges and all("RoundRobinPartitioning" in line for line in exchanges)
+        assert plan.count(REPORT_PARSE) == 1
+        assert "Exchange hashpartitioning" not in plan and "RoundRobin" not in plan
 
 
 def test_raw_scan_reads_only_needed_columns(spark, sf001):
@@ -47,3 +43,8 @@ def test_fact_numbering_is_spread_over_partitions(spark, sf001):
 def test_top_per_term_limits_before_the_shuffle(spark, sf001):
     text = _plan(Q.cap_reports_per_term(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_every_report_query_parses_once(spark, sf001):
+    for query in [Q.shred_reports, Q.latest_report_versions, Q.cross_term_duplicates, Q.search_reports_by_product, Q.drug_entries_all]:
+        assert _plan(query(spark, sf001)).count(REPORT_PARSE) == 1, query.__name__

@@ -5,8 +5,6 @@ All reports here are generated for the test.
 """
 
 import collections
-import datetime as dt
-import decimal
 import json
 
 from hypothesis import HealthCheck, given, settings
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 from aeflow.operators.targets import product_list
 from aeflow.operators.warehouse import build_warehouse, warehouse_columns
 from aeflow.plans import layers as L
+from tests.helpers import warehouse_rows
 
 PRODUCTS = ["ALPHA", "BETA"]
 
@@ -45,37 +44,6 @@ report = st.fixed_dictionaries(
 )
 
 
-def expected_rows(reports):
-    out = []
-    for r in reports:
-        rid = r.get("safetyreportid")
-        p = r.get("patient") or {}
-        drugs, reactions = p.get("drug"), p.get("reaction")
-        if rid is None or not isinstance(drugs, list) or not isinstance(reactions, list):
-            continue
-        text = (r.get("receivedate") or "").strip(" ")
-        try:
-            date = dt.datetime.strptime(text, "%Y%m%d").date() if len(text) == 8 and text.isdigit() else None
-        except ValueError:
-            date = None
-        age_text = p.get("patientonsetage")
-        try:
-            age = int(decimal.Decimal(age_text.strip(" ")).quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
-        except (AttributeError, decimal.InvalidOperation):
-            age = None
-        serious = {"1": "Serious", "2": "Non-serious"}.get(str(r["serious"]) if "serious" in r else None, "Unknown")
-        sex = {"1": "Male", "2": "Female"}.get(p.get("patientsex"), "Unknown")
-        for d in drugs:
-            mp = d.get("medicinalproduct")
-            name = None if mp is None else mp.split(" ")[0].strip(". ").upper()
-            if name not in PRODUCTS:
-                continue
-            for x in reactions:
-                out.append((rid, date, date.year if date else None, r.get("primarysourcecountry"), serious, age, sex,
-                            name, d.get("drugindication"), None, None, x.get("reactionmeddrapt")))
-    return out
-
-
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(st.lists(report, min_size=1, max_size=25))
 def test_warehouse_matches_rules(spark, reports):
@@ -85,7 +53,7 @@ def test_warehouse_matches_rules(spark, reports):
     targets = spark.createDataFrame([(1, "ALPHA"), (2, "BETA")], "target_rank int, product string")
     wh = warehouse_columns(build_warehouse(raw, targets, product_list(targets))).drop("loaded_at")
     got = collections.Counter(tuple(r) for r in wh.collect())
-    assert got == collections.Counter(expected_rows(reports))
+    assert got == collections.Counter((row[:12] for row in warehouse_rows(((json.dumps(r), None) for r in reports), PRODUCTS)))
     if got:
         gold = L.build_gold(wh.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
         ids = sorted(r["reaction_id"] for r in gold.fact.collect())

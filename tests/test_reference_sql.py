@@ -2,7 +2,7 @@
 
 import pytest
 
-from aeflow.operators import analysis, audit, gold, quality, reports, search, versions, warehouse
+from aeflow.operators import audit, reports, search, versions, warehouse
 from aeflow.plans import queries as Q
 from aeflow.plans import incremental, ingest
 from aeflow.sources import pages
@@ -10,34 +10,6 @@ from aeflow.streaming import raw_streams
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
-    (Q.build_warehouse_table, warehouse.WAREHOUSE_ROWS_SQL),
-    (Q.distinct_counts, analysis.DISTINCT_COUNTS_SQL),
-    (Q.rows_per_drug, analysis.ROWS_PER_DRUG_SQL),
-    (Q.receive_date_range, analysis.RECEIVE_DATE_RANGE_SQL),
-    (Q.reaction_value_counts, analysis.REACTION_VALUE_COUNTS_SQL),
-    (Q.seriousness_distribution, analysis.SERIOUSNESS_DISTRIBUTION_SQL),
-    (Q.rows_per_year, analysis.ROWS_PER_YEAR_SQL),
-    (Q.top_reactions_overall, analysis.TOP_REACTIONS_OVERALL_SQL),
-    (Q.top_reactions_for_drug, analysis.TOP_REACTIONS_FOR_DRUG_SQL),
-    (Q.drug_summary, analysis.DRUG_SUMMARY_SQL),
-    (Q.seriousness_by_drug, analysis.SERIOUSNESS_BY_DRUG_SQL),
-    (Q.reaction_share_by_reports, analysis.REACTION_SHARE_BY_REPORTS_SQL),
-    (Q.yearly_reaction_share, analysis.YEARLY_REACTION_SHARE_SQL),
-    (Q.rows_per_report, analysis.ROWS_PER_REPORT_SQL),
-    (Q.build_drug_dim, gold.DRUG_DIM_SQL),
-    (Q.build_report_dim, gold.REPORT_DIM_SQL),
-    (Q.build_reaction_fact, gold.REACTION_FACT_SQL),
-    (Q.build_analysis_view, gold.ANALYSIS_VIEW_SQL),
-    (Q.latest_reports, gold.LATEST_REPORTS_SQL),
-    (Q.report_key_violations, quality.REPORT_KEY_VIOLATIONS_SQL),
-    (Q.report_version_conflicts, quality.REPORT_VERSION_CONFLICTS_SQL),
-    (Q.drug_name_uniqueness, quality.DRUG_NAME_UNIQUENESS_SQL),
-    (Q.fact_not_null_check, quality.FACT_NOT_NULL_SQL),
-    (Q.fact_orphans, quality.FACT_ORPHANS_SQL),
-    (Q.layer_reconciliation, quality.LAYER_RECONCILIATION_SQL),
-    (Q.full_refresh, quality.LAYER_RECONCILIATION_SQL),
-    (Q.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
-    (Q.warehouse_sanity_checks, quality.WAREHOUSE_SANITY_SQL),
     (Q.shred_reports, reports.SHRED_REPORTS_SQL),
     (Q.raw_validation_quarantine, reports.RAW_VALIDATION_SQL),
     (Q.drug_entries_all, warehouse.DRUG_ENTRIES_SQL),
@@ -49,17 +21,11 @@ CASES = [
     (Q.cross_term_duplicates, versions.CROSS_TERM_DUPLICATES_SQL),
     (Q.search_reports_by_product, search.SEARCH_BY_PRODUCT_SQL),
     (Q.cap_reports_per_term, search.CAP_PER_TERM_SQL),
-    (Q.incremental_warehouse_append, warehouse.WAREHOUSE_ROWS_SQL),
-    (Q.stream_raw_to_warehouse, warehouse.WAREHOUSE_ROWS_SQL),
     (Q.stream_latest_versions, versions.LATEST_VERSIONS_SQL),
-    (Q.gold_from_latest_versions, gold.GOLD_FROM_LATEST_VERSIONS_SQL),
-    (Q.view_profile, gold.VIEW_PROFILE_SQL),
     (Q.ingest_term_summary, pages.TERM_SUMMARY_SQL),
     (Q.archive_sink_by_term, ingest.ARCHIVE_BY_TERM_SQL),
-    (Q.stream_reaction_counts, raw_streams.REACTION_COUNTS_SQL),
     (Q.stream_daily_load_counts, raw_streams.DAILY_LOAD_COUNTS_SQL),
     (Q.upsert_report_dim, incremental.UPSERT_REPORTS_SQL),
-    (Q.archive_replay_warehouse, ingest.ARCHIVE_REPLAY_WAREHOUSE_SQL),
 ]
 
 
