@@ -59,15 +59,15 @@ def _train(x: np.ndarray, y: np.ndarray, epochs: int = 60, penalty: float = 1e-3
     """Weights (the last is the offset) of a linear support vector machine for labels -1 and 1, by
     averaged subgradient steps; both classes weigh the same."""
     x = np.c_[x, np.ones(len(x))]
-    share = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
-    weights, average = np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    share = y * np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
+    products = x @ x.T  # the weights are a sum of examples, so the steps need only the examples' products
+    parts, average = np.zeros(len(x)), np.zeros(len(x))
     for step in range(1, 20 * epochs + 1):
-        inside = y * (x @ weights) < 1
-        slope = penalty * weights - (share * y * inside) @ x
-        weights = weights - slope / (penalty * (step + 100))
+        inside = y * (products @ parts) < 1
+        parts = parts - (penalty * parts - share * inside) / (penalty * (step + 100))
         if step > 10 * epochs:
-            average += weights
-    return average / (10 * epochs)
+            average += parts
+    return average @ x / (10 * epochs)
 
 
 class LanguageModel:
