@@ -183,8 +183,8 @@ def _explode_top(df: DataFrame, top_rows: list[tuple[int, str]]) -> DataFrame:
 
 def reaction_share_by_reports(wh: DataFrame, k: int = TOP_K) -> DataFrame:
     """Share of each drug's distinct reports that mention each overall top-k term."""
-    top = top_reactions_overall(wh, k)
-    top_rows = _top_list(top)
+    wh = wh.groupBy("drug_name", "reaction_term", "safety_report_id").agg(F.count(F.lit(1)).alias("n")).transform(checkpointed)
+    top_rows = _top_list(top_terms_from_pairs(wh, k))
     drug_reports = wh.groupBy("drug_name").agg(F.count_distinct("safety_report_id").alias("drug_reports"))
     if not top_rows:
         return drug_reports.select(
@@ -206,20 +206,17 @@ def reaction_share_by_reports(wh: DataFrame, k: int = TOP_K) -> DataFrame:
 def yearly_reaction_share(wh: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per receive year and drug: each overall top-k term's rows and share of that
     drug's rows in that year (denominator includes NULL and non-top terms)."""
-    top_rows = _top_list(top_reactions_overall(wh, k))
-    dated = wh.where(F.col("receive_year").isNotNull())
-    totals = dated.groupBy("receive_year", "drug_name").agg(F.count(F.lit(1)).alias("total"))
+    counts = wh.groupBy("receive_year", "drug_name", "reaction_term").agg(F.count(F.lit(1)).alias("n")).transform(checkpointed)
+    top_rows = _top_list(top_terms_from_pairs(counts, k))
+    dated = counts.where(F.col("receive_year").isNotNull())
+    totals = dated.groupBy("receive_year", "drug_name").agg(F.sum("n").alias("total"))
     if not top_rows:
         return totals.select(
             "receive_year", "drug_name", F.lit(None).cast("int").alias("rank"),
             F.lit(None).cast("string").alias("reaction_term"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("pct"),
         ).where(F.lit(False))
     terms = [t for _, t in top_rows]
-    hits = (
-        dated.where(F.col("reaction_term").isin(terms))
-        .groupBy("receive_year", "drug_name", "reaction_term")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    hits = dated.where(F.col("reaction_term").isin(terms))
     grid = _explode_top(totals, top_rows)
     out = grid.join(hits, ["receive_year", "drug_name", "reaction_term"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
@@ -255,50 +252,32 @@ def view_preview(view: DataFrame, n: int = 5) -> DataFrame:
     return view.limit(n)
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """Per column: Spark type name, non-null count and the total row count."""
-    names = df.columns
-    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(f"__nn{i}") for i, c in enumerate(names)])
-    types = dict(df.dtypes)
-    entries = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"), F.col(f"__nn{i}").alias("non_null"))
-            for i, c in enumerate(names)
-        ]
-    )
-    return counts.select(F.inline(entries), F.col("__rows").alias("total_rows"))
+def profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per column: Spark type name, non-null count and the total row count.
+
+    ``counts`` (one row: total_rows and the non-null count of each column) saves the pass over ``df``."""
+    if counts is None:
+        counts = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count(F.col(c)).alias(c) for c in df.columns])
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col(c).alias("non_null")) for c, kind in df.dtypes]
+    return counts.select(F.inline(F.array(*entries)), "total_rows")
 
 
 def drug_profile_similarity(wh: DataFrame, products: list[str]) -> DataFrame:
     """Cosine similarity between the reaction profiles of every two products.
 
     A product's profile is its share of rows per non-null reaction term; the
-    cosine does not change when a profile is scaled, so plain counts serve. Rows
-    are counted per term with one column per product; the dot products and norms
-    are then sums over terms of column products, so no pair of rows is ever
-    formed. One output row per product pair (a before b in list order); NULL
-    when a product has no rows.
+    cosine does not change when a profile is scaled, so plain counts serve. The
+    counts are joined to themselves per term, which gives at most one row for
+    each term and product pair. One output row per product pair (a before b in
+    list order); 0 when they share no term, NULL when a product has no rows.
     """
-    terms = wh.where(F.col("reaction_term").isNotNull())
-    shares = terms.groupBy("reaction_term").agg(
-        *[F.count(F.when(F.col("drug_name") == F.lit(p), F.lit(1))).cast("double").alias(f"s{i}") for i, p in enumerate(products)]
-    )
-    pairs = [(i, j) for i in range(len(products)) for j in range(i + 1, len(products))]
-    sums = shares.agg(
-        *[F.sum(F.col(f"s{i}") * F.col(f"s{i}")).alias(f"n{i}") for i in range(len(products))],
-        *[F.sum(F.col(f"s{i}") * F.col(f"s{j}")).alias(f"d{i}_{j}") for i, j in pairs],
-    )
-    cosine = [
-        F.struct(
-            F.lit(products[i]).alias("product_a"),
-            F.lit(products[j]).alias("product_b"),
-            (F.col(f"d{i}_{j}") / F.sqrt(F.col(f"n{i}") * F.col(f"n{j}"))).alias("cosine_similarity"),
-        )
-        for i, j in pairs
-    ]
-    if not cosine:
-        return sums.select(
-            F.lit(None).cast("string").alias("product_a"), F.lit(None).cast("string").alias("product_b"),
-            F.lit(None).cast("double").alias("cosine_similarity"),
-        ).where(F.lit(False))
-    return sums.select(F.inline(F.array(*cosine)))
+    spark = wh.sparkSession
+    listed = spark.createDataFrame(list(enumerate(products)), "place int, product string")
+    counts = pair_counts(wh.where(F.col("reaction_term").isNotNull())).join(listed, F.col("drug_name") == F.col("product"))
+    counts = counts.select("place", "reaction_term", F.col("n").cast("double").alias("n")).transform(checkpointed)
+    a, b = counts.toDF("a", "reaction_term", "n_a"), counts.toDF("b", "reaction_term", "n_b")
+    dots = a.join(b, "reaction_term").where("a < b").groupBy("a", "b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("dot"))
+    norms = listed.join(counts.groupBy("place").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("norm")), "place", "left")
+    pairs = norms.toDF("a", "product_a", "norm_a").join(norms.toDF("b", "product_b", "norm_b"), F.col("a") < F.col("b")).join(dots, ["a", "b"], "left")
+    cosine = F.coalesce("dot", F.lit(0.0)) / (F.col("norm_a") * F.col("norm_b"))
+    return pairs.select("product_a", "product_b", cosine.alias("cosine_similarity"))

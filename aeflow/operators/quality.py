@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aeflow.operators.gold import view_counts
 
 
 def key_violations(df: DataFrame, key: str, rows_name: str) -> DataFrame:
@@ -87,7 +88,7 @@ def metrics_row(parts: list[DataFrame]) -> DataFrame:
     return stacked.agg(*[F.max(F.when(F.col("__metric") == name, F.col("__value"))).alias(name) for name in names])
 
 
-def layer_reconciliation(wh: DataFrame, drugs: DataFrame, reports: DataFrame, fact: DataFrame, view: DataFrame) -> DataFrame:
+def layer_reconciliation(wh: DataFrame, drugs: DataFrame, reports: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts that must agree between layers: expected, actual and ok."""
     one = metrics_row(
         [
@@ -97,7 +98,7 @@ def layer_reconciliation(wh: DataFrame, drugs: DataFrame, reports: DataFrame, fa
                 F.count_distinct("drug_name").alias("wh_names"),
             ),
             fact.agg(F.count(F.lit(1)).alias("fact_rows")),
-            view.agg(F.count(F.lit(1)).alias("view_rows")),
+            view_counts(fact, reports, drugs).select(F.col("total_rows").alias("view_rows")),
             reports.agg(F.count(F.lit(1)).alias("report_rows")),
             drugs.agg(F.count(F.lit(1)).alias("drug_rows")),
         ]
@@ -148,14 +149,24 @@ def warehouse_sanity_checks(
     return stats.select(F.inline(checks))
 
 
-def gold_violations(drugs: DataFrame, reports: DataFrame, fact: DataFrame) -> DataFrame:
-    """All key violations of a gold build as (check, value, rows); empty means valid."""
-    report_key = report_key_violations(reports).select(
-        F.lit("report_key").alias("check"), F.col("safety_report_id").alias("value"), F.col("report_rows").alias("rows")
-    )
-    drug_key = drug_name_uniqueness(drugs).select(
-        F.lit("drug_name_unique").alias("check"), F.col("drug_name").alias("value"), F.col("drug_rows").alias("rows")
-    )
+def _repeated(df: DataFrame, key: str, check: str) -> DataFrame:
+    """Repeated and NULL values of ``key`` as (check, value, rows)."""
+    return key_violations(df, key, "rows").select(F.lit(check).alias("check"), F.col(key).cast("string").alias("value"), "rows")
+
+
+def drug_violations(drugs: DataFrame) -> DataFrame:
+    """Why the drug dimension can't be written, as (check, value, rows); none when its id and name are keys."""
+    return _repeated(drugs, "drug_id", "drug_id_unique").unionByName(_repeated(drugs, "drug_name", "drug_name_unique"))
+
+
+def report_violations(reports: DataFrame) -> DataFrame:
+    """Why the report dimension can't be written; none when the report id is its key."""
+    return _repeated(reports, "safety_report_id", "report_key")
+
+
+def fact_violations(fact: DataFrame, reports: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Why the fact can't be written: repeated ids, NULL keys, and keys without a dimension row."""
+    repeated = _repeated(fact.where(F.col("reaction_id").isNotNull()), "reaction_id", "reaction_id_unique")
     nulls = not_null_check(fact, FACT_KEY_COLUMNS).where(~F.col("ok")).select(
         F.lit("not_null").alias("check"), F.col("column_name").alias("value"), F.col("null_rows").alias("rows")
     )
@@ -169,4 +180,9 @@ def gold_violations(drugs: DataFrame, reports: DataFrame, fact: DataFrame) -> Da
             "rows",
         )
     )
-    return report_key.unionByName(drug_key).unionByName(nulls).unionByName(orphans)
+    return repeated.unionByName(nulls).unionByName(orphans)
+
+
+def gold_violations(drugs: DataFrame, reports: DataFrame, fact: DataFrame) -> DataFrame:
+    """All key violations of a gold build as (check, value, rows); empty means valid."""
+    return report_violations(reports).unionByName(drug_violations(drugs)).unionByName(fact_violations(fact, reports, drugs))

@@ -9,6 +9,10 @@ from aeflow.functions.cleaning import mentions_word
 from aeflow.operators.reports import IS_OBJECT, PARSED, parse_reports, report_id
 
 
+#: Parts of a term that are capped on their own before the term is.
+SALTS = 32
+
+
 def _names(product: str):
     """Predicate on a drug entry: its product name mentions ``product``."""
     return lambda d: mentions_word(d["medicinalproduct"], product)
@@ -36,12 +40,13 @@ def search_by_product(raw: DataFrame, products: list[str]) -> DataFrame:
 def cap_per_term(matches: DataFrame, cap: int = 500) -> DataFrame:
     """The first ``cap`` matches of each term by report id (NULLs last), then text.
 
-    ``row_number() <= cap`` lets Spark apply the limit per term before the
-    shuffle as well as after it, so a term with a huge share of the matches
-    moves at most ``cap`` rows per input partition.
+    The limit is applied to ``SALTS`` parts of each term first, so the task that
+    settles a term gets at most ``cap`` rows of each part, however large the term.
     """
-    order = Window.partitionBy("term").orderBy(F.asc_nulls_last("safety_report_id"), F.asc("record_json"))
-    ranked = matches.withColumn("position", F.row_number().over(order).cast("int"))
+    order = [F.asc_nulls_last("safety_report_id"), F.asc("record_json")]
+    salted = matches.withColumn("salt", F.pmod(F.xxhash64("record_json"), F.lit(SALTS)))
+    first = salted.withColumn("position", F.row_number().over(Window.partitionBy("term", "salt").orderBy(*order))).where(F.col("position") <= cap)
+    ranked = first.withColumn("position", F.row_number().over(Window.partitionBy("term").orderBy(*order)).cast("int"))
     return ranked.where(F.col("position") <= cap).select("term", "position", "safety_report_id", "record_json")
 
 

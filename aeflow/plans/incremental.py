@@ -8,6 +8,7 @@ repeats a batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import load_time_literal
 from aeflow.operators.warehouse import build_warehouse, report_yield, warehouse_columns
-from aeflow.plans.merge import greatest_per_key, merge_greatest
+from aeflow.plans.merge import KeyedTable, greatest_per_key
 from aeflow.plans.store import TableStore
 from aeflow.schemas import REPORT_COLUMNS, WAREHOUSE_SCHEMA
-from aeflow.session import checkpointed
 
 BATCH_COLUMN = "load_batch"
 INCREMENTAL_WAREHOUSE = "warehouse_incremental"
@@ -39,20 +39,30 @@ def high_water_mark(store: TableStore, marks_table: str):
     return store.read(marks_table).agg(F.max("high_water")).first()[0]
 
 
-def _record_mark(store: TableStore, marks_table: str, raw_batch: DataFrame) -> None:
-    mark = raw_batch.agg(F.max("loaded_at").alias("high_water"), F.count(F.lit(1)).alias("raw_rows"))
+def _record_mark(store: TableStore, marks_table: str, done: Pending) -> None:
+    mark = store.spark.range(1).select(load_time_literal(done.last).alias("high_water"), F.lit(done.raw_rows).cast("long").alias("raw_rows"))
     store.append(marks_table, mark.withColumn("recorded_at", F.localtimestamp()))
 
 
-def pending(raw: DataFrame, mark, max_batches: int | None = None) -> DataFrame:
-    """Raw rows of the batches above ``mark`` (the first ``max_batches`` of them)."""
-    todo = raw if mark is None else raw.where(F.col("loaded_at") > load_time_literal(mark))
+@dataclass
+class Pending:
+    rows: DataFrame
+    batches: int
+    raw_rows: int
+    last: dt.datetime | None
+
+
+def pending(raw: DataFrame, mark: dt.datetime | None, max_batches: int | None = None) -> Pending:
+    """Raw rows of the batches above ``mark`` (the first ``max_batches`` of them).
+
+    The batches are found from their load times alone; rows that land later stay for the next run."""
+    todo = raw.where(F.col("loaded_at").isNotNull() if mark is None else F.col("loaded_at") > load_time_literal(mark))
+    batches = todo.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n"))
     if max_batches is not None:
-        cut = todo.select("loaded_at").distinct().orderBy("loaded_at").limit(max_batches).agg(F.max("loaded_at")).first()[0]
-        if cut is None:
-            return todo.where(F.lit(False))
-        todo = todo.where(F.col("loaded_at") <= load_time_literal(cut))
-    return todo
+        batches = batches.orderBy("loaded_at").limit(max_batches)
+    found = batches.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0)), F.max("loaded_at")).first()
+    rows = todo.where(F.col("loaded_at") <= load_time_literal(found[2])) if found[0] else todo.where(F.lit(False))
+    return Pending(rows, *found)
 
 
 @dataclass
@@ -70,14 +80,12 @@ def append_new_batches(
     overwrite, so rewriting a batch after an interrupted run replaces it instead
     of adding it twice.
     """
-    mark = high_water_mark(store, WAREHOUSE_MARKS)
-    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).transform(checkpointed)
-    n_batches = todo.select("loaded_at").distinct().count()
-    if n_batches:
-        rows = warehouse_columns(build_warehouse(todo, targets, products)).withColumn(BATCH_COLUMN, batch_key())
+    todo = pending(raw.select("record_json", "loaded_at"), high_water_mark(store, WAREHOUSE_MARKS), max_batches)
+    if todo.batches:
+        rows = warehouse_columns(build_warehouse(todo.rows, targets, products)).withColumn(BATCH_COLUMN, batch_key())
         store.replace_partitions(INCREMENTAL_WAREHOUSE, rows, [BATCH_COLUMN])
         _record_mark(store, WAREHOUSE_MARKS, todo)
-    return AppendResult(read_incremental_warehouse(store), n_batches)
+    return AppendResult(read_incremental_warehouse(store), todo.batches)
 
 
 def read_incremental_warehouse(store: TableStore) -> DataFrame:
@@ -92,8 +100,8 @@ def _batch_winners(raw: DataFrame, products: list[str]) -> DataFrame:
     that yield warehouse rows take part. Report columns are the same for every
     warehouse row of a record, so this works on records, before any unnest."""
     records = report_yield(raw.select("record_json", "loaded_at"), products, ["loaded_at", "record_json"])
-    records = records.where(F.col("warehouse_rows") > 0)
-    return greatest_per_key(records, "safety_report_id", ["loaded_at", "report_version", "record_json"], REPORT_COLUMNS[1:])
+    records = records.where(F.col("warehouse_rows") > 0).select(*REPORT_COLUMNS, "loaded_at", "report_version", "record_json")
+    return greatest_per_key(records, ["safety_report_id"], ["loaded_at", "report_version", "record_json"])
 
 
 @dataclass
@@ -102,28 +110,30 @@ class UpsertResult:
     batches_merged: int
 
 
+def report_table(store: TableStore) -> KeyedTable:
+    """The report table. A batch is merged whole, so its load time alone ranks the winners of different batches."""
+    return KeyedTable(store, REPORT_TABLE, ["safety_report_id"], ["loaded_at"])
+
+
 def upsert_reports(raw: DataFrame, products: list[str], store: TableStore, max_batches: int | None = None) -> UpsertResult:
     """Merge the batches above the mark into the report table keyed by report id.
 
-    A stored row is replaced only by a record that wins over it (later batch, then
-    higher version, then greater text), so merging a batch again changes nothing
-    and the result does not depend on the order batches arrive in. Only the
-    bucket folders that hold an incoming id are rewritten.
+    A stored row is replaced only by a record of a later batch; within a batch the highest version
+    wins, then the greatest text. Merging a batch again changes nothing.
     """
-    mark = high_water_mark(store, REPORT_MARKS)
-    todo = pending(raw.select("record_json", "loaded_at"), mark, max_batches).transform(checkpointed)
-    n_batches = todo.select("loaded_at").distinct().count()
-    if n_batches:
-        merge_greatest(store, REPORT_TABLE, _batch_winners(todo, products), "safety_report_id")
+    todo = pending(raw.select("record_json", "loaded_at"), high_water_mark(store, REPORT_MARKS), max_batches)
+    if todo.batches:
+        report_table(store).merge(_batch_winners(todo.rows, products).select(*REPORT_COLUMNS, "loaded_at"))
         _record_mark(store, REPORT_MARKS, todo)
-    return UpsertResult(read_report_table(store), n_batches)
+    return UpsertResult(read_report_table(store), todo.batches)
 
 
 def read_report_table(store: TableStore) -> DataFrame:
-    if not store.exists(REPORT_TABLE):
+    table = report_table(store)
+    if not table.exists():
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in WAREHOUSE_SCHEMA.fields if f.name in REPORT_COLUMNS)
         return store.spark.createDataFrame([], schema)
-    return store.read(REPORT_TABLE).select(*REPORT_COLUMNS)
+    return table.read().select(*REPORT_COLUMNS)
 
 
 # Reference SQL (DuckDB, over ae_raw and ae_targets) of the merged report table:

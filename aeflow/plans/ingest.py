@@ -43,8 +43,7 @@ def ingest_pages(
         log.warning("no reports collected; archive and raw table left unchanged")
         return IngestResult(landed, 0)
     AR.write_archive(landed, store.path(ARCHIVE_FOLDER))
-    store.replace(RAW_TABLE, landed.select("record_json", "loaded_at", F.col("term").alias("search_term")))
-    loaded = store.read(RAW_TABLE).count()
+    loaded = store.replace(RAW_TABLE, landed.select("record_json", "loaded_at", F.col("term").alias("search_term"))).count()
     log.info("loaded %d reports into %s", loaded, RAW_TABLE)
     return IngestResult(landed, loaded)
 
@@ -58,11 +57,10 @@ class ReplayResult:
 def replay_archive(archive: DataFrame, store: TableStore, loaded_at: dt.datetime = DEFAULT_LOAD_TIME) -> ReplayResult:
     """Replace the raw table with the reports of each term's current archive file."""
     rows, invalid = AR.replay_files(archive, loaded_at)
-    store.replace(INVALID_TERMS_TABLE, invalid)
-    invalid = store.read(INVALID_TERMS_TABLE)
+    invalid = store.replace(INVALID_TERMS_TABLE, invalid)
     log.warning("%d terms skipped, listed in %s: their archive file is not a valid JSON array", invalid.count(), INVALID_TERMS_TABLE)
-    store.replace(RAW_TABLE, rows.select("record_json", "loaded_at", F.col("term").alias("search_term"), "position"))
-    return ReplayResult(store.read(RAW_TABLE).select(F.col("search_term").alias("term"), "position", "record_json", "loaded_at"), invalid)
+    raw = store.replace(RAW_TABLE, rows.select("record_json", "loaded_at", F.col("term").alias("search_term"), "position"))
+    return ReplayResult(raw.select(F.col("search_term").alias("term"), "position", "record_json", "loaded_at"), invalid)
 
 
 def archive_by_term(raw: DataFrame, store: TableStore) -> DataFrame:

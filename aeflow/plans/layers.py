@@ -47,8 +47,16 @@ def build_gold(wh: DataFrame, drugs_bounded: bool = True, materialize: bool = Fa
 
 def replace_warehouse(raw: DataFrame, targets: DataFrame, products: list[str] | None, store: TableStore) -> DataFrame:
     """Rebuild the warehouse from the raw table alone and replace it; returns the written table."""
-    store.replace(WAREHOUSE_TABLE, build_warehouse(raw, targets, products).to(WAREHOUSE_SCHEMA))
-    return store.read(WAREHOUSE_TABLE)
+    return store.replace(WAREHOUSE_TABLE, build_warehouse(raw, targets, products).to(WAREHOUSE_SCHEMA))
+
+
+def replace_checked(store: TableStore, name: str, rows: DataFrame, violations: DataFrame) -> bool:
+    """Replace table ``name`` with ``rows`` unless there are ``violations``; returns whether it was written."""
+    if violations.isEmpty():
+        store.replace(name, rows)
+        return True
+    log.error("%s not written: key checks failed", name)
+    return False
 
 
 @dataclass
@@ -67,10 +75,9 @@ def refresh_gold_layer(wh: DataFrame, store: TableStore, drugs_bounded: bool = T
         log.error("gold layer not refreshed: key checks failed")
         return GoldRefresh(violations, False, gold)
     # Conform each table to its declared schema (column order, names and types).
-    store.replace(DRUGS_TABLE, gold.drugs.to(DRUG_DIM_SCHEMA))
-    store.replace(REPORTS_TABLE, gold.reports.to(REPORT_DIM_SCHEMA))
-    store.replace(REACTIONS_TABLE, gold.fact.to(REACTION_FACT_SCHEMA))
-    drugs, reports, fact = store.read(DRUGS_TABLE), store.read(REPORTS_TABLE), store.read(REACTIONS_TABLE)
+    drugs = store.replace(DRUGS_TABLE, gold.drugs.to(DRUG_DIM_SCHEMA))
+    reports = store.replace(REPORTS_TABLE, gold.reports.to(REPORT_DIM_SCHEMA))
+    fact = store.replace(REACTIONS_TABLE, gold.fact.to(REACTION_FACT_SCHEMA))
     view = G.analysis_view(fact, reports, drugs, drugs_bounded)
     view.createOrReplaceTempView(view_name)
     return GoldRefresh(violations, True, Gold(drugs, reports, fact, view))
@@ -93,5 +100,5 @@ def full_refresh(raw: DataFrame, targets: DataFrame, products: list[str], store:
             log.warning("warehouse check %s failed (actual %s)", row["check"], row["actual"])
     refresh = refresh_gold_layer(wh, store)
     g = refresh.gold
-    recon = Q.layer_reconciliation(wh, g.drugs, g.reports, g.fact, g.view)
+    recon = Q.layer_reconciliation(wh, g.drugs, g.reports, g.fact)
     return FullRefresh(recon, sanity, refresh.written)

@@ -1,53 +1,54 @@
-"""Keyed merges into a bucketed Parquet table, keeping the greater row per key.
+"""Keyed tables that keep the greatest row per key.
 
-Rows carry a ``rank`` struct; for each key the row with the greatest rank wins.
-Because the rule is a maximum, merging the same rows twice changes nothing and
-the order of merges does not matter, which is what makes retries and restarts
-safe. Keys are hashed into bucket folders and a merge rewrites only the buckets
-that its incoming rows touch.
+A merge appends its rows; reading picks the greatest row of each key. The work of a merge thus
+depends on its own rows, not on the table. Because the rule is a maximum, merging rows twice
+changes nothing and the order of merges does not matter, which makes retries and restarts safe.
+``fold`` rewrites the table with the winners alone.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeflow.plans.store import TableStore
-from aeflow.session import checkpointed
-
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_greatest(
-    store: TableStore, table: str, incoming: DataFrame, key: str, rank: str = "rank", buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merge ``incoming`` (one row per key, with a ``rank`` struct) into ``table``."""
-    cols = [c for c in incoming.columns if c != key]
-    new = incoming.withColumn("bucket", bucket_of(key, buckets))
-    if store.exists(table):
-        touched = new.select("bucket").distinct()
-        current = store.read(table).join(F.broadcast(touched), "bucket", "left_semi")
-        a = current.select(key, "bucket", F.struct(*cols).alias("old"))
-        b = new.select(key, "bucket", F.struct(*cols).alias("new"))
-        joined = a.join(b, [key, "bucket"], "full_outer")
-        take_new = F.col("old").isNull() | (F.col("new").isNotNull() & (F.col("new")[rank] > F.col("old")[rank]))
-        winner = F.when(take_new, F.col("new")).otherwise(F.col("old"))
-        merged = joined.select(key, "bucket", *[winner[c].alias(c) for c in cols])
-    else:
-        merged = new.select(key, "bucket", *cols)
-    # Cut the lineage: the write replaces folders that the merge has just read.
-    merged = merged.transform(checkpointed)
-    # One task per bucket writes that bucket's folder, so each merge adds one file per bucket.
-    store.replace_partitions(table, merged.repartition(F.col("bucket")), ["bucket"])
-
-
-def greatest_per_key(df: DataFrame, key: str, rank_cols: list[str], value_cols: list[str], rank: str = "rank") -> DataFrame:
-    """One row per key: the row with the greatest (rank_cols) as a ``rank`` struct
-    plus the value columns. A plain aggregate, so it is combined map-side."""
-    packed = F.struct(F.struct(*rank_cols).alias(rank), *[F.col(c) for c in value_cols])
-    best = df.groupBy(key).agg(F.max(packed).alias("__w"))
-    return best.select(key, F.col("__w")[rank].alias(rank), *[F.col("__w")[c].alias(c) for c in value_cols])
+
+#: Micro-batches between two folds of a table that a stream merges into.
+BATCHES_PER_FOLD = 100
+
+
+def greatest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
+    """The row with the greatest ``rank`` columns for each ``key`` (NULL is a key), combined map-side."""
+    others = [c for c in df.columns if c not in key and c not in rank]
+    best = df.groupBy(*key).agg(F.max(F.struct(*rank, *others)).alias("__best"))
+    return best.select(*[F.col(c) if c in key else F.col("__best")[c].alias(c) for c in df.columns])
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Table ``name`` of ``store`` with one row per ``key``: the one with the greatest ``rank``."""
+
+    store: TableStore
+    name: str
+    key: list[str]
+    rank: list[str]
+
+    def merge(self, rows: DataFrame) -> None:
+        self.store.append(self.name, greatest_per_key(rows, self.key, self.rank))
+
+    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a stream's micro-batch, and fold the table now and then."""
+        self.merge(rows)
+        if batch_id % BATCHES_PER_FOLD == BATCHES_PER_FOLD - 1:
+            self.fold()
+
+    def fold(self) -> None:
+        self.store.replace(self.name, self.read())
+
+    def exists(self) -> bool:
+        return self.store.exists(self.name)
+
+    def read(self) -> DataFrame:
+        return greatest_per_key(self.store.read(self.name), self.key, self.rank)

@@ -67,11 +67,12 @@ def run_profile_analysis(view: DataFrame, products: list[str], store: TableStore
     counts = []
     for name, df in outputs.items():
         path = f"{ANALYSIS_FOLDER}/{name}"
-        store.replace(path, df)
-        counts.append((name, store.read(path).count()))
+        written = store.replace(path, df).count()
+        counts.append((name, written, store.location(path)))
     matrix = store.read(f"{ANALYSIS_FOLDER}/share_matrix").orderBy("rank").collect()
     svg = heatmap_svg(matrix, products)
     spark = view.sparkSession
-    spark.createDataFrame([(svg,)], "value string").coalesce(1).write.mode("overwrite").text(store.path(f"{ANALYSIS_FOLDER}/share_matrix_heatmap"))
-    counts.append(("share_matrix_heatmap", 1))
-    return spark.createDataFrame(counts, "output string, rows long").withColumn("location", F.concat(F.lit(store.path(ANALYSIS_FOLDER) + "/"), F.col("output")))
+    heatmap = store.path(f"{ANALYSIS_FOLDER}/share_matrix_heatmap")
+    spark.createDataFrame([(svg,)], "value string").coalesce(1).write.mode("overwrite").text(heatmap)
+    counts.append(("share_matrix_heatmap", 1, heatmap))
+    return spark.createDataFrame(counts, "output string, rows long, location string")

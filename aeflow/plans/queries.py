@@ -22,6 +22,8 @@ from aeflow.session import checkpointed, work_root
 from aeflow.sources.tables import read_table
 
 WATCHED_DRUG = "ZORBANIL"
+#: View over a fresh build, whether or not its keys hold; a checked refresh registers its own.
+BUILT_VIEW = "built_analysis_view"
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,16 +138,24 @@ def warehouse_sanity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_drug_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.drug_dim(warehouse(spark, data_dir))
+    """The drug dimension; its table is replaced when the keys hold."""
+    drugs = G.drug_dim(warehouse(spark, data_dir)).transform(checkpointed)
+    L.replace_checked(store_for(spark, data_dir), L.DRUGS_TABLE, drugs, Q.drug_violations(drugs))
+    return drugs
 
 
 def build_report_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.report_dim(warehouse(spark, data_dir))
+    """The report dimension; its table is replaced when every report id has one row."""
+    reports = G.report_dim(warehouse(spark, data_dir)).transform(checkpointed)
+    L.replace_checked(store_for(spark, data_dir), L.REPORTS_TABLE, reports, Q.report_violations(reports))
+    return reports
 
 
 def build_reaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = materialized_warehouse(spark, data_dir)
-    return G.reaction_fact(wh, G.drug_dim(wh))
+    """The reaction fact; its table is replaced when its keys hold and are found in the dimensions."""
+    gold = _gold(spark, data_dir)
+    L.replace_checked(store_for(spark, data_dir), L.REACTIONS_TABLE, gold.fact, Q.fact_violations(gold.fact, gold.reports, gold.drugs))
+    return gold.fact
 
 
 def _gold(spark: SparkSession, data_dir: str) -> L.Gold:
@@ -154,24 +164,24 @@ def _gold(spark: SparkSession, data_dir: str) -> L.Gold:
 
 def build_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
     view = _gold(spark, data_dir).view
-    view.createOrReplaceTempView(L.VIEW_NAME)
+    view.createOrReplaceTempView(BUILT_VIEW)
     return view
 
 
 def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.report_key_violations(build_report_dim(spark, data_dir))
+    return Q.report_key_violations(G.report_dim(warehouse(spark, data_dir)))
 
 
 def report_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.report_version_conflicts(build_report_dim(spark, data_dir))
+    return Q.report_version_conflicts(G.report_dim(warehouse(spark, data_dir)))
 
 
 def drug_name_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.drug_name_uniqueness(build_drug_dim(spark, data_dir))
+    return Q.drug_name_uniqueness(G.drug_dim(warehouse(spark, data_dir)))
 
 
 def fact_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.not_null_check(build_reaction_fact(spark, data_dir), Q.FACT_KEY_COLUMNS)
+    return Q.not_null_check(_gold(spark, data_dir).fact, Q.FACT_KEY_COLUMNS)
 
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +192,7 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = materialized_warehouse(spark, data_dir)
     g = L.build_gold(wh)
-    return Q.layer_reconciliation(wh, g.drugs, g.reports, g.fact, g.view)
+    return Q.layer_reconciliation(wh, g.drugs, g.reports, g.fact)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +210,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.latest_reports(build_report_dim(spark, data_dir))
+    return A.latest_reports(G.report_dim(warehouse(spark, data_dir)))
 
 
 def view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +218,8 @@ def view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.profile(_gold(spark, data_dir).view)
+    g = _gold(spark, data_dir)
+    return A.profile(g.view, G.view_counts(g.fact, g.reports, g.drugs))
 
 
 def refresh_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +449,7 @@ def gold_from_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     targets, products = _targets(spark, data_dir)
     latest = latest_versions(_raw(spark, data_dir)).select("record_json", "loaded_at")
-    wh = warehouse_columns(build_warehouse(latest, targets, products))
+    wh = warehouse_columns(build_warehouse(latest, targets, products)).transform(checkpointed)
     store = TableStore(spark, store_for(spark, data_dir).path("latest_versions_gold"))
     refresh = L.refresh_gold_layer(wh, store, view_name="gold_latest_analysis_view")
     return refresh.gold.view
@@ -462,10 +473,10 @@ def seriousness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reaction_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole profile analysis over the analysis view; returns the outputs written."""
+    """Run the whole profile analysis over the view of each report's latest version; returns the outputs written."""
     from aeflow.plans.profile_run import run_profile_analysis
 
-    return run_profile_analysis(_gold(spark, data_dir).view, products_of(spark, data_dir), store_for(spark, data_dir))
+    return run_profile_analysis(gold_from_latest_versions(spark, data_dir), products_of(spark, data_dir), store_for(spark, data_dir))
 
 
 def drug_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,24 @@
-"""Where jobs keep their tables: one Parquet folder per table under a root."""
+"""Where jobs keep their tables: Parquet folders under a root."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Conditions under which a folder holds no table yet: it is missing, or a first write never finished.
+_NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
 class TableStore:
-    """Named Parquet tables under ``root`` (a folder every executor can reach)."""
+    """Named Parquet tables under ``root`` (a folder every executor can reach).
+
+    Replacing a table writes a new version folder and then adds one row to the table's log of
+    versions. Results read from an earlier version stay readable, and a write that stops half-way
+    leaves the earlier version in place. Old versions stay until they are removed by hand.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -16,12 +27,26 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df``."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def _log(self, name: str) -> str:
+        return self.path(f"table-versions/{name}")
+
+    def _current(self, name: str) -> tuple[int, str]:
+        """Number and folder of the current version; a table that was never replaced has its plain folder."""
+        if not self._readable(self._log(name)):
+            return 0, self.path(name)
+        return tuple(self.spark.read.parquet(self._log(name)).agg(F.max(F.struct("number", "folder")).alias("v")).first()["v"])
+
+    def location(self, name: str) -> str:
+        """The folder that holds the table's current rows."""
+        return self._current(name)[1]
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the whole table with ``df``; returns the written rows."""
+        number = self._current(name)[0] + 1
+        folder = f"{self.path(name)}/version-{number}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        self.spark.range(1).select(F.lit(number).alias("number"), F.lit(folder).alias("folder")).write.mode("append").parquet(self._log(name))
+        return self.spark.read.parquet(folder)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace only the partitions present in ``df``; others stay as they are."""
@@ -29,21 +54,23 @@ class TableStore:
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(name))
+            .parquet(self.location(name))
         )
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+    def append(self, name: str, df: DataFrame) -> None:
+        df.write.mode("append").parquet(self.location(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
     def exists(self, name: str) -> bool:
+        return self._readable(self.location(name))
+
+    def _readable(self, folder: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.parquet(folder)
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in _NO_TABLE:
+                return False
+            raise

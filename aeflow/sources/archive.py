@@ -8,31 +8,29 @@ from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import load_time_literal
 
-# Files per term in the archive written by Spark: a term's reports are spread
-# over at most this many tasks, so one very large term does not become one task.
-FILES_PER_TERM = 8
-
 ARCHIVE_SCHEMA = "term string, position int, record_json string"
 
 
-def write_archive(reports: DataFrame, path: str, files_per_term: int = FILES_PER_TERM) -> None:
+def write_archive(reports: DataFrame, path: str) -> None:
     """Write ``reports`` (term, position, record_json) as JSON lines, one folder per
     term. Only the folders of terms present in ``reports`` are replaced; the
-    other terms keep their earlier files."""
-    spread = F.pmod(F.xxhash64("record_json"), F.lit(files_per_term))
+    other terms keep their earlier files. A term has one file, or as many as its size asks for.
+
+    A folder is named "t" and the term, or "none" for NULL, so that an empty term is told from NULL."""
+    folder = F.coalesce(F.concat(F.lit("t"), F.col("term")), F.lit("none")).alias("folder")
     (
-        reports.select("term", "position", "record_json")
-        .repartition("term", spread)
+        reports.select(folder, "term", "position", "record_json")
+        .hint("rebalance", "folder")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("term")
+        .partitionBy("folder")
         .json(path)
     )
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive as (term, position, record_json); the term keeps its exact text."""
-    return spark.read.schema(ARCHIVE_SCHEMA).json(path)
+    return spark.read.schema(ARCHIVE_SCHEMA).json(path).drop("folder")
 
 
 def current_files(archive: DataFrame) -> DataFrame:

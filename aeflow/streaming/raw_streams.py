@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from aeflow.operators.reports import IS_OBJECT, has_report_id, parse_reports, report_id, report_version
 from aeflow.operators.warehouse import build_warehouse, warehouse_columns
-from aeflow.plans.merge import greatest_per_key, merge_greatest
+from aeflow.plans.merge import KeyedTable
 from aeflow.plans.store import TableStore
 
 RAW_STREAM_SCHEMA = "record_json string, loaded_at timestamp_ntz, search_term string"
@@ -66,18 +66,17 @@ def stream_reaction_counts(stream: DataFrame, products: list[str], store: TableS
     the newer one, so replaying a micro-batch is harmless.
     """
     rows = build_warehouse(stream.select("record_json", "loaded_at"), None, products)
-    key = F.concat_ws("\u0000", F.col("drug_name"), F.coalesce(F.concat(F.lit("t"), F.col("reaction_term")), F.lit("n")))
-    counts = rows.groupBy("drug_name", "reaction_term").agg(F.count(F.lit(1)).alias("n")).withColumn("group_key", key)
+    counts = rows.groupBy("drug_name", "reaction_term").agg(F.count(F.lit(1)).alias("n"))
+    merge = _reaction_counts(store, table).merge_batch
+    run_available(counts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select("group_key", F.struct("n").alias("rank"), "drug_name", "reaction_term", "n")
-        merge_greatest(store, table, incoming, "group_key")
 
-    run_available(counts.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
+def _reaction_counts(store: TableStore, table: str) -> KeyedTable:
+    return KeyedTable(store, table, ["drug_name", "reaction_term"], ["n"])
 
 
 def read_reaction_counts(store: TableStore, table: str) -> DataFrame:
-    return store.read(table).select("drug_name", "reaction_term", "n")
+    return _reaction_counts(store, table).read()
 
 
 def stream_latest_versions(stream: DataFrame, store: TableStore, table: str, checkpoint: str) -> None:
@@ -93,14 +92,17 @@ def stream_latest_versions(stream: DataFrame, store: TableStore, table: str, che
         ids = parsed.select(
             report_id().alias("safety_report_id"), report_version().alias("report_version"), "loaded_at", "record_json"
         )
-        best = greatest_per_key(ids, "safety_report_id", ["report_version", "loaded_at", "record_json"], ["report_version", "record_json", "loaded_at"])
-        merge_greatest(store, table, best, "safety_report_id")
+        _latest_versions(store, table).merge_batch(ids, batch_id)
 
     run_available(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
+def _latest_versions(store: TableStore, table: str) -> KeyedTable:
+    return KeyedTable(store, table, ["safety_report_id"], ["report_version", "loaded_at", "record_json"])
+
+
 def read_latest_versions(store: TableStore, table: str) -> DataFrame:
-    return store.read(table).select("safety_report_id", "report_version", "record_json", "loaded_at")
+    return _latest_versions(store, table).read().select("safety_report_id", "report_version", "record_json", "loaded_at")
 
 
 def stream_daily_load_counts(stream: DataFrame, store: TableStore, table: str, checkpoint: str) -> None:
@@ -115,17 +117,16 @@ def stream_daily_load_counts(stream: DataFrame, store: TableStore, table: str, c
     valid_id = F.when(F.col(IS_OBJECT), report_id())
     days = parsed.select(F.window("loaded_at", "1 day")["start"].cast("date").alias("day"), valid_id.alias("safety_report_id"))
     pairs = days.groupBy("day", "safety_report_id").agg(F.count(F.lit(1)).alias("rows"))
-    key = F.concat_ws("|", F.col("day").cast("string"), F.coalesce(F.concat(F.lit("i"), F.col("safety_report_id")), F.lit("n")))
+    merge = _daily_reports(store, table).merge_batch
+    run_available(pairs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(key.alias("pair_key"), F.struct("rows").alias("rank"), "day", "safety_report_id", "rows")
-        merge_greatest(store, table, incoming, "pair_key")
 
-    run_available(pairs.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("update"))
+def _daily_reports(store: TableStore, table: str) -> KeyedTable:
+    return KeyedTable(store, table, ["day", "safety_report_id"], ["rows"])
 
 
 def read_daily_load_counts(store: TableStore, table: str) -> DataFrame:
-    pairs = store.read(table)
+    pairs = _daily_reports(store, table).read()
     return pairs.groupBy("day").agg(
         F.sum("rows").cast("long").alias("raw_rows"), F.count("safety_report_id").alias("report_ids")
     )

@@ -38,7 +38,7 @@ def test_restart_after_write_without_mark_repeats_nothing(spark, sf001):
     store = TableStore(spark, tempfile.mkdtemp(prefix="incr-stop-"))
     I.append_new_batches(raw, targets, products, store, max_batches=10)
     # A stopped run: the next batches' rows were written but the mark was not recorded.
-    todo = I.pending(raw.select("record_json", "loaded_at"), I.high_water_mark(store, I.WAREHOUSE_MARKS), 5)
+    todo = I.pending(raw.select("record_json", "loaded_at"), I.high_water_mark(store, I.WAREHOUSE_MARKS), 5).rows
     rows = warehouse_columns(build_warehouse(todo, targets, products)).withColumn(I.BATCH_COLUMN, I.batch_key())
     store.replace_partitions(I.INCREMENTAL_WAREHOUSE, rows, [I.BATCH_COLUMN])
     done = I.append_new_batches(raw, targets, products, store)
