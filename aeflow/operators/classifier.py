@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from aeflow.session import checkpointed
 
 LABELS = {"Serious": 1.0, "Non-serious": 0.0}
-HASH_FEATURES = 1 << 14
+#: Hash slots per distinct token, so that few tokens share one.
+SLOTS_PER_TOKEN = 8
 
 
 def report_examples(rows: DataFrame) -> DataFrame:
@@ -42,13 +43,19 @@ def report_examples(rows: DataFrame) -> DataFrame:
     ).where(F.col("label").isNotNull())
 
 
-def seriousness_pipeline(reg: float = 0.01) -> Pipeline:
+def token_slots(examples: DataFrame) -> int:
+    """Size of the hashed feature space: it grows with the number of distinct tokens."""
+    tokens = examples.select(F.explode("tokens").alias("t")).agg(F.approx_count_distinct("t")).first()[0]
+    return 1 << (SLOTS_PER_TOKEN * max(tokens, 1) - 1).bit_length()
+
+
+def seriousness_pipeline(slots: int, reg: float = 0.01) -> Pipeline:
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["sex", "country"], outputCols=["sex_i", "country_i"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["sex_i", "country_i"], outputCols=["sex_v", "country_v"], handleInvalid="keep"),
             Imputer(inputCols=["age"], outputCols=["age_f"], strategy="median"),
-            HashingTF(inputCol="tokens", outputCol="tokens_v", numFeatures=HASH_FEATURES, binary=True),
+            HashingTF(inputCol="tokens", outputCol="tokens_v", numFeatures=slots, binary=True),
             VectorAssembler(inputCols=["age_f", "age_missing", "sex_v", "country_v", "tokens_v"], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
         ]
@@ -63,7 +70,9 @@ class SeriousnessModel:
 
 
 def train_seriousness(rows: DataFrame, holdout: float = 0.2, seed: int = 17) -> SeriousnessModel:
-    """Fit on a random share of the reports and score the held-out rest.
+    """Fit on a random share of the report ids and score the held-out rest.
+
+    All versions of a report fall on the same side.
 
     ``metrics`` has one row per measure: examples used for training and testing,
     held-out accuracy, the accuracy of always answering the majority label, and
@@ -71,8 +80,9 @@ def train_seriousness(rows: DataFrame, holdout: float = 0.2, seed: int = 17) ->
     area under the curve with one label among the held-out reports).
     """
     examples = report_examples(rows).transform(checkpointed)
-    train, test = examples.randomSplit([1.0 - holdout, holdout], seed)
-    model = seriousness_pipeline().fit(train)
+    held_out = F.pmod(F.xxhash64("safety_report_id", F.lit(seed)), F.lit(10_000)) < int(10_000 * holdout)
+    train, test = examples.where(~held_out), examples.where(held_out)
+    model = seriousness_pipeline(token_slots(train)).fit(train)
     scored = model.transform(test)
     stats = scored.agg(
         F.count(F.lit(1)).alias("test"),

@@ -28,8 +28,7 @@ def test_count_and_share_matrices(spark, sf001):
     for i, term in enumerate(top, start=1):
         for p in products:
             assert counts[i][p] == pairs[(p, term)]
-            expected = pairs[(p, term)] / totals[p] * 100
-            assert abs(shares[i][p] - expected) <= 0.05 + 1e-9
+            assert shares[i][p] == round(pairs[(p, term)] / totals[p] * 100, 1)
 
 
 def test_year_pivot(spark, sf001):
