@@ -170,6 +170,21 @@ def seriousness_by_drug(wh: DataFrame, digits: int = 3) -> DataFrame:
     return counts.select("drug_name", "seriousness", "n", round_half_even(F.col("n") / total, digits).alias("share"))
 
 
+def seriousness_trend(wh: DataFrame, digits: int = 3) -> DataFrame:
+    """Per drug and receive year: rows, serious rows and their share; undated rows are left out."""
+    counts = wh.where(F.col("receive_year").isNotNull()).groupBy("drug_name", "receive_year").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("seriousness") == "Serious").alias("serious_rows")
+    )
+    return counts.withColumn("serious_share", round_half_even(F.col("serious_rows") / F.col("rows"), digits))
+
+
+def reports_per_country(wh: DataFrame) -> DataFrame:
+    """Distinct reports and rows per drug and country; the case of a country code does not matter."""
+    return wh.groupBy("drug_name", F.upper("source_country").alias("source_country")).agg(
+        F.count_distinct("safety_report_id").alias("reports"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def _top_list(top: DataFrame) -> list[tuple[int, str]]:
     """The ranked top terms as driver values; bounded by k."""
     return [(r["rank"], r["reaction_term"]) for r in top.select("rank", "reaction_term").collect()]

@@ -126,6 +126,14 @@ def yearly_reaction_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.yearly_reaction_share(warehouse(spark, data_dir))
 
 
+def seriousness_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.seriousness_trend(warehouse(spark, data_dir))
+
+
+def reports_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.reports_per_country(warehouse(spark, data_dir))
+
+
 def rows_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.rows_per_report(warehouse(spark, data_dir))
 

@@ -51,3 +51,15 @@ def test_star_schema(spark, data):
     assert_same_rows([(r[1], drugs[r[2] - 1], r[3], r[4]) for r in fact], [(r[ID], r[DRUG], r[TERM], r[INDICATION]) for r in rows])
     versions = collections.Counter(r[0] for r in reports)
     assert Q.build_analysis_view(spark, folder).count() == sum(versions[r[ID]] for r in rows)
+
+
+def test_trend_and_countries(spark, data):
+    folder, rows = data
+    years, countries = collections.defaultdict(list), collections.defaultdict(list)
+    for r in rows:
+        if r[YEAR] is not None:
+            years[r[DRUG], r[YEAR]].append(r[SERIOUS] == "Serious")
+        countries[r[DRUG], r[COUNTRY] and r[COUNTRY].upper()].append(r[ID])
+    trend = [(*key, len(x), sum(x), round(sum(x) / len(x), 3)) for key, x in years.items()]
+    assert_same_rows(Q.seriousness_trend(spark, folder).collect(), trend, "trend")
+    assert_same_rows(Q.reports_per_country(spark, folder).collect(), [(*key, len(set(x)), len(x)) for key, x in countries.items()], "countries")
