@@ -10,7 +10,6 @@ from __future__ import annotations
 import html
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeflow.operators import analysis as A
 from aeflow.plans.store import TableStore
