@@ -109,6 +109,11 @@ def test_language_of_held_out_texts(spark, empty):
     assert all(r["lang_pred"] == (r["lang"] if r["doc_id"] < 1000 else "und") and 0 <= r["score"] <= 1 for r in found)
     assert sorted(r["doc_id"] for r in language.keep_identified(docs).collect()) == list(range(160))
     assert language.keep_identified(empty).count() == 0
+    # Made-up noise: single letters among digits, and letters in random order.
+    noise = [(2000, "12 34 ## a 99 !! " * 9, None), (2001, " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(60)), None)]
+    assert sorted(r["doc_id"] for r in language.keep_identified(docs.union(spark.createDataFrame(noise, docs.schema))).collect()) == list(range(160))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in language.keep_identified(unlabelled).collect()) == list(range(160))
 
 
 def test_repeated_lines(spark, empty):
