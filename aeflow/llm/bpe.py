@@ -183,8 +183,8 @@ def _definition(tokenizer: str | None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, tokens) with the token ids of each whole ``text``; a null or empty text has none.
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, tokens) and the columns in ``keep``, with the token ids of each whole ``text``; a null or empty text has none.
 
     ``tokenizer`` is the path of a vocabulary file of the tokenizers library (word-level BPE with an
     end-of-word mark), read where the job starts; by default word_bpe_49k.json in TOKENIZER_DIR.
@@ -204,11 +204,13 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 ids = array("i", chain.from_iterable(encoded))
                 ends = np.cumsum([0, *map(len, encoded)])
                 tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, end - done), tokens], ["doc_id", "tokens"])
+                kept = [batch[c].slice(done, end - done) for c in keep]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, end - done), tokens, *kept], ["doc_id", "tokens", *keep])
                 done = end
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, tokens array<int>")
+    kinds = dict(docs.dtypes)
+    kept = "".join(f", {c} {kinds[c]}" for c in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, f"doc_id {kinds['doc_id']}, tokens array<int>{kept}")
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:

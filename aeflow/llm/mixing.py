@@ -80,14 +80,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.withColumn("position", F.get("passes", F.lit(0))["position"]).drop("passes").orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, position: str | None = None) -> DataFrame:
     """``docs`` as training reads them: sorted by position, repeated where the mix repeats them.
 
-    A document that the mix takes in part is cut after the words taken."""
+    A document that the mix takes in part is cut after the words taken. ``position`` names a column to
+    add with the place in training (0 to 1): files that are written and read again may lose their order."""
     passes = schedule_documents(docs).select("doc_id", "size", F.explode("passes").alias("pass"))
     pieces = F.split("text", r"(?<=[ \t-\r])(?=[^ \t-\r])")  # a word and the space behind it; leading space is a piece of its own
     first = F.when(F.substring("text", 1, 1).rlike(r"[ \t-\r]"), 1).otherwise(0)
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("pass.words").cast("int") + first), "")
     text = F.when(F.col("pass.words") < F.col("size"), cut).otherwise(F.col("text"))
     mixed = docs.join(passes, "doc_id").withColumn("text", text)
-    return mixed.orderBy("pass.position", "doc_id").select(*(F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    columns = [F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
+    return mixed.orderBy("pass.position", "doc_id").select(*columns, *([F.col("pass.position").alias(position)] if position else []))

@@ -1,4 +1,4 @@
-"""Prepare the documents of a data folder for training: from raw texts to token ids in reading order."""
+"""Prepare the documents of a data folder for training: from raw texts to token ids with their reading order."""
 
 from __future__ import annotations
 
@@ -29,13 +29,13 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and order documents by the mix of sources."""
-    return mix_sources(docs)
+    """Repeat documents by the mix of sources, each with its position in training."""
+    return mix_sources(docs, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each text."""
-    return encode_texts(docs)
+    """Token ids of each text; sorted by position and doc_id, the rows are in reading order."""
+    return encode_texts(docs, keep=("position",))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aeflow.llm import bpe, host_quality, inner_product_search, language, license_scan, line_dedup, mixing, ngram_join, secret_scan, warc
 from aeflow.llm.license_texts import LICENSES
 
@@ -101,6 +102,13 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.schedule_documents(empty).count() == 0
 
 
+def test_training_order_outlasts_part_files(docs, spark, tmp_path):
+    expected = [r["doc_id"] for r in mixing.mix_sources(docs).collect()]
+    corpus_pipeline.mix(spark, docs, "").repartition(7).write.parquet(str(tmp_path / "mix"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    assert [r["doc_id"] for r in encoded.orderBy("position", "doc_id").collect()] == expected
+
+
 def test_language_of_held_out_texts(spark, empty):
     stems = {"en": ["the", "ing", "th", "wh"], "de": ["sch", "und", "ei", "cht"], "fr": ["eau", "que", "ai", "oux"], "es": ["ción", "ar", "los", "ado"]}
     rows = [(k, " ".join(rng.choice(s) + rng.choice(s) for _ in range(30)), code) for k, (code, s) in enumerate(list(stems.items()) * 40)]
