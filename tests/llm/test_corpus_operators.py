@@ -142,6 +142,25 @@ def test_licenses(spark, empty):
     assert license_scan.find_licenses(empty).count() == 0
 
 
+def test_standard_licenses_and_their_notices(spark):
+    texts = {name: text for name, text in reversed(LICENSES) if len(text) > 500}  # the first text of each licence
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "MIT", "ISC"} <= set(texts)
+    names = sorted(texts)
+    rows = [(k, texts[name]) for k, name in enumerate(names)]
+    notices = {
+        "Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',
+        "GPL-3.0-or-later": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */",
+        "BSD-3-Clause": "\n".join(re.findall(r".{1,70}(?:\s|$)", texts["BSD-3-Clause"])),
+    }
+    rows += [(100 + k, f"Some program\n{text}\nimport os") for k, text in enumerate(notices.values())]
+    rows.append((200, "Copyright 2020 Somebody\n" + "\n".join(re.findall(r".{1,50}(?:\s|$)", texts["BSD-2-Clause"]))))
+    found = {r["doc_id"]: (r["text_license"], r["notices"]) for r in license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[k][0] for k in range(len(names))] == names
+    assert [found[100 + k] for k in range(len(notices))] == [(None, [name]) for name in notices]
+    assert found[200][0] == "BSD-2-Clause"
+
+
 def test_secrets(spark, empty):
     # Made-up credentials and harmless look-alikes.
     key = lambda: "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
