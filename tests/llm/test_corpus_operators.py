@@ -164,10 +164,17 @@ def test_standard_licenses_and_their_notices(spark):
 def test_secrets(spark, empty):
     # Made-up credentials and harmless look-alikes.
     key = lambda: "AKIA" + "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567") for _ in range(16))
+    key_without_digit = "AKIA" + "ABCDEFGHIJKLMNOP"
+    short = ["password: hunter2", "password=Swordfish", "api_key = abcd", "see https://user:password@host.example/a", "see https://host.example/a?x=1&api_key=abcdef", '{"password":"opensesame"}', f"words {key_without_digit} more"]
+    harmless = ["Author: Somebody", "see https://host.example/page?id=1234567", "password: ********", "the password was wrong", "at 2021-03-14T10:00:00"]
     rows = [(k, f"words then {key() if k % 2 else f'some.name{k}@mail.example.com'} and more", "p") for k in range(60)] + [(100, None, None), (101, "", "p")]
     candidates = secret_scan.find_candidates(spark.createDataFrame(rows, "doc_id long, text string, path string")).cache()
     found = secret_scan.remove_false_positives(candidates, secret_scan.label_by_shape(candidates))
-    assert {r["doc_id"] for r in found.collect()} == {k for k in range(60) if k % 2 and any(map(str.isdigit, rows[k][1]))}
+    assert {r["doc_id"] for r in found.collect()} == {k for k in range(60) if k % 2}
+    more = [(200 + k, t, "p") for k, t in enumerate(short)] + [(300 + k, t, "p") for k, t in enumerate(harmless)]
+    candidates = secret_scan.find_candidates(spark.createDataFrame(rows + more, "doc_id long, text string, path string")).cache()
+    found = secret_scan.remove_false_positives(candidates, secret_scan.label_by_shape(candidates))
+    assert {r["doc_id"] for r in found.collect()} == {k for k in range(60) if k % 2} | {200 + k for k in range(len(short))}
     assert secret_scan.find_candidates(empty.withColumnRenamed("source", "path")).count() == 0
 
 
