@@ -1,6 +1,6 @@
 """Near-duplicate lines across a corpus: all but the first occurrence of a line are removed.
 
-Lines are compared without case, digits' values and punctuation. Equal ones are one line. Each
+Lines are compared without case and punctuation. Equal ones are one line. Each
 distinct line has a 64-bit SimHash of its longer words, which tell lines apart. If two of these differ in at most three bits, then
 some two of five blocks of bits are equal, so lines meet on every pair of blocks. Lines that meet
 are verified by their edit similarity, and linked lines form groups.
@@ -29,10 +29,9 @@ LONGER_WORD = 6
 #: Most differing SimHash bits, and least edit similarity, of linked lines.
 MOST_BITS, LEAST_SIMILARITY = 3, 0.9
 
-#: Normalised bytes: letters in lower case, digits as 0, ASCII punctuation as space.
+#: Normalised bytes: letters in lower case, ASCII punctuation as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[:48] = _NORMAL[58:65] = _NORMAL[91:97] = _NORMAL[123:128] = 32
-_NORMAL[48:58] = 48
 _NORMAL[65:91] += 32
 
 _LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()), ("bits", pa.int64()), ("size", pa.int32())])

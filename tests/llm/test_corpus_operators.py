@@ -135,6 +135,12 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_lines_with_other_numbers_stay(spark):
+    texts = ["2021-03-14, 12.50, 300, 41", "1998-11-02, 87.25, 911, 76"]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert not found
+
+
 def test_licenses(spark, empty):
     own = "Copyright (c) 2020 Somebody\n" + LICENSES[0][1].upper().replace("SUBLICENSE", "sublicence").replace(",", " ,")
     docs = spark.createDataFrame([(1, own), (2, "text\nReleased under the MIT licence"), (3, None), (4, "")], "doc_id long, text string")
