@@ -22,7 +22,9 @@ from aeflow.llm.storage import stored
 from aeflow.llm.words import _powers, mix, text_slices, word_hashes
 from aeflow.sources.tables import read_table
 
-#: Shorter lines (headings, list marks, greetings) are always kept.
+#: Bytes of the shortest lines that are compared with similar ones. Shorter ones have to be equal.
+LEAST_SIZE = 20
+#: A line with fewer longer words counts them all.
 LEAST_WORDS = 5
 #: Bytes of a word that the SimHash counts, in lines that have enough of these.
 LONGER_WORD = 6
@@ -38,7 +40,7 @@ _LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa
 
 
 def _describe_lines(batches):
-    """Each line with enough words: its place, a hash of its normalised words in order, and its SimHash."""
+    """Each line with a word: its place, a hash of its normalised words in order, and its SimHash."""
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
         for row, data, offsets in text_slices(batch["text"]):
@@ -50,12 +52,12 @@ def _describe_lines(batches):
             normal = _NORMAL[data]
             hashes, words, firsts = word_hashes(normal, np.r_[starts, len(data)])
             counts = np.diff(firsts)
-            line = np.flatnonzero(counts >= LEAST_WORDS)
+            line = np.flatnonzero(counts)
             if not len(line):
                 continue
             doc = np.searchsorted(offsets, starts, side="right") - 1
             number = np.arange(len(starts)) - np.searchsorted(doc, doc)
-            own = np.repeat(counts >= LEAST_WORDS, counts)
+            own = np.repeat(counts > 0, counts)
             lengths = np.add.reduceat((normal != 32) & (data > 32), words, dtype=np.int64)
             hashes, counts = hashes[own], counts[line]
             firsts = np.cumsum(counts) - counts
@@ -133,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id, a unique long, and text) that repeat an earlier one, exactly or nearly.
 
     Returns doc_id, line (from 0, between newlines), first_doc and first_line: the first occurrence,
-    by doc_id and line, of the group. Lines with fewer than five words are never repeated ones. A null
+    by doc_id and line, of the group. A line without a word is never a repeated one. A null
     or empty text has none. Other columns are ignored."""
     lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_describe_lines, "doc_id long, line int, line_id long, bits long, size int"), "lines")
     first = F.min(F.struct("doc_id", "line")).alias("first")
@@ -143,7 +145,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     blocks = MOST_BITS + 2
     while distinct.count() * 8 > 2 ** (64 * (blocks - MOST_BITS) / blocks) and blocks < 10:
         blocks += 1
-    entries = distinct.select("line_id", F.explode(F.array(*_block_keys(blocks))).alias("key"))
+    entries = distinct.where(F.col("size") >= LEAST_SIZE).select("line_id", F.explode(F.array(*_block_keys(blocks))).alias("key"))
     hubs = entries.groupBy("key").agg(F.min("line_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     meetings = entries.join(hubs, "key").where("line_id != b").select(F.col("line_id").alias("a"), "b").distinct()
     families = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("family"))

@@ -130,15 +130,15 @@ def test_repeated_lines(spark, empty):
     texts = [f"{long}\nshort line", f"{prose(30)}\n{long.upper()}!", f"short line\n{near}", None, "", long]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r["doc_id"], r["line"], r["first_doc"], r["first_line"]) for r in line_dedup.repeated_lines(docs).collect()}
-    assert found == {(1, 1, 0, 0), (2, 1, 0, 0), (5, 0, 0, 0)}
-    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: texts[0], 1: texts[1].split("\n")[0], 2: "short line", 3: None, 4: ""}
+    assert found == {(1, 1, 0, 0), (2, 0, 0, 1), (2, 1, 0, 0), (5, 0, 0, 0)}
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: texts[0], 1: texts[1].split("\n")[0], 3: None, 4: ""}
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
 def test_lines_with_other_numbers_stay(spark):
-    texts = ["2021-03-14, 12.50, 300, 41", "1998-11-02, 87.25, 911, 76"]
+    texts = ["2021-03-14, 12.50, 300, 41", "1998-11-02, 87.25, 911, 76", "今天天气很好", "今天天气很好", "--\n--"]
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert not found
+    assert [tuple(r) for r in found] == [(3, 0, 2, 0)]
 
 
 def test_licenses(spark, empty):
