@@ -1,15 +1,13 @@
 """Near-duplicate lines across a corpus: all but the first occurrence of a line are removed.
 
-Lines are compared without case and punctuation. Equal ones are one line. Each
-distinct line has a 64-bit SimHash of its longer words, which tell lines apart. If two of these differ in at most three bits, then
-some two of five blocks of bits are equal, so lines meet on every pair of blocks. Lines that meet
-are verified by their edit similarity, and linked lines form groups.
+Lines are compared without case, punctuation and repeated space. Equal ones are one line, however
+short. Longer distinct lines meet where they share one of a few sampled runs of letters, and only if
+their counts of letters allow the least similarity. Lines that meet are verified by their edit
+similarity, and linked lines form groups.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,25 +20,48 @@ from aeflow.llm.storage import stored
 from aeflow.llm.words import _powers, mix, text_slices, word_hashes
 from aeflow.sources.tables import read_table
 
-#: Bytes of the shortest lines that are compared with similar ones. Shorter ones have to be equal.
+#: Characters of the shortest lines that are compared with similar ones. Shorter ones have to be equal.
 LEAST_SIZE = 20
-#: A line with fewer longer words counts them all.
-LEAST_WORDS = 5
-#: Bytes of a word that the SimHash counts, in lines that have enough of these.
-LONGER_WORD = 6
-#: Most differing SimHash bits, and least edit similarity, of linked lines.
-MOST_BITS, LEAST_SIMILARITY = 3, 0.9
+#: Least edit similarity of linked lines.
+LEAST_SIMILARITY = 0.9
+#: Bytes of a run of letters, and how many runs are sampled from a line.
+RUN_BYTES, SAMPLED = 12, 10
+#: Lines of this size or more have to share two sampled runs: their counts of letters tell them apart less well.
+LONG_SIZE = 64
+_KEYS = [f"key{k}" for k in range(SAMPLED)]
 
 #: Normalised bytes: letters in lower case, ASCII punctuation as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[:48] = _NORMAL[58:65] = _NORMAL[91:97] = _NORMAL[123:128] = 32
 _NORMAL[65:91] += 32
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()), ("bits", pa.int64()), ("size", pa.int32())])
+_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()), ("size", pa.int32()), ("letters0", pa.int64()), ("letters1", pa.int64()), *((k, pa.int64()) for k in _KEYS)])
+_SCHEMA = "doc_id long, line int, line_id long, size int, letters0 long, letters1 long, " + ", ".join(f"{k} long" for k in _KEYS)
+
+
+def _sampled_runs(text: np.ndarray, line: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each line, the runs of RUN_BYTES bytes with the smallest hashes, one for each remainder of the hash; 0 where there is none.
+
+    ``line`` is the line of each byte of ``text``. Similar lines share most of their runs, and so
+    most likely some sampled one. Lines of very different sizes get different keys for one run."""
+    found = np.full(len(sizes) * SAMPLED, np.iinfo(np.uint64).max)
+    n = len(text) - RUN_BYTES + 1
+    if n > 0:
+        run = text.astype(np.uint64)
+        for k in (1, 2):
+            run = run[:-k] | run[k:] << np.uint64(8 * k)
+        hashes = mix(mix(run[:n] | run[4 : n + 4] << np.uint64(32)) + run[8 : n + 8])
+        inside = line[:n] == line[RUN_BYTES - 1 :]
+        hashes = hashes[inside]
+        np.minimum.at(found, line[:n][inside] * SAMPLED + (hashes % np.uint64(SAMPLED)).astype(np.int64), hashes)
+    found = found.reshape(-1, SAMPLED)
+    none = (found == np.iinfo(np.uint64).max) | (sizes < LEAST_SIZE)[:, None]
+    sizes = np.log(np.maximum(sizes, 1))[:, None] / 0.3 + (found >> np.uint64(11)) / 2.0**53  # each run has limits of its own
+    return np.where(none, np.uint64(0), mix(found + sizes.astype(np.uint64)))
 
 
 def _describe_lines(batches):
-    """Each line with a word: its place, a hash of its normalised words in order, and its SimHash."""
+    """Each line with a word: its place, a hash of its normalised words in order, its characters, counts of letters and sampled runs."""
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
         for row, data, offsets in text_slices(batch["text"]):
@@ -50,35 +71,39 @@ def _describe_lines(batches):
             if not len(starts):
                 continue
             normal = _NORMAL[data]
-            hashes, words, firsts = word_hashes(normal, np.r_[starts, len(data)])
+            hashes, _, firsts = word_hashes(normal, np.r_[starts, len(data)])
             counts = np.diff(firsts)
             line = np.flatnonzero(counts)
             if not len(line):
                 continue
             doc = np.searchsorted(offsets, starts, side="right") - 1
             number = np.arange(len(starts)) - np.searchsorted(doc, doc)
-            own = np.repeat(counts > 0, counts)
-            lengths = np.add.reduceat((normal != 32) & (data > 32), words, dtype=np.int64)
-            hashes, counts = hashes[own], counts[line]
-            firsts = np.cumsum(counts) - counts
+            firsts, counts = firsts[:-1][line], counts[line]
             place = np.arange(len(hashes)) - np.repeat(firsts, counts)
             line_ids = mix(np.add.reduceat(hashes * _powers(int(counts.max()))[place], firsts))
-            counted = lengths[own] >= LONGER_WORD
-            few = np.add.reduceat(counted, firsts, dtype=np.int64) < LEAST_WORDS
-            counted |= np.repeat(few, counts)  # a line of short words counts them all
-            ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1) * counted[:, None].view(np.uint8)
-            ones = np.add.reduceat(ones, firsts, axis=0, dtype=np.int32)
-            bits = np.packbits(2 * ones > np.add.reduceat(counted, firsts, dtype=np.int64)[:, None], axis=1).view(np.uint64)[:, 0]
-            size = np.diff(np.r_[starts, len(data)])[line]
-            columns = doc_ids[row + doc[line]], number[line].astype(np.int32), line_ids.view(np.int64), bits.view(np.int64), size.astype(np.int32)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), schema=_LINES)
-
 
-def _block_keys(blocks: int) -> list:
-    """Columns with the values of every choice of blocks of which two close SimHashes share one."""
-    cuts = [64 * k // blocks for k in range(blocks + 1)]
-    part = [F.shiftrightunsigned("bits", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(cuts, cuts[1:])]
-    return [F.xxhash64(F.lit(k), *chosen) for k, chosen in enumerate(combinations(part, blocks - MOST_BITS))]
+            of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(data)]))
+            kept = normal != 32
+            kept[1:] |= normal[:-1] != 32
+            text, of = normal[kept], of[kept]
+            last = (text != 32) & (np.r_[text[1:], 0] & 0xC0 != 0x80)  # the last byte of each character
+            letters = np.bincount(of[last] * 16 + (text[last] & 15), minlength=16 * len(starts)).reshape(-1, 16)
+            sizes = letters.sum(axis=1)[line] + counts - 1
+            letters = np.minimum(letters[line], 255).astype(np.uint8).view(np.int64)
+            again = np.full(len(starts), -1)
+            again[line] = np.arange(len(line))
+            wordy = again[of] >= 0
+            keys = _sampled_runs(text[wordy], again[of[wordy]], sizes).view(np.int64)
+            columns = doc_ids[row + doc[line]], number[line].astype(np.int32), line_ids.view(np.int64), sizes.astype(np.int32), *letters.T, *keys.T
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], schema=_LINES)
+
+
+def _may_be_similar(a: str, b: str):
+    """True unless the sizes or the counts of letters of two lines rule out the least similarity: an edit changes two counts by one."""
+    count = lambda side, k: F.shiftrightunsigned(F.col(f"{side}.letters{k // 8}"), 8 * (k % 8)).bitwiseAND(F.lit(255))
+    changed = sum((F.abs(count(a, k) - count(b, k)) for k in range(1, 16)), F.abs(count(a, 0) - count(b, 0)))
+    longer = F.greatest(f"{a}.size", f"{b}.size")
+    return (F.least(f"{a}.size", f"{b}.size") >= longer * LEAST_SIMILARITY - 1e-6) & (changed <= 2 * (1 - LEAST_SIMILARITY) * longer + 1e-6)
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
@@ -105,9 +130,12 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
 
 
 def _linked_lines(table: pa.Table) -> pa.Table:
-    """Links between the lines of a block, at most one fewer than lines: pairs that are connected already are skipped."""
-    ids, bits = table["id"].to_numpy(), table["bits"].to_numpy().view(np.uint64)
+    """Links between the lines of each family in a block, at most one fewer than lines: pairs that are connected already are skipped."""
+    table = table.sort_by("family")
+    ids, families = table["id"].to_numpy(), table["family"].to_numpy()
+    letters = np.c_[table["letters0"].to_numpy(), table["letters1"].to_numpy()].view(np.uint8).astype(np.int16)
     texts = [" ".join(_normal_text(t or "").split()) for t in table["text"].to_pylist()]
+    most = 2 * (1 - LEAST_SIMILARITY) * np.array([len(t) for t in texts]) + 1e-6
     group = list(range(len(ids)))
 
     def top(k: int) -> int:
@@ -117,13 +145,14 @@ def _linked_lines(table: pa.Table) -> pa.Table:
         return k
 
     links = []
-    for at in range(0, len(ids), 256):
-        near = np.bitwise_count(bits[at : at + 256, None] ^ bits[None, :]) <= MOST_BITS
-        for a, b in zip(*np.nonzero(near)):
-            a += at
-            if a < b and top(a) != top(b) and edit_similarity(texts[a], texts[b], LEAST_SIMILARITY) >= LEAST_SIMILARITY:
-                group[top(b)] = top(a)
-                links.append((ids[a], ids[b]))
+    ends = np.r_[np.flatnonzero(families[1:] != families[:-1]) + 1, len(ids)]
+    for start, end in zip(np.r_[0, ends[:-1]], ends):
+        for a in range(start, end - 1):
+            changed = np.abs(letters[a + 1 : end] - letters[a]).sum(axis=1)
+            for b in np.flatnonzero(changed <= np.maximum(most[a + 1 : end], most[a])) + a + 1:
+                if top(a) != top(b) and edit_similarity(texts[a], texts[b], LEAST_SIMILARITY) >= LEAST_SIMILARITY:
+                    group[top(b)] = top(a)
+                    links.append((ids[a], ids[b]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -137,26 +166,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Returns doc_id, line (from 0, between newlines), first_doc and first_line: the first occurrence,
     by doc_id and line, of the group. A line without a word is never a repeated one. A null
     or empty text has none. Other columns are ignored."""
-    lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_describe_lines, "doc_id long, line int, line_id long, bits long, size int"), "lines")
+    lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_describe_lines, _SCHEMA), "lines")
     first = F.min(F.struct("doc_id", "line")).alias("first")
-    distinct = stored(lines.groupBy("line_id").agg(first, F.min("bits").alias("bits"), F.max("size").alias("size"), F.count("*").alias("n")), "distinct-lines")
-
-    # The more lines there are, the more blocks have to agree, so that unrelated lines seldom meet.
-    blocks = MOST_BITS + 2
-    while distinct.count() * 8 > 2 ** (64 * (blocks - MOST_BITS) / blocks) and blocks < 10:
-        blocks += 1
-    entries = distinct.where(F.col("size") >= LEAST_SIZE).select("line_id", F.explode(F.array(*_block_keys(blocks))).alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("line_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    meetings = entries.join(hubs, "key").where("line_id != b").select(F.col("line_id").alias("a"), "b").distinct()
+    distinct = stored(lines.groupBy("line_id").agg(first, F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("size", "letters0", "letters1", *_KEYS))), "distinct-lines")
+
+    # Every line meets the first and the last one of those that share a sampled run.
+    entries = distinct.select("line_id", F.explode(F.array(*_KEYS)).alias("key")).where("key != 0")
+    hubs = entries.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
+    meetings = entries.join(hubs, "key").select(F.col("line_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    meetings = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    shape = distinct.select("line_id", "size", "letters0", "letters1")
+    meetings = meetings.join(shape.alias("x"), F.col("a") == F.col("x.line_id")).join(shape.alias("y"), F.col("b") == F.col("y.line_id"))
+    meetings = meetings.where(_may_be_similar("x", "y") & ((F.col("shared") > 1) | (F.col("x.size") < LONG_SIZE))).select("a", "b")
     families = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("family"))
 
     placed = assign_blocks(families.join(distinct.select(F.col("line_id").alias("id"), F.col("size").alias("weight")), "id"))
-    members = distinct.withColumnRenamed("line_id", "id").join(placed, "id")
-    members = members.select(F.col("first.doc_id").alias("doc_id"), F.struct(F.col("first.line").alias("line"), "id", "bits", "blocks").alias("m"))
+    members = distinct.withColumnRenamed("line_id", "id").join(placed.join(families, "id"), "id")
+    members = members.select(F.col("first.doc_id").alias("doc_id"), F.struct(F.col("first.line").alias("line"), "id", "family", "letters0", "letters1", "blocks").alias("m"))
     wanted = members.groupBy("doc_id").agg(F.collect_list("m").alias("members"))
     texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
     texts = texts.select(F.explode(with_value(F.split("text", "\n"), lambda t: F.transform("members", lambda m: F.struct(m.alias("m"), F.get(t, m["line"]).alias("text"))))).alias("x"))
-    items = texts.select("x.m.id", "x.m.bits", "x.text", F.explode("x.m.blocks").alias("block"))
+    items = texts.select("x.m.id", "x.m.family", "x.m.letters0", "x.m.letters1", "x.text", F.explode("x.m.blocks").alias("block"))
     links = items.groupBy("block").applyInArrow(_linked_lines, "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "line_id")

@@ -141,6 +141,19 @@ def test_lines_with_other_numbers_stay(spark):
     assert [tuple(r) for r in found] == [(3, 0, 2, 0)]
 
 
+def test_similar_lines_are_found(spark):
+    lines, similar = [], {}
+    for k in range(600):
+        words = prose(rng.randint(5, 50)).split()
+        at = rng.randrange(len(words))
+        changed = words[:at] + [rng.choice(WORDS) if k % 2 else words[at][:-1] + "z"] + words[at + 1 :]
+        lines += [" ".join(words), " ".join(changed)]
+        if line_dedup.edit_similarity(*lines[-2:]) >= 0.9:
+            similar[2 * k + 1] = 2 * k
+    found = {r["doc_id"]: r["first_doc"] for r in line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert found.items() <= similar.items() and len(found) >= 0.97 * len(similar)
+
+
 def test_licenses(spark, empty):
     own = "Copyright (c) 2020 Somebody\n" + LICENSES[0][1].upper().replace("SUBLICENSE", "sublicence").replace(",", " ,")
     docs = spark.createDataFrame([(1, own), (2, "text\nReleased under the MIT licence"), (3, None), (4, "")], "doc_id long, text string")
