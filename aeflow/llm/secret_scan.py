@@ -74,6 +74,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+#: Parts of a label that are ranked apart.
+PARTS = 64
+
 #: Shapes that settle what a finding is. They label findings for training where no reviewed ones exist.
 SECRET_SHAPES = rf"^\W*({_KEY_SHAPES})\W*$|({_NAMED_VALUE})|({_URL_LOGIN})|({_URL_KEY})"
 HARMLESS_SHAPES = r"^\W*([^@\s]+@[^@\s]+\.[a-zA-Z]+|[0-9]{1,3}(\.[0-9]{1,3}){3}|[0-9][0-9 .,:/-]*|https?://.+|[0-9]{4}-[0-9]{2}-[0-9]{2}.*)\W*$"
@@ -92,6 +95,15 @@ def label_by_shape(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("is_secret", F.when(_is_settled(), 1.0).when(harmless, 0.0)).where("is_secret IS NOT NULL")
 
 
+def _first_per_label(labelled: DataFrame, most: int) -> DataFrame:
+    """The ``most`` findings of either label with the smallest hash, ranked first within parts of a label, so that no task sorts a whole label."""
+    order = F.xxhash64("doc_id", "word_at"), F.col("doc_id"), F.col("word_at")
+    parts = labelled.withColumn("part", F.pmod(F.hash("doc_id", "word_at"), F.lit(PARTS)))
+    for keys in (["is_secret", "part"], ["is_secret"]):
+        parts = parts.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("place") <= most)
+    return parts.drop("part", "place")
+
+
 def remove_false_positives(candidates: DataFrame, labelled: DataFrame, per_class: int = 5000) -> DataFrame:
     """``candidates`` that a random forest takes for secrets, with ``score`` (the forest's probability).
     Those that are secrets by their format stay whatever their score.
@@ -99,8 +111,7 @@ def remove_false_positives(candidates: DataFrame, labelled: DataFrame, per_class
     The forest learns from ``labelled`` (candidates with is_secret), a bounded sample: the
     ``per_class`` findings of either label with the smallest hash. Without findings of both labels
     there is nothing to learn, and every candidate stays with a null score."""
-    first = Window.partitionBy("is_secret").orderBy(F.xxhash64("doc_id", "word_at"), "doc_id", "word_at")
-    sample = stored(labelled.withColumn("place", F.row_number().over(first)).where(F.col("place") <= per_class).drop("place"), "labelled-findings")
+    sample = stored(_first_per_label(labelled, per_class), "labelled-findings")
     if sample.select("is_secret").distinct().count() < 2:
         return candidates.select("doc_id", "word_at", "candidate", F.lit(None).cast("double").alias("score"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -197,6 +197,14 @@ def test_secrets(spark, empty):
     assert secret_scan.find_candidates(empty.withColumnRenamed("source", "path")).count() == 0
 
 
+def test_training_findings_are_ranked_in_parts(spark):
+    labelled = spark.range(3000).selectExpr("id AS doc_id", "0 AS word_at", "CAST(id % 2 AS double) AS is_secret")
+    chosen = secret_scan._first_per_label(labelled, 40)
+    ranked = sorted(labelled.withColumn("h", F.xxhash64("doc_id", "word_at")).collect(), key=lambda r: r["h"])
+    assert {r["doc_id"] for r in chosen.collect()} == {r["doc_id"] for label in (0, 1) for r in [r for r in ranked if r["is_secret"] == label][:40]}
+    assert "part" in re.findall(r"Window \[row_number.*", chosen._jdf.queryExecution().optimizedPlan().toString())[-1]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = {1: None, 2: "x" * 99, 3: "x" * 99, 4: "é" * 500, 5: "é" * 500, 6: "y" * 3_000_000, 7: "WARC/1.1\r\n\r\n" * 20}
     table = spark.createDataFrame([(k, None if k == 4 else f"http://a.example/{k} b", h) for k, h in pages.items()], "page_id long, url string, html string")
