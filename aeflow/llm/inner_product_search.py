@@ -15,30 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeflow.llm.storage import stored
+from aeflow.llm.vectors import as_matrix, is_usable, whole_products, whole_steps
 from aeflow.sources.tables import read_table
 
 #: Vectors in a block, and queries that meet a block together.
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
-#: Largest sum of products that floating-point numbers add up exactly.
-_EXACT = 2.0**53
 
 _BLOCKS = pa.schema([("longest", pa.float64()), ("ids", pa.binary()), ("vectors", pa.binary())])
 
 
-def _usable(vector: str) -> Column:
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return F.col(vector).isNotNull() & (F.size(vector) > 0) & ~F.exists(vector, bad)
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
-    ends = np.diff(vectors.offsets.to_numpy())
-    row = np.repeat(np.arange(len(vectors)), ends)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(ends) - ends, ends)] = vectors.flatten().to_numpy()
-    return out
-
-
 def _blocks(vectors: DataFrame, width: int, size: int) -> DataFrame:
     """``vectors`` (vec_id, vector, length) in blocks of neighbouring length, about ``size`` in each."""
 
@@ -48,7 +34,7 @@ def _blocks(vectors: DataFrame, width: int, size: int) -> DataFrame:
             for at in range(0, len(batch), size):
                 part = batch.slice(at, size)
                 ids.append(part["vec_id"].to_numpy())
-                rows.append(_matrix(part["vector"], width))
+                rows.append(as_matrix(part["vector"], width))
                 if sum(map(len, ids)) >= size:
                     yield block(ids, rows)
                     ids, rows = [], []
@@ -71,7 +57,7 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     def run(batches):
         total = np.zeros((width, width))
         for batch in batches:
-            matrix = _matrix(batch["vector"], width)
+            matrix = as_matrix(batch["vector"], width)
             total += matrix.T @ matrix
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(list(total))], ["row", "sums"])
 
@@ -83,13 +69,6 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(products)[1][:, ::-1]
 
 
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whole-number inner products of the rows of ``a`` and ``b``; beyond 2^63 they do not fit a long."""
-    if np.sqrt((a**2).sum(axis=1).max() * (b**2).sum(axis=1).max()) < _EXACT:
-        return (a @ b.T).astype(np.int64)
-    return a.astype(np.int64) @ b.T.astype(np.int64)
-
-
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -122,7 +101,7 @@ def _search(rotation, k: int):
             columns = np.flatnonzero(possible.any(axis=0))
             if not len(columns):
                 continue
-            scores, possible, own = _products(queries[some], vectors[columns]), possible[:, columns], ids[columns]
+            scores, possible, own = whole_products(queries[some], vectors[columns]), possible[:, columns], ids[columns]
             for q, (line, allowed) in enumerate(zip(scores, possible)):
                 allowed = np.flatnonzero(allowed & (line >= least[at + q]))
                 if len(allowed) > k:
@@ -141,9 +120,9 @@ def largest_inner_products(vectors: DataFrame, queries: Column, k: int = 20) ->
 
     Takes vec_id (unique) and vector (array<double> of whole numbers; a shorter vector is filled with
     zeros). Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id. Rows
-    whose vector is null, empty, or holds a null or non-finite component take no part. With fewer
+    whose vector is null or holds a null or non-finite component take no part. With fewer
     than ``k`` other rows, all are returned."""
-    usable = vectors.where(_usable("vector")).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"), queries.alias("asks"))
+    usable = vectors.where(is_usable("vector")).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"), queries.alias("asks"))
     usable = usable.withColumn("length", F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
     usable = stored(usable, "vectors")
     width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
@@ -193,5 +172,4 @@ def _with_thresholds(asked: DataFrame, least: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products of every twentieth embedding with all others, on components in steps of 1/64."""
     table = read_table(spark, data_dir, "embeddings")
-    steps = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(x * 64).cast("double")))
-    return largest_inner_products(table.select("vec_id", steps.alias("vector")), F.col("vec_id") % 20 == 0)
+    return largest_inner_products(table.select("vec_id", whole_steps("embedding", 64).alias("vector")), F.col("vec_id") % 20 == 0)

@@ -222,7 +222,8 @@ def test_inner_products(spark, monkeypatch):
     monkeypatch.setattr(inner_product_search, "BLOCK_VECTORS", 50)
     values = np.random.default_rng(3).integers(-40, 40, (300, 12)).astype(float)
     values[100:200] = values[100]
-    rows = [(k, v.tolist()) for k, v in enumerate(values)] + [(400, None), (420, []), (440, [1.0, None]), (460, [float("nan")])]
+    values[299] = 0
+    rows = [(k, v.tolist()) for k, v in enumerate(values[:299])] + [(299, []), (400, None), (440, [1.0, None]), (460, [float("nan")])]
     found = inner_product_search.largest_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<double>"), F.col("vec_id") % 20 == 0, 7)
     expected = []
     for q in range(0, 300, 20):
