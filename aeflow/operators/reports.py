@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aeflow.schemas import DRUG_ENTRY_SCHEMA, LANDED_REPORT_SCHEMA, REACTION_ENTRY_SCHEMA
+from aeflow.schemas import DRUG_ENTRY_SCHEMA, LANDED_REPORT_SCHEMA, REACTION_ENTRY_SCHEMA, REPORT_SCHEMA
 
 PARSED = "report"
 IS_OBJECT = "is_object"
@@ -46,12 +46,16 @@ def parse_reports(raw: DataFrame, text_col: str = "record_json") -> DataFrame:
 
     The text is read as the only element of a JSON array, which rejects trailing text, joined
     objects and other text that the parser would accept up to the end of a first value. A field of
-    an unexpected type is NULL; text that is not one JSON object gives a NULL report. The report
-    comes out of a generator, so that later filters on its fields do not parse the text again.
+    an unexpected type is NULL; text that is not one JSON object gives a NULL report. A list with an
+    element that is not an object comes back as NULL, so reports without a drug or reaction list are
+    read once more with the elements as text. The report comes out of a generator, so that later
+    filters on its fields do not parse the text again.
     """
-    found = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), T.ArrayType(LANDED_REPORT_SCHEMA), STRICT_JSON)
-    only = F.transform(F.array(found), lambda elements: F.when(F.size(elements) == 1, elements[0]))
-    return raw.select("*", F.explode(F.transform(only, _typed)).alias(PARSED)).withColumn(IS_OBJECT, F.col(PARSED).isNotNull())
+    read = lambda schema: F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    whole = lambda r: r["patient"]["drug"].isNotNull() & r["patient"]["reaction"].isNotNull()
+    again = F.transform(read(LANDED_REPORT_SCHEMA), _typed)[0]
+    report = lambda found: F.when(F.size(found) == 1, F.when(whole(found[0]), found[0]).otherwise(again))
+    return raw.select("*", F.explode(F.transform(F.array(read(REPORT_SCHEMA)), report)).alias(PARSED)).withColumn(IS_OBJECT, F.col(PARSED).isNotNull())
 
 
 def report_id() -> Column:

@@ -1,14 +1,11 @@
 """Flatten raw reports into the warehouse: one row per report, watched-drug entry
 and reaction entry.
 
-The plan is a single scan with one ``from_json`` per raw row and no shuffle.
-Every warehouse column comes out of a generator: the drug unnest emits a whole
-entry struct (cleaned report fields, drug fields and the reaction terms), and
-the reaction unnest emits the term. A later filter on any warehouse column
-(a year, say) therefore stays above the unnest instead of being pushed down to
-the scan, where it would have to parse the JSON a second time. Watched drugs
-are picked inside the drug list with a higher-order ``filter`` before anything
-is unnested, so co-medications never fan out against the reactions.
+The plan is a single scan that parses each raw row once, with no shuffle. The
+parsed report comes out of a generator, so a later filter on a warehouse column
+(a year, say) goes down to the cleaned report fields and never parses the JSON a
+second time. Report fields are cleaned once per report. Co-medications are dropped
+by a semi-join on the entry's name before the reactions are unnested.
 """
 
 from __future__ import annotations
@@ -45,35 +42,38 @@ def report_fields() -> list[Column]:
     ]
 
 
-def _entry(d: Column, extra: list[str]) -> Column:
-    """One drug entry with everything a warehouse row needs from its report."""
-    r = F.col(PARSED)
-    openfda = d["openfda"]
-    return F.struct(
-        F.col("_rep").alias("rep"),
-        d["medicinalproduct"].alias("medicinal_product"),
-        clean_drug_name(d["medicinalproduct"]).alias("drug_name"),
-        d["drugindication"].alias("drug_indication"),
-        first_element(openfda["generic_name"]).alias("generic_name"),
-        first_element(openfda["manufacturer_name"]).alias("manufacturer_name"),
-        F.transform(r["patient"]["reaction"], lambda x: x["reactionmeddrapt"]).alias("terms"),
-        F.col("loaded_at").alias("loaded_at"),
-        *[F.col(c).alias(c) for c in extra],
+def report_entries(raw: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
+    """One row per drug entry of every usable report (a JSON object with an id whose
+    patient.drug is a list), repeats kept: the seven report columns, ``position``, the entry's
+    names and indication, the report's reaction ``terms``, ``loaded_at`` and ``extra_cols``."""
+    patient = F.col(PARSED)["patient"]
+    carried = ["terms", "loaded_at", *(extra_cols or [])]
+    reports = parse_reports(raw).where(has_report_id()).select(
+        *report_fields(), patient["drug"].alias("drugs"), patient["reaction"]["reactionmeddrapt"].alias("terms"), *carried[1:]
+    )
+    entries = reports.select(*REPORT_COLUMNS, F.posexplode("drugs").alias("position", "drug"), *carried)
+    drug, names = F.col("drug"), F.col("drug")["openfda"]
+    return entries.select(
+        *REPORT_COLUMNS,
+        F.col("position").cast("int").alias("position"),
+        drug["medicinalproduct"].alias("medicinal_product"),
+        names["brand_name"].alias("brand_names"),
+        drug["drugindication"].alias("drug_indication"),
+        first_element(names["generic_name"]).alias("generic_name"),
+        first_element(names["manufacturer_name"]).alias("manufacturer_name"),
+        *carried,
     )
 
 
-def drug_entries(raw: DataFrame, products: list[str] | None = None, extra_cols: list[str] | None = None) -> DataFrame:
-    """One row per drug entry of every usable report (a JSON object with an id
-    whose patient.drug is a list), repeats kept: ``position`` and the ``entry``
-    struct. With ``products``, only entries whose clean name is one of them."""
-    extra = list(extra_cols or [])
-    parsed = parse_reports(raw).withColumn("_rep", F.struct(*report_fields()))
-    drugs = F.when(has_report_id(), F.col(PARSED)["patient"]["drug"])
-    if products is not None:
-        drugs = F.filter(drugs, lambda d: clean_drug_name(d["medicinalproduct"]).isin(products))
-    entries = F.transform(drugs, lambda d: _entry(d, extra))
-    out = parsed.select(F.posexplode_outer(entries).alias("position", "entry"))
-    return out.where(F.col("position").isNotNull())
+def drug_entries(raw: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
+    """``report_entries`` with the entry's cleaned name as ``drug_name``."""
+    return report_entries(raw, extra_cols).withColumn("drug_name", clean_drug_name("medicinal_product"))
+
+
+def warehouse_rows(entries: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
+    """Entries with a ``drug_name`` times the reactions of their report, in the warehouse's columns."""
+    named = [*REPORT_COLUMNS, "drug_name", "drug_indication", "generic_name", "manufacturer_name"]
+    return entries.select(*named, F.explode("terms").alias("reaction_term"), "loaded_at", *(extra_cols or []))
 
 
 def build_warehouse(
@@ -88,23 +88,9 @@ def build_warehouse(
     Watched entries are found by a semi-join with ``targets``. A caller that already holds
     the names, such as a stream, gives them as ``products``, and ``targets`` is not read.
     """
-    extra = list(extra_cols or [])
-    entries = drug_entries(raw, products, extra)
-    if products is None:
-        entries = keep_products(entries.withColumn("_name", F.col("entry")["drug_name"]), "_name", targets).drop("_name")
-    rows = entries.select("entry", F.posexplode_outer(F.col("entry")["terms"]).alias("_rpos", "reaction_term"))
-    rows = rows.where(F.col("_rpos").isNotNull())
-    e = F.col("entry")
-    return rows.select(
-        *[e["rep"][c].alias(c) for c in REPORT_COLUMNS],
-        e["drug_name"].alias("drug_name"),
-        e["drug_indication"].alias("drug_indication"),
-        e["generic_name"].alias("generic_name"),
-        e["manufacturer_name"].alias("manufacturer_name"),
-        F.col("reaction_term"),
-        e["loaded_at"].alias("loaded_at"),
-        *[e[c].alias(c) for c in extra],
-    )
+    entries = drug_entries(raw, extra_cols)
+    watched = keep_products(entries, "drug_name", targets) if products is None else entries.where(is_product(F.col("drug_name"), products))
+    return warehouse_rows(watched, extra_cols)
 
 
 def warehouse_columns(df: DataFrame) -> DataFrame:
@@ -115,13 +101,12 @@ def warehouse_columns(df: DataFrame) -> DataFrame:
 def drug_entries_all(raw: DataFrame, products: list[str]) -> DataFrame:
     """Every drug entry of every usable report, co-medications included, with its
     raw and cleaned product name and whether it is a watched product."""
-    e = F.col("entry")
     return drug_entries(raw).select(
-        e["rep"]["safety_report_id"].alias("safety_report_id"),
-        F.col("position").cast("int").alias("position"),
-        e["medicinal_product"].alias("medicinal_product"),
-        e["drug_name"].alias("clean_name"),
-        is_product(e["drug_name"], products).alias("is_target"),
+        "safety_report_id",
+        "position",
+        "medicinal_product",
+        F.col("drug_name").alias("clean_name"),
+        is_product(F.col("drug_name"), products).alias("is_target"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 _S = T.StringType()
 OPENFDA_SCHEMA = T.StructType(
     [
+        T.StructField("brand_name", T.ArrayType(_S)),
         T.StructField("generic_name", T.ArrayType(_S)),
         T.StructField("manufacturer_name", T.ArrayType(_S)),
     ]
@@ -22,27 +23,16 @@ DRUG_ENTRY_SCHEMA = T.StructType(
     ]
 )
 REACTION_ENTRY_SCHEMA = T.StructType([T.StructField("reactionmeddrapt", _S)])
-# A report as it is first read: each drug and reaction entry is still JSON text.
-LANDED_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("safetyreportid", _S),
-        T.StructField("safetyreportversion", _S),
-        T.StructField("receivedate", _S),
-        T.StructField("primarysourcecountry", _S),
-        T.StructField("serious", _S),
-        T.StructField(
-            "patient",
-            T.StructType(
-                [
-                    T.StructField("patientonsetage", _S),
-                    T.StructField("patientsex", _S),
-                    T.StructField("drug", T.ArrayType(_S)),
-                    T.StructField("reaction", T.ArrayType(_S)),
-                ]
-            ),
-        ),
-    ]
-)
+
+def _report_schema(drug: T.DataType, reaction: T.DataType) -> T.StructType:
+    patient = T.StructType([T.StructField("patientonsetage", _S), T.StructField("patientsex", _S), T.StructField("drug", T.ArrayType(drug)), T.StructField("reaction", T.ArrayType(reaction))])
+    scalars = ["safetyreportid", "safetyreportversion", "receivedate", "primarysourcecountry", "serious"]
+    return T.StructType([*(T.StructField(name, _S) for name in scalars), T.StructField("patient", patient)])
+
+
+REPORT_SCHEMA = _report_schema(DRUG_ENTRY_SCHEMA, REACTION_ENTRY_SCHEMA)
+# A report whose drug and reaction entries are still JSON text.
+LANDED_REPORT_SCHEMA = _report_schema(_S, _S)
 
 RAW_SCHEMA = T.StructType(
     [
