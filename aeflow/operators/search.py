@@ -5,36 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeflow.functions.cleaning import mentions_word
-from aeflow.operators.reports import IS_OBJECT, PARSED, parse_reports, report_id
-
+from aeflow.operators.names import longest_name, word_runs
+from aeflow.operators.reports import PARSED, parse_reports, report_id
 
 #: Parts of a term that are capped on their own before the term is.
 SALTS = 32
 
 
-def _names(product: str):
-    """Predicate on a drug entry: its product name mentions ``product``."""
-    return lambda d: mentions_word(d["medicinalproduct"], product)
-
-
-def search_by_product(raw: DataFrame, products: list[str]) -> DataFrame:
-    """For each product, the distinct report texts with a drug entry whose
+def search_by_product(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """For each of ``products`` (product), the distinct report texts with a drug entry whose
     product name contains it as a whole word, case-insensitively.
 
-    Each raw row is parsed where it lies and tested against every product in one
-    projection; only rows that match some product go on to the de-duplication,
-    which is combined map-side, so the shuffle carries only matching texts.
+    Each raw row is parsed where it lies, and the runs of words in its product names are looked up
+    in the product list by a hash join, so the work does not depend on the number of products. Only
+    rows that match go on to the de-duplication, which is combined map-side.
     """
-    parsed = parse_reports(raw.select("record_json"))
-    drugs = F.col(PARSED)["patient"]["drug"]
-    hits = F.array(*[F.when(F.exists(drugs, _names(p)), F.lit(p)) for p in products])
-    matched = parsed.where(F.col(IS_OBJECT) & drugs.isNotNull()).select(
-        F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("term"),
-        report_id().alias("safety_report_id"),
-        F.col("record_json"),
-    )
-    return matched.distinct()
+    patient = F.col(PARSED)["patient"]
+    names = F.array_distinct(F.coalesce(patient["drug"]["medicinalproduct"], F.array().cast("array<string>")))
+    runs = F.array_distinct(F.flatten(F.transform(names, lambda n: F.coalesce(word_runs(n, longest_name(products)), F.array().cast("array<string>")))))
+    found = parse_reports(raw.select("record_json")).select(F.explode(runs).alias("run"), report_id().alias("safety_report_id"), "record_json")
+    wanted = products.where("product IS NOT NULL").select(F.col("product").alias("term")).distinct()
+    return found.join(wanted, F.col("run") == F.col("term")).select("term", "safety_report_id", "record_json").distinct()
 
 
 def cap_per_term(matches: DataFrame, cap: int = 500) -> DataFrame:

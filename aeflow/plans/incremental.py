@@ -125,6 +125,7 @@ def upsert_reports(raw: DataFrame, products: list[str], store: TableStore, max_b
     if todo.batches:
         report_table(store).merge(_batch_winners(todo.rows, products).select(*REPORT_COLUMNS, "loaded_at"))
         _record_mark(store, REPORT_MARKS, todo)
+        report_table(store).fold_if_due()
     return UpsertResult(read_report_table(store), todo.batches)
 
 
@@ -135,51 +136,3 @@ def read_report_table(store: TableStore) -> DataFrame:
         return store.spark.createDataFrame([], schema)
     return table.read().select(*REPORT_COLUMNS)
 
-
-# Reference SQL (DuckDB, over ae_raw and ae_targets) of the merged report table:
-# per report id, the report columns of the winning record among the records that
-# yield warehouse rows (latest batch, then highest version, then greatest text).
-UPSERT_REPORTS_SQL = """
-WITH objects AS (
-    SELECT record_json, loaded_at FROM ae_raw
-    WHERE CASE WHEN json_valid(record_json) THEN json_type(record_json) = 'OBJECT' ELSE false END
-),
-usable AS (
-    SELECT record_json, loaded_at, json_extract_string(record_json, '$.safetyreportid') AS safety_report_id,
-           json_extract(record_json, '$.patient.drug') AS drugs,
-           CASE WHEN json_type(json_extract(record_json, '$.patient.reaction')) = 'ARRAY'
-                THEN json_array_length(json_extract(record_json, '$.patient.reaction')) ELSE 0 END AS n_reactions
-    FROM objects
-    WHERE json_extract_string(record_json, '$.safetyreportid') IS NOT NULL
-      AND json_type(json_extract(record_json, '$.patient.drug')) = 'ARRAY'
-),
-entries AS (
-    SELECT record_json, loaded_at, safety_report_id, n_reactions,
-           upper(trim(split_part(json_extract_string(unnest(json_extract(drugs, '$[*]')), '$.medicinalproduct'), ' ', 1), '. ')) AS clean_name
-    FROM usable
-),
-yielding AS (
-    SELECT DISTINCT record_json, loaded_at, safety_report_id FROM entries
-    WHERE n_reactions > 0 AND clean_name IN (SELECT product FROM ae_targets)
-),
-ranked AS (
-    SELECT *, row_number() OVER (
-        PARTITION BY safety_report_id
-        ORDER BY loaded_at DESC,
-                 coalesce(CASE WHEN regexp_full_match(trim(json_extract_string(record_json, '$.safetyreportversion')), '[+-]?[0-9]+')
-                               THEN TRY_CAST(trim(json_extract_string(record_json, '$.safetyreportversion')) AS INTEGER) END, 1) DESC,
-                 record_json DESC) AS rn
-    FROM yielding
-),
-winners AS (SELECT record_json, safety_report_id FROM ranked WHERE rn = 1),
-dated AS (
-    SELECT *, CASE WHEN regexp_full_match(trim(json_extract_string(record_json, '$.receivedate')), '[0-9]{8}')
-                   THEN TRY_CAST(try_strptime(trim(json_extract_string(record_json, '$.receivedate')), '%Y%m%d') AS DATE) END AS receive_date
-    FROM winners
-)
-SELECT safety_report_id, receive_date, CAST(year(receive_date) AS INTEGER) AS receive_year,
-       json_extract_string(record_json, '$.primarysourcecountry') AS source_country,
-       CASE json_extract_string(record_json, '$.serious') WHEN '1' THEN 'Serious' WHEN '2' THEN 'Non-serious' ELSE 'Unknown' END AS seriousness,
-       TRY_CAST(round(TRY_CAST(trim(json_extract_string(record_json, '$.patient.patientonsetage')) AS DECIMAL(38, 18)), 0) AS INTEGER) AS patient_age,
-       CASE json_extract_string(record_json, '$.patient.patientsex') WHEN '1' THEN 'Male' WHEN '2' THEN 'Female' ELSE 'Unknown' END AS patient_sex
-FROM dated"""

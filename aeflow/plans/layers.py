@@ -74,13 +74,20 @@ def refresh_gold_layer(wh: DataFrame, store: TableStore, drugs_bounded: bool = T
     if not violations.isEmpty():
         log.error("gold layer not refreshed: key checks failed")
         return GoldRefresh(violations, False, gold)
-    # Conform each table to its declared schema (column order, names and types).
-    drugs = store.replace(DRUGS_TABLE, gold.drugs.to(DRUG_DIM_SCHEMA))
-    reports = store.replace(REPORTS_TABLE, gold.reports.to(REPORT_DIM_SCHEMA))
-    fact = store.replace(REACTIONS_TABLE, gold.fact.to(REACTION_FACT_SCHEMA))
-    view = G.analysis_view(fact, reports, drugs, drugs_bounded)
-    view.createOrReplaceTempView(view_name)
-    return GoldRefresh(violations, True, Gold(drugs, reports, fact, view))
+    # Each table in its declared schema (column order, names and types).
+    store.replace_all(
+        {DRUGS_TABLE: gold.drugs.to(DRUG_DIM_SCHEMA), REPORTS_TABLE: gold.reports.to(REPORT_DIM_SCHEMA), REACTIONS_TABLE: gold.fact.to(REACTION_FACT_SCHEMA)}
+    )
+    stored = stored_gold(store, drugs_bounded)
+    stored.view.createOrReplaceTempView(view_name)
+    return GoldRefresh(violations, True, stored)
+
+
+def stored_gold(store: TableStore, drugs_bounded: bool = True) -> Gold:
+    """The stored star schema and the view over it, all from the same refresh."""
+    tables = store.read_all([DRUGS_TABLE, REPORTS_TABLE, REACTIONS_TABLE])
+    drugs, reports, fact = tables[DRUGS_TABLE], tables[REPORTS_TABLE], tables[REACTIONS_TABLE]
+    return Gold(drugs, reports, fact, G.analysis_view(fact, reports, drugs, drugs_bounded))
 
 
 @dataclass

@@ -3,7 +3,7 @@
 A merge appends its rows; reading picks the greatest row of each key. The work of a merge thus
 depends on its own rows, not on the table. Because the rule is a maximum, merging rows twice
 changes nothing and the order of merges does not matter, which makes retries and restarts safe.
-``fold`` rewrites the table with the winners alone.
+``fold`` rewrites the table with the winners alone, once enough rows are superseded.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from aeflow.plans.store import TableStore
 
 #: Micro-batches between two folds of a table that a stream merges into.
 BATCHES_PER_FOLD = 100
+#: Stored rows per key from which a merge folds the table.
+FOLD_FACTOR = 2
 
 
 def greatest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
@@ -38,6 +40,13 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> None:
         self.store.append(self.name, greatest_per_key(rows, self.key, self.rank))
 
+    def fold_if_due(self) -> None:
+        """Fold the table when at least half of its rows are superseded, so that its size follows its keys."""
+        stored = self.store.read(self.name)
+        rows, keys = stored.agg(F.count(F.lit(1)), F.approx_count_distinct(F.struct(*self.key))).first()
+        if rows > FOLD_FACTOR * keys:
+            self.fold()
+
     def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a stream's micro-batch, and fold the table now and then."""
         self.merge(rows)
@@ -46,6 +55,7 @@ class KeyedTable:
 
     def fold(self) -> None:
         self.store.replace(self.name, self.read())
+        self.store.remove_superseded()
 
     def exists(self) -> bool:
         return self.store.exists(self.name)

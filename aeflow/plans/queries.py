@@ -293,13 +293,13 @@ def cross_term_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_reports_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.operators.search import search_by_product
 
-    return search_by_product(_raw(spark, data_dir), products_of(spark, data_dir))
+    return search_by_product(_raw(spark, data_dir), read_table(spark, data_dir, "ae_targets"))
 
 
 def cap_reports_per_term(spark: SparkSession, data_dir: str) -> DataFrame:
     from aeflow.operators.search import cap_per_term, search_by_product
 
-    return cap_per_term(search_by_product(_raw(spark, data_dir), products_of(spark, data_dir)), 500)
+    return cap_per_term(search_by_product(_raw(spark, data_dir), read_table(spark, data_dir, "ae_targets")), 500)
 
 
 def drug_name_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

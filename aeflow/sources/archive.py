@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeflow.functions.cleaning import load_time_literal
+from aeflow.operators.reports import STRICT_JSON
 
 ARCHIVE_SCHEMA = "term string, position int, record_json string"
 
@@ -44,9 +45,11 @@ def replay_files(archive: DataFrame, loaded_at) -> tuple[DataFrame, DataFrame]:
 
     Returns (rows, invalid_terms): one row per element of each valid JSON array
     (term, 0-based position, element as JSON text, ``loaded_at``), and the terms
-    whose current file is not a valid JSON array (they give no rows).
+    whose current file is not a valid JSON array (they give no rows). The file is read as
+    the only element of an array, which rejects trailing text and joined arrays.
     """
-    files = current_files(archive).withColumn("_elements", F.from_json("content", "array<string>"))
+    found = F.from_json(F.concat(F.lit("["), "content", F.lit("]")), "array<array<string>>", STRICT_JSON)
+    files = current_files(archive).withColumn("_elements", F.transform(F.array(found), lambda arrays: F.when(F.size(arrays) == 1, arrays[0]))[0])
     invalid = files.where(F.col("_elements").isNull()).select("term", "file_name")
     rows = files.select("term", F.posexplode("_elements").alias("position", "record_json")).select(
         "term",

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeflow.functions.cleaning import load_time_literal
-
+from aeflow.operators.reports import STRICT_JSON
 from aeflow.schemas import PAGE_BODY_SCHEMA
 
 DEFAULT_CAP = 500
@@ -45,7 +46,8 @@ def read_pages(pages: DataFrame, cap: int = DEFAULT_CAP, page_size: int = DEFAUL
     aligned = latest.where((F.col("skip") >= 0) & (F.col("skip") % F.lit(page_size) == 0))
     idx = (F.col("skip") / F.lit(page_size)).cast("long")
     candidates = aligned.withColumn("idx", idx).where(F.col("idx") < F.lit(cap))
-    results = F.when(F.col("status") == 200, F.from_json("body", PAGE_BODY_SCHEMA)["results"])
+    body = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(PAGE_BODY_SCHEMA), STRICT_JSON)
+    results = F.transform(F.array(body), lambda bodies: F.when((F.col("status") == 200) & (F.size(bodies) == 1), bodies[0]["results"]))[0]
     parsed = candidates.select("term", "idx", "status", results.alias("results"))
     n = F.coalesce(F.size("results"), F.lit(0))
     is_end = (F.col("status") != 200) | (n == 0)

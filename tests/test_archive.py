@@ -69,3 +69,14 @@ def test_replay_from_a_folder_of_array_files(spark):
     got = sorted((r["term"], r["position"], json.loads(r["record_json"])["safetyreportid"]) for r in rows.collect())
     assert got == [("ALPHA", 0, "1"), ("ALPHA", 1, "2")]
     assert [r["term"] for r in invalid.collect()] == ["BETA"]
+
+
+def test_texts_that_are_no_json_array_are_listed(spark):
+    # Made-up file texts that a lenient parser would accept.
+    bad = ["[{'a': 1}]", '[{"a": 1}] x', '[{"a": NaN}]', '[{"a": 1}][{"a": 2}]', '[{"a": 1}], [{"a": 2}]', '{"a": 1}', "", "null"]
+    texts = [*bad, "[]", ' [{"a": 1}, 5, null]\n']
+    files = [(f"{k}.json", str(k), dt.datetime(2026, 1, 1), text) for k, text in enumerate(texts)]
+    archive = spark.createDataFrame(files, "file_name string, term string, written_at timestamp_ntz, content string")
+    rows, invalid = AR.replay_files(archive, dt.datetime(2026, 4, 1))
+    assert sorted(int(r["term"]) for r in invalid.collect()) == list(range(len(bad)))
+    assert [(r["term"], r["position"]) for r in rows.collect()] == [("9", 0), ("9", 1), ("9", 2)]

@@ -86,3 +86,30 @@ def test_full_refresh_command_fails_on_key_violations(spark, sf001):
 
     spark.conf.set("aeflow.store.dir", tempfile.mkdtemp(prefix="cli-"))
     assert main(["full-refresh", "--data", sf001]) == 1
+
+
+def test_a_stop_between_two_writes_leaves_the_old_star(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    L.refresh_gold_layer(_warehouse(spark, GOOD), store)
+    rows = lambda: sorted(map(tuple, L.stored_gold(store).view.drop("reaction_id").collect()))
+    before = rows()
+    first = {**GOOD[0], "safetyreportid": "A0", "patient": {"drug": [{"medicinalproduct": "AAA"}], "reaction": [{"reactionmeddrapt": "Rash"}]}}
+    shifted = _warehouse(spark, [*GOOD, first]).withColumn("drug_name", F.when(F.col("drug_name") == "ALPHA", "ZETA").otherwise(F.col("drug_name")))
+    write = type(spark.range(1).write).parquet
+    for stop_at in range(3):
+        written = []
+
+        def stopping(writer, path, *args, **kwargs):
+            if "version-" in path and len(written) == stop_at:
+                raise RuntimeError("stopped")
+            written.append(path)
+            return write(writer, path, *args, **kwargs)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(type(spark.range(1).write), "parquet", stopping)
+            try:
+                L.refresh_gold_layer(shifted, store)
+            except RuntimeError:
+                pass
+        assert len(written) == stop_at and rows() == before
+    assert L.refresh_gold_layer(shifted, store).written and rows() != before

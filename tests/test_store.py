@@ -65,3 +65,31 @@ def test_hourly_batches_in_any_time_zone(spark, tmp_path, zone):
         assert sorted(r[0] for r in I.read_report_table(store).select("safety_report_id").collect()) == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_tables_replaced_together_change_together(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace_all({"a": spark.range(2), "b": spark.range(3)})
+    stops = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_all({"a": spark.range(7), "b": stops})
+    assert {name: _ids(df) for name, df in store.read_all(["a", "b"]).items()} == {"a": [0, 1], "b": [0, 1, 2]}
+
+
+def test_superseded_versions_are_removed_and_current_ones_stay(spark, tmp_path):
+    earlier = TableStore(spark, str(tmp_path)).replace("t", spark.range(1))
+    store = TableStore(spark, str(tmp_path))
+    results = [store.replace("t", spark.range(k, k + 2)) for k in range(5)]
+    assert len(store.remove_superseded()) == 3
+    assert _ids(store.read("t")) == [4, 5] and _ids(results[3]) == [3, 4]
+    assert _ids(earlier) == [0]  # another run's version
+    assert store.remove_superseded() == [] and len(list((tmp_path / "t").iterdir())) == 3
+
+
+def test_repeated_merges_keep_the_table_small(spark, tmp_path):
+    table = KeyedTable(TableStore(spark, str(tmp_path)), "k", ["key"], ["version"])
+    for version in range(9):
+        table.merge(spark.createDataFrame([(key, version) for key in range(20)], "key int, version int"))
+        table.fold_if_due()
+    assert table.store.read("k").count() <= 60
+    assert {tuple(r) for r in table.read().collect()} == {(key, 8) for key in range(20)}
