@@ -262,9 +262,35 @@ def latest_reports(reports: DataFrame, n: int = 5) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *reports.columns)
 
 
-def view_preview(view: DataFrame, n: int = 5) -> DataFrame:
-    """A few rows of the view for a first look; which rows is not defined."""
-    return view.limit(n)
+def view_figures(view: DataFrame, products: list[str]) -> DataFrame:
+    """The figures of the profile analysis in one table: rows per product, seriousness shares, date range, rows per year
+    and product, and the share of the top reactions. Columns that a section does not use are NULL."""
+    kinds = {"label": "string", "drug_name": "string", "rank": "int", "value": "double", "day": "date"}
+
+    def section(name: str, rows: DataFrame, **columns) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), *(columns.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()))
+
+    def per_product(matrix: DataFrame) -> DataFrame:
+        cells = F.array(*(F.struct(F.lit(p).alias("drug_name"), F.col(p).cast("double").alias("value")) for p in products))
+        return matrix.select("*", F.explode(cells).alias("cell"))
+
+    cell = {"drug_name": F.col("cell.drug_name"), "value": F.col("cell.value")}
+    counts = view.agg(*(F.count(F.when(F.col("drug_name") == p, F.lit(1))).alias(p) for p in products))
+    dates = F.array(*(F.struct(F.lit(label).alias("label"), F.col(f"{label}_report").alias("day")) for label in ("earliest", "latest")))
+    sections = [
+        section("seriousness", seriousness_distribution(view), label=F.col("seriousness"), value=F.col("share")),
+        section("date_range", receive_date_range(view).select(F.inline(dates)), label=F.col("label"), day=F.col("day")),
+    ]
+    if products:
+        sections += [
+            section("drug_rows", per_product(counts), **cell),
+            section("year_rows", per_product(year_drug_pivot(view, products)), label=F.col("receive_year"), **cell),
+            section("reaction_share", per_product(reaction_share_matrix(view, products)), label=F.col("reaction_term"), rank=F.col("rank"), **cell),
+        ]
+    figures = sections[0]
+    for rows in sections[1:]:
+        figures = figures.union(rows)
+    return figures
 
 
 def profile(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def high_water_mark(store: TableStore, marks_table: str):
     return store.read(marks_table).agg(F.max("high_water")).first()[0]
 
 
-def _record_mark(store: TableStore, marks_table: str, done: Pending) -> None:
+def record_mark(store: TableStore, marks_table: str, done: Pending) -> None:
     mark = store.spark.range(1).select(load_time_literal(done.last).alias("high_water"), F.lit(done.raw_rows).cast("long").alias("raw_rows"))
     store.append(marks_table, mark.withColumn("recorded_at", F.localtimestamp()))
 
@@ -84,7 +84,7 @@ def append_new_batches(
     if todo.batches:
         rows = warehouse_columns(build_warehouse(todo.rows, targets, products)).withColumn(BATCH_COLUMN, batch_key())
         store.replace_partitions(INCREMENTAL_WAREHOUSE, rows, [BATCH_COLUMN])
-        _record_mark(store, WAREHOUSE_MARKS, todo)
+        record_mark(store, WAREHOUSE_MARKS, todo)
     return AppendResult(read_incremental_warehouse(store), todo.batches)
 
 
@@ -124,7 +124,7 @@ def upsert_reports(raw: DataFrame, products: list[str], store: TableStore, max_b
     todo = pending(raw.select("record_json", "loaded_at"), high_water_mark(store, REPORT_MARKS), max_batches)
     if todo.batches:
         report_table(store).merge(_batch_winners(todo.rows, products).select(*REPORT_COLUMNS, "loaded_at"))
-        _record_mark(store, REPORT_MARKS, todo)
+        record_mark(store, REPORT_MARKS, todo)
         report_table(store).fold_if_due()
     return UpsertResult(read_report_table(store), todo.batches)
 

@@ -7,6 +7,8 @@ session's shared checkpoint folder, in a sub-folder specific to ``data_dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from aeflow.plans.store import TableStore
 from aeflow.session import checkpointed, work_root
 from aeflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 WATCHED_DRUG = "ZORBANIL"
 #: View over a fresh build, whether or not its keys hold; a checked refresh registers its own.
 BUILT_VIEW = "built_analysis_view"
@@ -171,9 +175,12 @@ def _gold(spark: SparkSession, data_dir: str) -> L.Gold:
 
 
 def build_analysis_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _gold(spark, data_dir).view
-    view.createOrReplaceTempView(BUILT_VIEW)
-    return view
+    """The analysis view over a fresh build. A repeated report id multiplies its rows, so the size is logged first."""
+    gold = _gold(spark, data_dir)
+    rows, reports = G.view_counts(gold.fact, gold.reports, gold.drugs).select("total_rows").first()[0], gold.reports.count()
+    log.info("the analysis view will have %d rows over %d report rows", rows, reports)
+    gold.view.createOrReplaceTempView(BUILT_VIEW)
+    return gold.view
 
 
 def report_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +229,7 @@ def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.view_preview(_gold(spark, data_dir).view)
+    return G.view_preview(materialized_warehouse(spark, data_dir))
 
 
 def view_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,10 +481,10 @@ def stream_pages_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seriousness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the seriousness model on the analysis rows; returns held-out metrics."""
+    """Train the seriousness model on the analysis view; returns held-out metrics."""
     from aeflow.operators.classifier import train_seriousness
 
-    return train_seriousness(warehouse(spark, data_dir)).metrics
+    return train_seriousness(gold_from_latest_versions(spark, data_dir)).metrics
 
 
 def reaction_profile_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
