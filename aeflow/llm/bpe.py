@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from aeflow.sources.tables import read_table
 
-#: Encoded words and checked token pairs that a task keeps for its next texts; beyond it, it starts afresh.
+#: Encoded words and checked token pairs that a task keeps for its next texts; beyond it, it keeps the words of its present texts.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_PAIRS = 1_000_000
 #: Characters of text that are encoded together (a longer text alone).
@@ -105,8 +105,11 @@ class WordTrie:
             del last[shared:]
             for end in range(shared + 1, len(text) + 1):
                 start, token = end - 1, None
-                while start >= 0 and (ending := text[start:end]) in endings:
-                    token = endings[ending]
+                while start >= 0:
+                    token = endings.get(text[start:end], _NEVER)
+                    if token is _NEVER:
+                        token = None
+                        break
                     if token is not None:
                         if not start:
                             break
@@ -147,9 +150,10 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The token ids of each text."""
         pieces = [self._pieces(text) for text in texts]
-        new = set(chain.from_iterable(pieces)).difference(self.known)
+        used = set(chain.from_iterable(pieces))
+        new = used.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = dict(self.special), set(chain.from_iterable(pieces)).difference(self.special)
+            self.known = self.special | {piece: self.known[piece] for piece in used.difference(new)}
         words = {piece: self._words(piece) for piece in new}
         ids = self.trie.encode(set(chain.from_iterable(words.values())))
         for piece, own in words.items():

@@ -72,17 +72,20 @@ RULES = {
 def judge_hosts(measured: DataFrame) -> DataFrame:
     """(host, host_rate, host_kept): the highest shrunk failure rate over the rules, and whether the host is kept.
 
-    For each rule, a beta prior is fitted to the rates of all hosts by their mean and variance. A
-    host's rate counts as observed on top of the prior, so a host with few documents stays near the mean."""
+    For each rule, a beta prior is fitted to the rates of all hosts by their mean and by the part of their variance
+    that the drawing of few documents does not explain. A host's rate counts as observed on top of the prior, so a
+    host with few documents stays near the mean."""
     named = measured.where("host IS NOT NULL")
     hosts = named.groupBy("host").agg(F.count("*").alias("n"), *(F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()))
     hosts = stored(hosts, "host-failures")
-    rates = hosts.agg(*(f(F.col(name) / F.col("n")).alias(f"{name}_{f.__name__}") for name in RULES for f in (F.avg, F.var_samp))).first()
+    rates = hosts.agg(*(f(F.col(name) / F.col("n")).alias(f"{name}_{f.__name__}") for name in RULES for f in (F.avg, F.var_samp)), F.avg(1 / F.col("n")).alias("drawn")).first()
     shrunk = []
     for name in RULES:
         mean, variance = rates[f"{name}_avg"] or 0.0, rates[f"{name}_var_samp"] or 0.0
         spread = mean * (1 - mean)
-        weight = min(max(spread / variance - 1, 1.0), 1000.0) if variance > 0 else 1000.0
+        drawn = rates["drawn"] or 1.0  # the variance of hosts with one rate is this share of the spread
+        between = variance - drawn * spread
+        weight = min(max((1 - drawn) * spread / between - 1, 1.0), 1000.0) if between > 1e-12 else 1000.0
         shrunk.append((F.col(name) + mean * weight) / (F.col("n") + weight))
     return hosts.select("host", F.greatest(*shrunk).alias("host_rate")).withColumn("host_kept", F.col("host_rate") <= MOST_FAILURES)
 

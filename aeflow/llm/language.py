@@ -39,11 +39,13 @@ _BUCKETS = 1 << 13
 NOISE_SCORE = 0.65
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """Bucket of the three bytes from each byte on; A-Z count as a-z, and white space, digits and symbols as one."""
+def _trigrams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bucket of the three bytes from each byte on; A-Z count as a-z, and white space, digits and symbols as one.
+    Nothing is read beyond the end of a text (``ends``)."""
     code = _CODES[data].astype(np.uint32)
-    code = np.r_[code, np.zeros(2, np.uint32)]
-    joined = code[:-2] | code[1:-1] << np.uint32(8) | code[2:] << np.uint32(16)
+    second, third = np.r_[code[1:], np.uint32(0)][: len(code)], np.r_[code[2:], np.zeros(2, np.uint32)][: len(code)]
+    second[ends[ends > 0] - 1] = third[ends[ends > 0] - 1] = third[ends[ends > 1] - 2] = 0
+    joined = code | second << np.uint32(8) | third << np.uint32(16)
     return (joined * np.uint32(2654435761)) >> np.uint32(32 - 13)
 
 
@@ -54,7 +56,8 @@ _CODES[65:91] = np.arange(97, 123)
 
 
 def _profile(text: str) -> np.ndarray:
-    counts = np.bincount(_trigrams(np.frombuffer(text.encode(), np.uint8)), minlength=_BUCKETS).astype(np.float64)
+    data = np.frombuffer(text.encode(), np.uint8)
+    counts = np.bincount(_trigrams(data, np.array([len(data)])), minlength=_BUCKETS).astype(np.float64)
     return np.sqrt(counts / max(1.0, counts.sum()))
 
 
@@ -95,7 +98,7 @@ class LanguageModel:
         margins = np.zeros((len(texts), len(machines)))
         weights = np.array(machines).reshape(len(machines), _BUCKETS + 1)
         for row, data, offsets in text_slices(texts):
-            buckets = _trigrams(data)
+            buckets = _trigrams(data, offsets[1:])
             of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
             keys, counts = np.unique(of * _BUCKETS + buckets, return_counts=True)
             of, buckets = keys // _BUCKETS, keys % _BUCKETS
@@ -127,8 +130,7 @@ def noise_like(texts: list[str], most: int = 300) -> list[str]:
     order = random.Random(0)
     noise = []
     for k, text in enumerate(texts[:: max(1, len(texts) // most)][:most]):
-        letters = list(text[:2000])
-        order.shuffle(letters)
+        letters = order.sample(text, min(len(text), 2000))
         if k % 2:
             few = 0.1 if k % 4 == 1 else 0.0
             letters = [order.choice("0123456789 #|") if c.isalpha() and order.random() >= few else c for c in letters]

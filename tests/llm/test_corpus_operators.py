@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,13 @@ def test_host_quality(docs, texts, empty, spark):
     assert host_quality.judge_documents(empty.withColumnRenamed("source", "host")).count() == 0
 
 
+def test_one_bad_document_does_not_condemn_its_host(spark):
+    rows = [(k, prose(5 if k % 12 == 0 else 40), f"host{k}") for k in range(300)]  # hosts of one document
+    rows += [(k, prose(5 if k < 320 else 40), f"large{k % 2}") for k in range(300, 380)]
+    found = host_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, host string")).collect()
+    assert all(r["kept"] != r["base_failed"] for r in found)
+
+
 def test_mix_meets_its_targets(docs, empty):
     rows = mixing.schedule_documents(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == docs.count() and all(r["taken"] <= 2 * r["size"] for r in rows)
@@ -124,6 +132,15 @@ def test_language_of_held_out_texts(spark, empty):
     assert sorted(r["doc_id"] for r in language.keep_identified(unlabelled).collect()) == list(range(160))
 
 
+def test_language_does_not_depend_on_neighbours(spark):
+    rows = [(k, " ".join(rng.choice(stems) for _ in range(20)), code) for k, (code, stems) in enumerate([("en", ["the", "with"]), ("de", ["der", "mit"]), ("fr", ["les", "avec"])] * 20)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["th", "the", "", "a", "mi", "é", "avec", "x" * 50]
+    for order in itertools.islice(itertools.permutations(texts), 0, 40_000, 997):
+        together = dict(zip(order, zip(*model.predict(pa.array(order)))))
+        assert all(together[t] == next(zip(*model.predict(pa.array([t])))) for t in texts)
+
+
 def test_repeated_lines(spark, empty):
     long = prose(60)
     near = " ".join(long.split()[:-1] + ["ab"])
