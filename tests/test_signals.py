@@ -24,7 +24,7 @@ LOADS = [dt.datetime(2026, 1, day) for day in range(1, 7)]
 
 def landed_report():
     drugs = [{"medicinalproduct": d, "openfda": {"brand_name": ["Other", "some other"]}} for d in rng.choices(DRUGS, k=rng.randint(0, 3))]
-    weights = [60 if any(d["medicinalproduct"] == "ALPHA" for d in drugs) else 1, 2, 1, 1, 1]
+    weights = [60 if any((d["medicinalproduct"] or "").upper().startswith("ALPHA") for d in drugs) else 1, 2, 1, 1, 1]
     reactions = [{"reactionmeddrapt": t} for t in rng.choices(TERMS, weights, k=rng.randint(0, 3))]
     report = {"safetyreportid": f"R{rng.randint(1, 220)}", "safetyreportversion": str(rng.randint(1, 3)), "serious": rng.choice("12"), "patient": {"drug": drugs, "reaction": reactions}}
     if rng.random() < 0.05:
