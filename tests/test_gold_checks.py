@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from aeflow.operators import gold as G
 from aeflow.operators import quality as Q
 from aeflow.operators.targets import product_list
 from aeflow.operators.warehouse import build_warehouse, warehouse_columns
@@ -113,3 +114,12 @@ def test_a_stop_between_two_writes_leaves_the_old_star(spark, tmp_path, monkeypa
                 pass
         assert len(written) == stop_at and rows() == before
     assert L.refresh_gold_layer(shifted, store).written and rows() != before
+
+
+def test_preview_holds_the_first_rows_of_the_view(spark):
+    wh = _warehouse(spark, [*GOOD, CONFLICT])
+    view = sorted(map(tuple, L.build_gold(wh).view.collect()), key=str)
+    for n in (1, 3, 50):
+        rows = sorted(map(tuple, G.view_preview(wh, n).collect()), key=str)
+        assert len(rows) == min(n, len(view))
+        assert all(rows.count(row) <= view.count(row) for row in rows)
