@@ -1,9 +1,11 @@
 """Near-duplicate lines across a corpus: all but the first occurrence of a line are removed.
 
 Lines are compared without case, punctuation and repeated space. Equal ones are one line, however
-short. Longer distinct lines meet where they share one of a few sampled runs of letters, and only if
-their counts of letters allow the least similarity. Lines that meet are verified by their edit
-similarity, and linked lines form groups.
+short. Unlike ones meet through a SimHash fingerprint: the distinct words of a line stand in the
+order of their hashes, and each block of the fingerprint is the SimHash of a few neighbouring
+words. A changed word alters only the blocks around it, so by the pigeonhole principle similar lines
+keep a block in common. All lines that share a block are compared by their edit similarity, and linked
+lines form groups.
 """
 
 from __future__ import annotations
@@ -13,65 +15,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeflow.llm.blocks import assign_blocks
 from aeflow.llm.columns import with_value
 from aeflow.llm.components import connected_components
 from aeflow.llm.storage import stored
 from aeflow.llm.words import _powers, mix, text_slices, word_hashes
 from aeflow.sources.tables import read_table
 
-#: Characters of the shortest lines that are compared with similar ones. Shorter ones have to be equal.
-LEAST_SIZE = 20
 #: Least edit similarity of linked lines.
 LEAST_SIMILARITY = 0.9
-#: Bytes of a run of letters, and how many runs are sampled from a line.
-RUN_BYTES, SAMPLED = 12, 10
-#: Lines of this size or more have to share two sampled runs: their counts of letters tell them apart less well.
-LONG_SIZE = 64
-_KEYS = [f"key{k}" for k in range(SAMPLED)]
+#: Words of a block. In a line of up to ALL_BUT_ONE words, a block leaves out one word instead.
+BLOCK_WORDS, ALL_BUT_ONE = 4, 7
+#: A line of more than EVERY_WORD distinct words has a block from each of SPREAD places of the hash order on, a shorter one from each word on.
+EVERY_WORD, SPREAD = 12, 8
+#: Lines that are compared in one task at a time.
+GROUP_LINES = 4000
 
 #: Normalised bytes: letters in lower case, ASCII punctuation as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[:48] = _NORMAL[58:65] = _NORMAL[91:97] = _NORMAL[123:128] = 32
 _NORMAL[65:91] += 32
 
-_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()), ("size", pa.int32()), ("letters0", pa.int64()), ("letters1", pa.int64()), *((k, pa.int64()) for k in _KEYS)])
-_SCHEMA = "doc_id long, line int, line_id long, size int, letters0 long, letters1 long, " + ", ".join(f"{k} long" for k in _KEYS)
-
-
-def _sampled_runs(text: np.ndarray, line: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each line, the runs of RUN_BYTES bytes with the smallest hashes, one for each remainder of the hash; 0 where there is none.
-
-    ``line`` is the line of each byte of ``text``. Similar lines share most of their runs, and so
-    most likely some sampled one. Lines of very different sizes get different keys for one run."""
-    found = np.full(len(sizes) * SAMPLED, np.iinfo(np.uint64).max)
-    n = len(text) - RUN_BYTES + 1
-    if n > 0:
-        run = text.astype(np.uint64)
-        for k in (1, 2):
-            run = run[:-k] | run[k:] << np.uint64(8 * k)
-        hashes = mix(mix(run[:n] | run[4 : n + 4] << np.uint64(32)) + run[8 : n + 8])
-        inside = line[:n] == line[RUN_BYTES - 1 :]
-        hashes = hashes[inside]
-        np.minimum.at(found, line[:n][inside] * SAMPLED + (hashes % np.uint64(SAMPLED)).astype(np.int64), hashes)
-    found = found.reshape(-1, SAMPLED)
-    none = (found == np.iinfo(np.uint64).max) | (sizes < LEAST_SIZE)[:, None]
-    sizes = np.log(np.maximum(sizes, 1))[:, None] / 0.3 + (found >> np.uint64(11)) / 2.0**53  # each run has limits of its own
-    return np.where(none, np.uint64(0), mix(found + sizes.astype(np.uint64)))
+_LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("line_id", pa.int64()), ("blocks", pa.list_(pa.int64()))])
+_SCHEMA = "doc_id long, line int, line_id long, blocks array<long>"
+_WORD_BITS = np.uint64(36)
+
+
+def _split_characters(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``text`` with a space around each character of three or more bytes, which makes it a word: many scripts set no spaces."""
+    wide = text >= 0xE0
+    if not wide.any():
+        return text, offsets
+    at = np.flatnonzero(wide)
+    at = np.sort(np.r_[at, at + np.where(text[at] < 0xF0, 3, 4)])
+    split = np.insert(text, np.minimum(at, len(text)), 32)
+    return split, np.r_[offsets[:-1] + np.searchsorted(at, offsets[:-1]), len(split)]
+
+
+def simhash_blocks(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blocks of each line's fingerprint, and how many each line has. ``counts`` has the words of each line.
+
+    A line with one distinct word has none."""
+    lines = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    words = np.sort(lines << _WORD_BITS | hashes >> (np.uint64(64) - _WORD_BITS))
+    words = words[np.r_[True, words[1:] != words[:-1]]]
+    line = (words >> _WORD_BITS).astype(np.int64)
+    words &= (np.uint64(1) << _WORD_BITS) - np.uint64(1)
+    distinct = np.bincount(line, minlength=len(counts))
+    first = np.cumsum(distinct) - distinct
+    place = words * np.uint64(SPREAD) >> _WORD_BITS
+    begins = np.r_[True, (place[1:] != place[:-1]) | (line[1:] != line[:-1])]
+    at = np.flatnonzero((distinct[line] > 1) & (begins | (distinct[line] <= EVERY_WORD)))
+    line, words = line[at], mix(words + np.uint64(1))
+    n, first = distinct[line], first[line]
+    size = np.where(n <= ALL_BUT_ONE, n - 1, BLOCK_WORDS)
+
+    # For each of the 64 bits, count the words that set it: one, two and four are the digits of these counts.
+    one = two = four = np.zeros(len(at), np.uint64)
+    for k in range(max(BLOCK_WORDS, ALL_BUT_ONE - 1)):
+        word = np.where(k < size, words[first + (at - first + k) % n], np.uint64(0))
+        one, carry = one ^ word, one & word
+        two, carry = two ^ carry, two & carry
+        four = four | carry
+    half = (size + 1) // 2
+    bits = np.where(half == 1, one | two | four, np.where(half == 2, two | four, four | two & one))
+    return mix(bits + size.astype(np.uint64)), np.bincount(line, minlength=len(counts))
 
 
 def _describe_lines(batches):
-    """Each line with a word: its place, a hash of its normalised words in order, its characters, counts of letters and sampled runs."""
+    """Each line with a word: its place, a hash of its normalised words in order, and its blocks, once for equal lines of a batch."""
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
+        parts = []
         for row, data, offsets in text_slices(batch["text"]):
-            ends = np.flatnonzero(data == 10) + 1
-            starts = np.unique(np.r_[offsets[:-1], ends])
+            starts = np.unique(np.r_[offsets[:-1], np.flatnonzero(data == 10) + 1])
             starts = starts[starts < len(data)]
             if not len(starts):
                 continue
-            normal = _NORMAL[data]
-            hashes, _, firsts = word_hashes(normal, np.r_[starts, len(data)])
+            hashes, _, firsts = word_hashes(*_split_characters(_NORMAL[data], np.r_[starts, len(data)]))
             counts = np.diff(firsts)
             line = np.flatnonzero(counts)
             if not len(line):
@@ -81,29 +101,27 @@ def _describe_lines(batches):
             firsts, counts = firsts[:-1][line], counts[line]
             place = np.arange(len(hashes)) - np.repeat(firsts, counts)
             line_ids = mix(np.add.reduceat(hashes * _powers(int(counts.max()))[place], firsts))
-
-            of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(data)]))
-            kept = normal != 32
-            kept[1:] |= normal[:-1] != 32
-            text, of = normal[kept], of[kept]
-            last = (text != 32) & (np.r_[text[1:], 0] & 0xC0 != 0x80)  # the last byte of each character
-            letters = np.bincount(of[last] * 16 + (text[last] & 15), minlength=16 * len(starts)).reshape(-1, 16)
-            sizes = letters.sum(axis=1)[line] + counts - 1
-            letters = np.minimum(letters[line], 255).astype(np.uint8).view(np.int64)
-            again = np.full(len(starts), -1)
-            again[line] = np.arange(len(line))
-            wordy = again[of] >= 0
-            keys = _sampled_runs(text[wordy], again[of[wordy]], sizes).view(np.int64)
-            columns = doc_ids[row + doc[line]], number[line].astype(np.int32), line_ids.view(np.int64), sizes.astype(np.int32), *letters.T, *keys.T
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], schema=_LINES)
-
-
-def _may_be_similar(a: str, b: str):
-    """True unless the sizes or the counts of letters of two lines rule out the least similarity: an edit changes two counts by one."""
-    count = lambda side, k: F.shiftrightunsigned(F.col(f"{side}.letters{k // 8}"), 8 * (k % 8)).bitwiseAND(F.lit(255))
-    changed = sum((F.abs(count(a, k) - count(b, k)) for k in range(1, 16)), F.abs(count(a, 0) - count(b, 0)))
-    longer = F.greatest(f"{a}.size", f"{b}.size")
-    return (F.least(f"{a}.size", f"{b}.size") >= longer * LEAST_SIMILARITY - 1e-6) & (changed <= 2 * (1 - LEAST_SIMILARITY) * longer + 1e-6)
+            parts.append((doc_ids[row + doc[line]], number[line].astype(np.int32), line_ids.view(np.int64), *simhash_blocks(hashes, counts)))
+        if not parts:
+            continue
+        docs, numbers, line_ids, blocks, counts = map(np.concatenate, zip(*parts))
+        new = np.zeros(len(line_ids), bool)
+        new[np.unique(line_ids, return_index=True)[1]] = True
+        blocks, counts = blocks[np.repeat(new, counts)], counts * new
+        blocks = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(blocks.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(numbers), pa.array(line_ids), blocks], schema=_LINES)
+
+
+def _common_start(a: str, b: str) -> int:
+    """How many first letters of ``a``, the shorter text, ``b`` shares."""
+    low, high = 0, len(a)
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
@@ -114,6 +132,13 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
         return 1.0
     if not a or len(a) < least * len(b):
         return 0.0
+    longest = len(b)
+    start = _common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _common_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    if not a:
+        return 1 - len(b) / longest
     where: dict[str, int] = {}
     for k, c in enumerate(a):
         where[c] = where.get(c, 0) | 1 << k
@@ -126,16 +151,19 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
         edits += (grows >> last & 1) - (falls >> last & 1)
         grows, falls = grows << 1 | 1, falls << 1
         more, less = (falls | ~(level | grows)) & full, grows & level & full
-    return 1 - edits / len(b)
+    return 1 - edits / longest
 
 
 def _linked_lines(table: pa.Table) -> pa.Table:
-    """Links between the lines of each family in a block, at most one fewer than lines: pairs that are connected already are skipped."""
-    table = table.sort_by("family")
-    ids, families = table["id"].to_numpy(), table["family"].to_numpy()
-    letters = np.c_[table["letters0"].to_numpy(), table["letters1"].to_numpy()].view(np.uint8).astype(np.int16)
-    texts = [" ".join(_normal_text(t or "").split()) for t in table["text"].to_pylist()]
-    most = 2 * (1 - LEAST_SIMILARITY) * np.array([len(t) for t in texts]) + 1e-6
+    """Links between similar lines that share a block, at most one fewer than lines: pairs that are connected already are skipped."""
+    table = table.sort_by("block")
+    blocks = table["block"].to_numpy()
+    ids, firsts, items = np.unique(table["line_id"].to_numpy(), return_index=True, return_inverse=True)
+    texts = [" ".join(_normal_text(t or "").split()) for t in table["text"].take(pa.array(firsts)).to_pylist()]
+    sizes = np.array([len(t) for t in texts])
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) & 15
+    letters = np.bincount(np.repeat(np.arange(len(texts)), sizes) * 16 + letters, minlength=16 * len(texts)).reshape(-1, 16).astype(np.int32)
+    most = 2 * (1 - LEAST_SIMILARITY) * sizes + 1e-6  # an edit changes two counts of letters by one
     group = list(range(len(ids)))
 
     def top(k: int) -> int:
@@ -145,14 +173,25 @@ def _linked_lines(table: pa.Table) -> pa.Table:
         return k
 
     links = []
-    ends = np.r_[np.flatnonzero(families[1:] != families[:-1]) + 1, len(ids)]
+    ends = np.r_[np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)]
     for start, end in zip(np.r_[0, ends[:-1]], ends):
-        for a in range(start, end - 1):
-            changed = np.abs(letters[a + 1 : end] - letters[a]).sum(axis=1)
-            for b in np.flatnonzero(changed <= np.maximum(most[a + 1 : end], most[a])) + a + 1:
-                if top(a) != top(b) and edit_similarity(texts[a], texts[b], LEAST_SIMILARITY) >= LEAST_SIMILARITY:
-                    group[top(b)] = top(a)
-                    links.append((ids[a], ids[b]))
+        rest = items[start:end]
+        while len(rest) > 1:
+            reached, rest = [rest[0]], rest[1:]
+            while reached and len(rest):  # a line that is linked leaves the rest, so large groups of copies take few comparisons
+                a = reached.pop()
+                near = np.flatnonzero(np.abs(letters[rest] - letters[a]).sum(axis=1) <= np.maximum(most[rest], most[a]))
+                joined = []
+                for k in near:
+                    b = rest[k]
+                    if top(a) != top(b):
+                        if edit_similarity(texts[a], texts[b], LEAST_SIMILARITY) < LEAST_SIMILARITY:
+                            continue
+                        group[top(b)] = top(a)
+                        links.append((ids[a], ids[b]))
+                    joined.append(k)
+                reached.extend(rest[joined])
+                rest = np.delete(rest, joined)
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -160,6 +199,23 @@ def _normal_text(text: str) -> str:
     return _NORMAL[np.frombuffer(text.encode(), np.uint8)].tobytes().decode()
 
 
+def _meetings(lines: DataFrame) -> DataFrame:
+    """(line_id, meetings): for each line that shares a block, the blocks to compare it in and the task group of each.
+
+    Of blocks with the same lines one is enough. The lines of a common block are cut into parts, and every two parts meet in a task group."""
+    entries = lines.select("line_id", F.explode("blocks").alias("block")).repartition("block")
+    members = F.sum(F.shiftright(F.xxhash64("line_id"), 32)).alias("members")
+    shared = entries.groupBy("block").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), members).where("low != high")
+    shared = stored(shared.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "n"), "shared-blocks")
+    groups = max(1, 2 * (shared.where(F.col("n") <= GROUP_LINES // 2).agg(F.sum("n")).first()[0] or 0) // GROUP_LINES)
+    parts = F.ceil(F.col("n") / (GROUP_LINES // 2)).alias("parts")
+    met = entries.join(shared.select("block", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+    others = F.expr("filter(sequence(0L, parts - 1), x -> x != part)")
+    cut = F.transform(others, lambda other: F.xxhash64("block", F.least("part", other), F.greatest("part", other)))
+    tasks = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("block"), F.lit(groups)))).otherwise(cut)
+    return met.groupBy("line_id").agg(F.collect_set(F.struct("block", tasks.alias("tasks"))).alias("meetings"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id, a unique long, and text) that repeat an earlier one, exactly or nearly.
 
@@ -167,27 +223,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     by doc_id and line, of the group. A line without a word is never a repeated one. A null
     or empty text has none. Other columns are ignored."""
     lines = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_describe_lines, _SCHEMA), "lines")
-    first = F.min(F.struct("doc_id", "line")).alias("first")
-    distinct = stored(lines.groupBy("line_id").agg(first, F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("size", "letters0", "letters1", *_KEYS))), "distinct-lines")
-
-    # Every line meets the first and the last one of those that share a sampled run.
-    entries = distinct.select("line_id", F.explode(F.array(*_KEYS)).alias("key")).where("key != 0")
-    hubs = entries.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low != high")
-    meetings = entries.join(hubs, "key").select(F.col("line_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    meetings = meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
-    shape = distinct.select("line_id", "size", "letters0", "letters1")
-    meetings = meetings.join(shape.alias("x"), F.col("a") == F.col("x.line_id")).join(shape.alias("y"), F.col("b") == F.col("y.line_id"))
-    meetings = meetings.where(_may_be_similar("x", "y") & ((F.col("shared") > 1) | (F.col("x.size") < LONG_SIZE))).select("a", "b")
-    families = connected_components(meetings).select(F.col("node").alias("id"), F.col("component").alias("family"))
-
-    placed = assign_blocks(families.join(distinct.select(F.col("line_id").alias("id"), F.col("size").alias("weight")), "id"))
-    members = distinct.withColumnRenamed("line_id", "id").join(placed.join(families, "id"), "id")
-    members = members.select(F.col("first.doc_id").alias("doc_id"), F.struct(F.col("first.line").alias("line"), "id", "family", "letters0", "letters1", "blocks").alias("m"))
-    wanted = members.groupBy("doc_id").agg(F.collect_list("m").alias("members"))
-    texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id")
-    texts = texts.select(F.explode(with_value(F.split("text", "\n"), lambda t: F.transform("members", lambda m: F.struct(m.alias("m"), F.get(t, m["line"]).alias("text"))))).alias("x"))
-    items = texts.select("x.m.id", "x.m.family", "x.m.letters0", "x.m.letters1", "x.text", F.explode("x.m.blocks").alias("block"))
-    links = items.groupBy("block").applyInArrow(_linked_lines, "a long, b long")
+    distinct = stored(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    wanted = _meetings(lines).join(distinct, "line_id")
+    wanted = wanted.groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "line_id", "meetings")).alias("wanted"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
+    texts = texts.select(F.explode(with_value(F.split("text", "\n"), lambda t: F.transform("wanted", lambda w: F.struct(w.alias("w"), F.get(t, w["line"]).alias("text"))))).alias("x"))
+    met = texts.select("x.w.line_id", "x.text", F.explode("x.w.meetings").alias("m")).select("line_id", "text", "m.block", F.explode("m.tasks").alias("task"))
+    links = met.groupBy("task").applyInArrow(_linked_lines, "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "line_id")
     grouped = distinct.join(linked, "line_id", "left").withColumn("group", F.coalesce("component", "line_id"))
@@ -207,12 +249,13 @@ def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines; a document with no word left is dropped, one that had none before stays."""
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("removed_lines"))
+    lines = max(docs.columns, key=len) + "_lines"  # a name that no column has
+    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias(lines))
     rest = with_value(
         F.split("text", "\n"),
-        lambda t: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(t) - 1), "removed_lines"), lambda k: F.get(t, k)), "\n"),
+        lambda t: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(t) - 1), lines), lambda k: F.get(t, k)), "\n"),
     )
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest)
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(rest)
     cut = docs.join(removed, "doc_id", "left").withColumn("text", text)
-    cut = cut.where(F.col("removed_lines").isNull() | F.col("text").rlike(r"[^ \t-\r]"))
+    cut = cut.where(F.col(lines).isNull() | F.col("text").rlike(r"[^ \t-\r]"))
     return cut.select(*(F.char_length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))

@@ -171,6 +171,45 @@ def test_similar_lines_are_found(spark):
     assert found.items() <= similar.items() and len(found) >= 0.97 * len(similar)
 
 
+def test_similar_lines_of_common_phrases_are_found(spark):
+    phrases = [prose(3) for _ in range(40)]
+    lines = []
+    for _ in range(300):
+        text = " ".join(rng.choice(phrases) for _ in range(rng.randint(2, 12)))
+        at = rng.choice([k for k, c in enumerate(text) if c != " "])
+        lines += [text, text[:at] + "z" + text[at + 1 :]]
+    groups = {r["doc_id"]: r["first_doc"] for r in line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert sum(groups.get(k, k) == groups.get(k + 1, k + 1) for k in range(0, 600, 2)) >= 0.97 * 300
+    linked = list(range(600))
+    for a, b in itertools.combinations(range(600), 2):
+        if linked[a] != linked[b] and line_dedup.edit_similarity(lines[a], lines[b], 0.9) >= 0.9:
+            low, high = sorted((linked[a], linked[b]))
+            linked = [low if g == high else g for g in linked]
+    assert all(linked[k] == linked[first] for k, first in groups.items())
+
+
+def test_edit_similarity():
+    def plain(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return 1 - row[-1] / max(len(a), len(b), 1)
+
+    for _ in range(500):
+        a, b = ("".join(rng.choice("abc") for _ in range(rng.randint(0, 12))) for _ in range(2))
+        assert line_dedup.edit_similarity(a, b) == plain(a, b)
+
+
+def test_large_groups_of_similar_lines_are_split(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "GROUP_LINES", 40)
+    base = prose(20)
+    texts = [f"{base} {k}\n{base}" for k in range(300)]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, removed_lines string")
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: f"{base} 0"}
+
+
 def test_licenses(spark, empty):
     own = "Copyright (c) 2020 Somebody\n" + LICENSES[0][1].upper().replace("SUBLICENSE", "sublicence").replace(",", " ,")
     docs = spark.createDataFrame([(1, own), (2, "text\nReleased under the MIT licence"), (3, None), (4, "")], "doc_id long, text string")
