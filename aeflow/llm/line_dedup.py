@@ -125,7 +125,7 @@ def _common_start(a: str, b: str) -> int:
 
 
 def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
-    """1 - edits / length of the longer text, by bit-parallel dynamic programming; 0 where the lengths alone rule out ``least``."""
+    """1 - edits / length of the longer text, by bit-parallel dynamic programming; 0 as soon as ``least`` is out of reach."""
     if len(a) > len(b):
         a, b = b, a
     if not b:
@@ -142,18 +142,61 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     where: dict[str, int] = {}
     for k, c in enumerate(a):
         where[c] = where.get(c, 0) | 1 << k
+    allowed = (1 - least) * longest + len(b) - len(a) + 1e-6  # edits between beginnings of the same length
     full, last = (1 << len(a)) - 1, len(a) - 1
     more, less, edits = full, 0, len(a)  # where the column grows or falls from one letter of ``a`` to the next
-    for c in b:
+    for k, c in enumerate(b, 1):
         same = where.get(c, 0)
         level = (((same & more) + more) ^ more) | same | less
         grows, falls = less | ~(level | more) & full, more & level
         edits += (grows >> last & 1) - (falls >> last & 1)
         grows, falls = grows << 1 | 1, falls << 1
         more, less = (falls | ~(level | grows)) & full, grows & level & full
+        if not k & 31 and k <= len(a):
+            start = (1 << k) - 1
+            if k + (more & start).bit_count() - (less & start).bit_count() > allowed:
+                return 0.0
     return 1 - edits / longest
 
 
+def are_similar(a: str, b: str) -> bool:
+    """Whether the edit similarity is at least LEAST_SIMILARITY.
+
+    Most copies differ in single words. Going through both texts word by word then gives few enough
+    edits, and only other texts need the best alignment of their letters."""
+    longer = max(len(a), len(b))
+    if min(len(a), len(b)) < longer * LEAST_SIMILARITY:
+        return False
+    allowed = (1 - LEAST_SIMILARITY) * longer - 1e-6
+    words, others = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    while i < len(words) and j < len(others) and edits <= allowed:
+        word, other = words[i], others[j]
+        if word != other:
+            if words[i + 1 : i + 2] == [other]:  # a word more in ``a``
+                edits += len(word) + 1
+                i += 1
+                continue
+            if others[j + 1 : j + 2] == [word]:
+                edits += len(other) + 1
+                j += 1
+                continue
+            edits += max(len(word), len(other))
+        i += 1
+        j += 1
+    edits += sum([len(word) + 1 for word in words[i:] + others[j:]])
+    return edits <= allowed or edit_similarity(a, b, LEAST_SIMILARITY) >= LEAST_SIMILARITY
+
+
+def _letter_pairs(texts: list[str], sizes: np.ndarray) -> np.ndarray:
+    """How often each text has neighbouring letters of each of 256 kinds."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) & 31
+    text = np.repeat(np.arange(len(texts)), sizes)
+    kinds = (letters[:-1] * 37 + letters[1:] * 101) >> 1 & 255
+    inside = text[1:] == text[:-1]
+    return np.bincount(text[1:][inside] * 256 + kinds[inside], minlength=256 * len(texts)).reshape(-1, 256).astype(np.int32)
+
+
 def _linked_lines(table: pa.Table) -> pa.Table:
     """Links between similar lines that share a block, at most one fewer than lines: pairs that are connected already are skipped."""
     table = table.sort_by("block")
@@ -161,9 +204,8 @@ def _linked_lines(table: pa.Table) -> pa.Table:
     ids, firsts, items = np.unique(table["line_id"].to_numpy(), return_index=True, return_inverse=True)
     texts = [" ".join(_normal_text(t or "").split()) for t in table["text"].take(pa.array(firsts)).to_pylist()]
     sizes = np.array([len(t) for t in texts])
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) & 15
-    letters = np.bincount(np.repeat(np.arange(len(texts)), sizes) * 16 + letters, minlength=16 * len(texts)).reshape(-1, 16).astype(np.int32)
-    most = 2 * (1 - LEAST_SIMILARITY) * sizes + 1e-6  # an edit changes two counts of letters by one
+    pairs = _letter_pairs(texts, sizes)
+    most = 4 * (1 - LEAST_SIMILARITY) * sizes + 1e-6  # an edit takes away two pairs of letters and adds two, at most
     group = list(range(len(ids)))
 
     def top(k: int) -> int:
@@ -172,20 +214,28 @@ def _linked_lines(table: pa.Table) -> pa.Table:
             k = group[k]
         return k
 
-    links = []
+    links, unlike = [], set()
     ends = np.r_[np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)]
     for start, end in zip(np.r_[0, ends[:-1]], ends):
         rest = items[start:end]
+        if len({top(k) for k in rest.tolist()}) == 1:
+            continue
         while len(rest) > 1:
             reached, rest = [rest[0]], rest[1:]
             while reached and len(rest):  # a line that is linked leaves the rest, so large groups of copies take few comparisons
                 a = reached.pop()
-                near = np.flatnonzero(np.abs(letters[rest] - letters[a]).sum(axis=1) <= np.maximum(most[rest], most[a]))
+                near = np.flatnonzero(np.abs(pairs[rest] - pairs[a]).sum(axis=1) <= np.maximum(most[rest], most[a]))
                 joined = []
                 for k in near:
                     b = rest[k]
                     if top(a) != top(b):
-                        if edit_similarity(texts[a], texts[b], LEAST_SIMILARITY) < LEAST_SIMILARITY:
+                        pair = (a, b) if a < b else (b, a)
+                        if pair in unlike:
+                            continue
+                        if not are_similar(texts[a], texts[b]):
+                            if len(unlike) == 100_000:  # only saves time, so it can start anew
+                                unlike.clear()
+                            unlike.add(pair)
                             continue
                         group[top(b)] = top(a)
                         links.append((ids[a], ids[b]))
@@ -202,17 +252,17 @@ def _normal_text(text: str) -> str:
 def _meetings(lines: DataFrame) -> DataFrame:
     """(line_id, meetings): for each line that shares a block, the blocks to compare it in and the task group of each.
 
-    Of blocks with the same lines one is enough. The lines of a common block are cut into parts, and every two parts meet in a task group."""
+    Of blocks with the same lines one is enough, and those with the same first line share a task group, so that two lines are compared once. The lines of a common block are cut into parts, and every two parts meet in a task group."""
     entries = lines.select("line_id", F.explode("blocks").alias("block")).repartition("block")
     members = F.sum(F.shiftright(F.xxhash64("line_id"), 32)).alias("members")
     shared = entries.groupBy("block").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), members).where("low != high")
-    shared = stored(shared.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "n"), "shared-blocks")
+    shared = stored(shared.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "low", "n"), "shared-blocks")
     groups = max(1, 2 * (shared.where(F.col("n") <= GROUP_LINES // 2).agg(F.sum("n")).first()[0] or 0) // GROUP_LINES)
     parts = F.ceil(F.col("n") / (GROUP_LINES // 2)).alias("parts")
-    met = entries.join(shared.select("block", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+    met = entries.join(shared.select("block", "low", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
     others = F.expr("filter(sequence(0L, parts - 1), x -> x != part)")
     cut = F.transform(others, lambda other: F.xxhash64("block", F.least("part", other), F.greatest("part", other)))
-    tasks = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("block"), F.lit(groups)))).otherwise(cut)
+    tasks = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("low"), F.lit(groups)))).otherwise(cut)
     return met.groupBy("line_id").agg(F.collect_set(F.struct("block", tasks.alias("tasks"))).alias("meetings"))
 
 
