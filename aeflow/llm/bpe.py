@@ -1,9 +1,8 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-Distinct words are encoded along a trie. Their sorted order is the trie's depth-first order, so
-the state of a shared prefix (the last token of its encoding) is computed once and read by every
-word below it. A token can end a prefix when it and the last token before it stay apart in a
-merge of the two; exactly one token does, so a word's encoding is read back from its last state.
+Distinct words are encoded from left to right, by the longest token that can follow. A token can
+follow another one when the two stay apart in a merge of their text. Just one row of tokens does
+so all the way through a word, so where no token goes on, the last one gives way to a shorter one.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 from aeflow.sources.tables import read_table
 
 #: Encoded words and checked token pairs that a task keeps for its next texts; beyond it, it keeps the words of its present texts.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 500_000
 #: Characters of text that are encoded together (a longer text alone).
-BATCH_CHARACTERS = 2_000_000
+BATCH_CHARACTERS = 1_000_000
 _END = "\n"  # stands for the end-of-word mark; byte-level words never contain it
 _NEVER = 1 << 60
 #: The byte-level alphabet: printable Latin-1 characters stand for their bytes, characters from 256 on for the other bytes in order.
@@ -35,14 +34,13 @@ _PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PLAIN)}
 
 
-class WordTrie:
+class WordEncoder:
     """Encodings of words under a vocabulary with ranked merges and an end-of-word mark."""
 
     def __init__(self, model: dict):
         mark = model["end_of_word_suffix"]
         word_end = lambda s: s[: -len(mark)] + _END if s.endswith(mark) and s != mark else s
         self.ids = {word_end(s): i for s, i in model["vocab"].items()}
-        self.names = {i: s for s, i in self.ids.items()}
         self.merges: dict[tuple[int, int], int] = {}
         self.born: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
@@ -50,11 +48,15 @@ class WordTrie:
             pair = self.ids[left], self.ids[right]
             self.merges[pair] = rank
             self.born[self.ids[left + right]] = rank, *pair
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.whole = lru_cache(None)(self._whole)
-        #: Every text that ends a token, with that token if it is a whole one.
-        self.endings: dict[str, int | None] = {s[k:]: None for s in self.ids for k in range(len(s))}
-        self.endings |= {s: i for s, i in self.ids.items() if self.whole(i)}
+        #: The tokens that their own text is encoded as.
+        self.tokens = {s: i for s, i in self.ids.items() if self.whole(i)}
+        #: The length of the longest token that begins with the same four letters.
+        self.longest: dict[str, int] = {}
+        for s in self.tokens:
+            if len(s) > 3:
+                self.longest[s[:4]] = max(len(s), self.longest.get(s[:4], 0))
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stand at one edge of ``token`` while it is merged, each with the rank that ends it."""
@@ -89,44 +91,37 @@ class WordTrie:
         ]
         return min(crossing) == rank
 
-    def encode(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The token ids of every word."""
-        found, path, last = {}, "", []
+    def encode(self, words: set[str]) -> dict[str, bytes]:
+        """The token ids of every word, as 32-bit integers."""
         if len(self.apart) > REMEMBERED_PAIRS:
             self.apart = {}
-        endings, apart = self.endings, self.apart
-        for word in sorted(words):
+        found, known, apart, longest = {}, self.tokens.get, self.apart, self.longest.get
+        for word in words:
             text = word + _END
-            shared = 0
-            for a, b in zip(path, text):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared:]
-            for end in range(shared + 1, len(text) + 1):
-                start, token = end - 1, None
-                while start >= 0:
-                    token = endings.get(text[start:end], _NEVER)
-                    if token is _NEVER:
-                        token = None
-                        break
-                    if token is not None:
+            size = len(text)
+            tokens, starts, dead_ends = [], [], set()
+            start, end = 0, min(size, longest(text[:4], 3))
+            while start < size:
+                while end > start:
+                    token = known(text[start:end])
+                    if token is not None and end not in dead_ends:
                         if not start:
                             break
-                        before = last[start - 1]
-                        if (fits := apart.get((before, token))) is None:
-                            fits = apart[before, token] = before is not None and self._apart(before, token)
+                        pair = tokens[-1] << 32 | token
+                        if (fits := apart.get(pair)) is None:
+                            fits = apart[pair] = self._apart(tokens[-1], token)
                         if fits:
                             break
-                        token = None
-                    start -= 1
-                last.append(token)  # none between a word's last letter and its end mark, which belong together
-            tokens, end = [], len(text)
-            while end:
-                tokens.append(last[end - 1])
-                end -= len(self.names[tokens[-1]])
-            found[word] = tuple(reversed(tokens))
-            path = text
+                    end -= 1
+                else:
+                    dead_ends.add(start)
+                    tokens.pop()
+                    start, end = starts.pop(), start - 1
+                    continue
+                tokens.append(token)
+                starts.append(start)
+                start, end = end, min(size, end + longest(text[end : end + 4], 3))
+            found[word] = array("i", tokens).tobytes()
         return found
 
 
@@ -137,28 +132,30 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         parsed = json.loads(definition)
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = Tokenizer.from_str(json.dumps(parsed | {"added_tokens": [], "model": parsed["model"] | {"vocab": {}, "merges": []}}))
         self.normalise = tokenizer.normalizer.normalize_str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.trie = WordTrie(parsed["model"])
-        self.special = {t["content"]: (t["id"],) for t in parsed["added_tokens"]}
+        self.encoder = WordEncoder(parsed["model"])
+        self.special = {t["content"]: array("i", [t["id"]]).tobytes() for t in parsed["added_tokens"]}
         self.special_strings = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.separators = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to the splitter
         self.spaces = re.compile("[^\\S\x1c-\x1f]+")
-        self.known: dict[str, tuple[int, ...]] = dict(self.special)
+        self.known: dict[str, bytes] = dict(self.special)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text, as 32-bit integers."""
         pieces = [self._pieces(text) for text in texts]
-        used = set(chain.from_iterable(pieces))
+        used = set().union(*pieces)
         new = used.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = self.special | {piece: self.known[piece] for piece in used.difference(new)}
         words = {piece: self._words(piece) for piece in new}
-        ids = self.trie.encode(set(chain.from_iterable(words.values())))
+        distinct = set(chain.from_iterable(words.values()))
+        ids = {word: self.known[word] for word in distinct.intersection(self.known) if word.isascii() and word.isalpha()}
+        ids |= self.encoder.encode(distinct.difference(ids))
         for piece, own in words.items():
-            self.known[piece] = ids[own[0]] if len(own) == 1 else tuple(chain.from_iterable([ids[w] for w in own]))
-        return [list(chain.from_iterable(map(self.known.__getitem__, own))) for own in pieces]
+            self.known[piece] = ids[own[0]] if len(own) == 1 else b"".join([ids[w] for w in own])
+        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
 
     def _pieces(self, text: str) -> list[str]:
         """Special tokens and the runs of text between them and white space (no rule of the splitter crosses white space)."""
@@ -205,9 +202,8 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, keep: tuple[str,
             while done < len(batch):
                 end = max(done + 1, int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + BATCH_CHARACTERS)))
                 encoded = encoder.encode(texts.slice(done, end - done).to_pylist())
-                ids = array("i", chain.from_iterable(encoded))
-                ends = np.cumsum([0, *map(len, encoded)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+                ends = np.cumsum([0, *map(len, encoded)]) // 4
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 kept = [batch[c].slice(done, end - done) for c in keep]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, end - done), tokens, *kept], ["doc_id", "tokens", *keep])
                 done = end
@@ -229,13 +225,13 @@ def decode_tokens(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame
     shared = encoded.sparkSession.sparkContext.broadcast([names.get(i, "") for i in range(max(names) + 1)])
 
     def run(batches):
-        name = shared.value.__getitem__
+        named = pa.array(shared.value, pa.string())
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                names, ends = list(map(name, part["tokens"].flatten().tolist())), np.cumsum(pc.list_value_length(part["tokens"]).fill_null(0)).tolist()
-                texts = [" ".join(names[a:b]) for a, b in zip([0, *ends], ends)]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["tokens"], pa.array(texts, pa.string())], ["doc_id", "tokens", "decoded"])
+                ends = np.cumsum([0, *pc.list_value_length(part["tokens"]).fill_null(0).to_pylist()])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), named.take(part["tokens"].flatten())), " ")
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["tokens"], texts], ["doc_id", "tokens", "decoded"])
 
     return encoded.mapInArrow(run, f"doc_id {dict(encoded.dtypes)['doc_id']}, tokens array<int>, decoded string")
 

@@ -76,6 +76,17 @@ def test_encoding_matches_the_tokenizers_library(docs, texts, empty, spark):
     assert bpe.token_digests(empty).count() == 0
 
 
+def test_remembered_words_take_little_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 1000)
+    encoder = bpe.TextEncoder(bpe._definition(None))
+    texts = [f"{prose(50)} {' '.join(f'{w}{k}' for w in WORDS[:300])}" for k in range(8)]
+    first = encoder.encode(texts[:1])
+    for text in texts:
+        ids = encoder.encode([text])
+        assert len(encoder.known) <= 1000 and all(type(kept) is bytes and len(kept) % 4 == 0 for kept in encoder.known.values())
+        assert text != texts[0] or ids == first
+
+
 def test_host_quality(docs, texts, empty, spark):
     for r in host_quality.judge_documents(docs.withColumnRenamed("source", "host")).collect():
         text = texts[r["doc_id"]] or ""
