@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeflow.llm.columns import with_value
@@ -253,13 +253,14 @@ def _meetings(lines: DataFrame) -> DataFrame:
     """(line_id, meetings): for each line that shares a block, the blocks to compare it in and the task group of each.
 
     Of blocks with the same lines one is enough, and those with the same first line share a task group, so that two lines are compared once. The lines of a common block are cut into parts, and every two parts meet in a task group."""
-    entries = lines.select("line_id", F.explode("blocks").alias("block")).repartition("block")
-    members = F.sum(F.shiftright(F.xxhash64("line_id"), 32)).alias("members")
-    shared = entries.groupBy("block").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.count("*").alias("n"), members).where("low != high")
-    shared = stored(shared.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "low", "n"), "shared-blocks")
+    same = Window.partitionBy("block")
+    over = {"low": F.min("line_id"), "high": F.max("line_id"), "n": F.count("*"), "members": F.sum(F.shiftright(F.xxhash64("line_id"), 32))}
+    entries = lines.select("line_id", F.explode("blocks").alias("block")).withColumns({name: value.over(same) for name, value in over.items()})
+    entries = stored(entries.where("low != high"), "shared-blocks")
+    shared = stored(entries.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "low", "n"), "blocks-to-compare")
     groups = max(1, 2 * (shared.where(F.col("n") <= GROUP_LINES // 2).agg(F.sum("n")).first()[0] or 0) // GROUP_LINES)
     parts = F.ceil(F.col("n") / (GROUP_LINES // 2)).alias("parts")
-    met = entries.join(shared.select("block", "low", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+    met = entries.select("line_id", "block").join(shared.select("block", "low", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
     others = F.expr("filter(sequence(0L, parts - 1), x -> x != part)")
     cut = F.transform(others, lambda other: F.xxhash64("block", F.least("part", other), F.greatest("part", other)))
     tasks = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("low"), F.lit(groups)))).otherwise(cut)

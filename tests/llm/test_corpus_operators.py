@@ -163,6 +163,13 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_blocks_of_all_lines_are_read_once(spark, tmp_path):
+    spark.createDataFrame([(1, [5, 6]), (2, [6, 7]), (3, [8])], "line_id long, blocks array<long>").write.parquet(str(tmp_path / "lines"))
+    meetings = line_dedup._meetings(spark.read.parquet(str(tmp_path / "lines")))
+    assert {r["line_id"] for r in meetings.collect()} == {1, 2}
+    assert not [f for f in meetings.inputFiles() if str(tmp_path) in f]
+
+
 def test_lines_with_other_numbers_stay(spark):
     texts = ["2021-03-14, 12.50, 300, 41", "1998-11-02, 87.25, 911, 76", "今天天气很好", "今天天气很好", "--\n--"]
     found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
