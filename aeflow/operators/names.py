@@ -74,9 +74,10 @@ def product_catalogue(entries: DataFrame, products: DataFrame) -> DataFrame:
 def resolve_names(names: DataFrame, catalogue: DataFrame) -> DataFrame:
     """(medicinal_product, product) for each of ``names`` (a distinct medicinal_product) and each catalogue product that it names.
 
-    An occurrence inside that of a longer product does not count. A name without a product is left out."""
+    An occurrence inside that of a longer product does not count. A name without a product is left out.
+    Neither side is broadcast: both grow with the reports, and Spark takes the runs of a name to be no larger than the name."""
     spans = names.select("medicinal_product", F.explode(word_spans(F.col("medicinal_product"), longest_name(catalogue))).alias("span"))
-    found = spans.join(catalogue, F.col("span.run") == F.col("product")).groupBy("medicinal_product").agg(F.collect_list("span").alias("spans"))
+    found = spans.join(catalogue.hint("merge"), F.col("span.run") == F.col("product")).groupBy("medicinal_product").agg(F.collect_list("span").alias("spans"))
     covers = lambda a, b: (a["first"] <= b["first"]) & (a["last"] >= b["last"]) & (a["last"] - a["first"] > b["last"] - b["first"])
     free = F.filter("spans", lambda span: ~F.exists("spans", lambda other: covers(other, span)))
     return found.select("medicinal_product", F.explode(F.array_distinct(free["run"])).alias("product"))

@@ -111,13 +111,15 @@ def resolved_contents(raw: DataFrame, latest: DataFrame, products: DataFrame) ->
     contents = contents.transform(checkpointed)
     named = contents.select("safety_report_id", F.explode("names").alias("medicinal_product"))
     lookup = resolve_names(named.select("medicinal_product").distinct(), catalogue)
-    found = named.join(lookup, "medicinal_product").groupBy("safety_report_id").agg(F.collect_set("product").alias("products"))
+    found = named.join(lookup.hint("merge"), "medicinal_product").groupBy("safety_report_id").agg(F.collect_set("product").alias("products"))
     return contents.join(found, "safety_report_id", "left").select("safety_report_id", F.coalesce("products", F.array().cast("array<string>")).alias("products"), "terms")
 
 
 def drug_interactions(contents: DataFrame, products: DataFrame) -> DataFrame:
     """For each watched product, other product and term found together: how many reports have all three, and how many
-    the two products explain apart (from the odds of the term with either one and with none)."""
+    the two products explain apart (from the odds of the term with either one and with none).
+
+    Counts by product and term grow with the reports' vocabulary, so they are merged and not broadcast."""
     contents = contents.transform(checkpointed)
     watched = products.select(F.col("product").alias("drug_name")).where("drug_name IS NOT NULL").distinct()
     single = contents.select(F.explode("products").alias("product"), "products", "terms")
@@ -125,13 +127,13 @@ def drug_interactions(contents: DataFrame, products: DataFrame) -> DataFrame:
     number = lambda rows, name, *key: rows.groupBy(*key).agg(F.count(F.lit(1)).alias(name))
     with_terms = lambda rows, *keep: rows.select(*keep, F.explode("terms").alias("reaction_term"))
 
-    one, one_term = number(single, "n", "product"), number(with_terms(single, "product"), "n_term", "product", "reaction_term")
+    one = number(with_terms(single, "product"), "t", "product", "reaction_term").join(number(single, "n", "product").hint("merge"), "product")
     rows = number(with_terms(both, "drug_name", "other_drug"), "with_term", "drug_name", "other_drug", "reaction_term")
-    rows = rows.join(number(both, "reports_both", "drug_name", "other_drug"), ["drug_name", "other_drug"])
+    rows = rows.join(number(both, "reports_both", "drug_name", "other_drug").hint("merge"), ["drug_name", "other_drug"])
     for side, name in (("a", "drug_name"), ("b", "other_drug")):
-        rows = rows.join(one.select(F.col("product").alias(name), F.col("n").alias(f"n_{side}")), name)
-        rows = rows.join(one_term.select(F.col("product").alias(name), "reaction_term", F.col("n_term").alias(f"t_{side}")), [name, "reaction_term"])
-    rows = rows.join(number(with_terms(contents), "t_all", "reaction_term"), "reaction_term").crossJoin(contents.agg(F.count(F.lit(1)).alias("n_all")))
+        counts = one.select(F.col("product").alias(name), "reaction_term", F.col("n").alias(f"n_{side}"), F.col("t").alias(f"t_{side}"))
+        rows = rows.join(counts.hint("merge"), [name, "reaction_term"])
+    rows = rows.join(number(with_terms(contents), "t_all", "reaction_term").hint("merge"), "reaction_term").crossJoin(contents.agg(F.count(F.lit(1)).alias("n_all")))
 
     share = lambda term, of: F.try_divide(F.expr(term), F.expr(of))
     shares = [

@@ -65,3 +65,10 @@ def test_runs_keep_the_text(spark):
     text = "a-b (c)\x01"
     runs = spark.range(1).select(N.word_runs(F.lit(text), 9)).first()[0]
     assert "A-B (C)" in runs and "(C)" in runs and "C" in runs and "-B" not in runs and not [r for r in runs if re.search("\x01", r)]
+
+
+def test_lookup_tables_are_not_broadcast(spark):
+    names = spark.createDataFrame([("alpha forte 5 mg",), ("beta",)], "medicinal_product string")
+    found = N.resolve_names(names, spark.createDataFrame([("ALPHA FORTE",), ("BETA",)], "product string"))
+    assert {tuple(r) for r in found.collect()} == {("alpha forte 5 mg", "ALPHA FORTE"), ("beta", "BETA")}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
