@@ -27,8 +27,10 @@ LEAST_SIMILARITY = 0.9
 BLOCK_WORDS, ALL_BUT_ONE = 4, 7
 #: A line of more than EVERY_WORD distinct words has a block from each of SPREAD places of the hash order on, a shorter one from each word on.
 EVERY_WORD, SPREAD = 12, 8
-#: Lines that are compared in one task at a time.
-GROUP_LINES = 4000
+#: Lines of a block that are compared in one task, at most, and lines of smaller blocks that a task group has on average.
+GROUP_LINES, TASK_LINES = 4000, 16_000
+#: Pairs of lines that are looked at together, bits of those whose edits are counted together, and how many are worth it.
+PAIRS_AT_ONCE, LANE_BITS, FEW_PAIRS = 1 << 18, 1 << 16, 8
 
 #: Normalised bytes: letters in lower case, ASCII punctuation as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -159,42 +161,99 @@ def edit_similarity(a: str, b: str, least: float = 0.0) -> float:
     return 1 - edits / longest
 
 
-def are_similar(a: str, b: str) -> bool:
-    """Whether the edit similarity is at least LEAST_SIMILARITY.
-
-    Most copies differ in single words. Going through both texts word by word then gives few enough
-    edits, and only other texts need the best alignment of their letters."""
-    longer = max(len(a), len(b))
-    if min(len(a), len(b)) < longer * LEAST_SIMILARITY:
-        return False
-    allowed = (1 - LEAST_SIMILARITY) * longer - 1e-6
-    words, others = a.split(" "), b.split(" ")
-    i = j = edits = 0
-    while i < len(words) and j < len(others) and edits <= allowed:
-        word, other = words[i], others[j]
-        if word != other:
-            if words[i + 1 : i + 2] == [other]:  # a word more in ``a``
-                edits += len(word) + 1
-                i += 1
-                continue
-            if others[j + 1 : j + 2] == [word]:
-                edits += len(other) + 1
-                j += 1
-                continue
-            edits += max(len(word), len(other))
-        i += 1
-        j += 1
-    edits += sum([len(word) + 1 for word in words[i:] + others[j:]])
-    return edits <= allowed or edit_similarity(a, b, LEAST_SIMILARITY) >= LEAST_SIMILARITY
-
-
-def _letter_pairs(texts: list[str], sizes: np.ndarray) -> np.ndarray:
-    """How often each text has neighbouring letters of each of 256 kinds."""
-    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) & 31
-    text = np.repeat(np.arange(len(texts)), sizes)
-    kinds = (letters[:-1] * 37 + letters[1:] * 101) >> 1 & 255
-    inside = text[1:] == text[:-1]
-    return np.bincount(text[1:][inside] * 256 + kinds[inside], minlength=256 * len(texts)).reshape(-1, 256).astype(np.int32)
+def _letter_pairs(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each text has neighbouring letters of each of 256 kinds; its last letter counts as a pair too."""
+    letters = (letters & 31).astype(np.uint16)
+    kinds = letters * np.uint16(37)
+    kinds[:-1] += letters[1:] * np.uint16(101)
+    ends = np.cumsum(sizes[sizes > 0]) - 1
+    kinds[ends] = letters[ends] * np.uint16(37)
+    kinds = np.repeat(np.arange(len(sizes)) * 256, sizes) + (kinds >> 1 & 255)
+    return np.bincount(kinds, minlength=256 * len(sizes)).reshape(-1, 256).astype(np.int32)
+
+
+def _lanes(bits: np.ndarray) -> int:
+    """The rows of ``bits`` as one number, the first row lowest. A row has a whole number of bytes."""
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _few_edits(letters: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Which pairs of texts ``a`` and ``b`` are at most ``most`` edits apart; ``a`` is the longer one, by ``most`` letters at most.
+
+    Text k has ``sizes[k]`` letters from ``firsts[k]`` on, all of them 2 or more. This is the dynamic programming of
+    ``edit_similarity``, for all pairs at once: each has a lane of bits in the same long numbers, with an empty bit on top. A
+    lane has only the diagonals that an alignment with so few edits can touch, and moves down by one letter of ``a`` with each one of ``b``."""
+    gap = sizes[a] - sizes[b]
+    ending = int((most + gap).max()) // 2  # the bit of the diagonal on which both texts end
+    width = (ending + int((most - gap).max()) // 2 + 9) // 8 * 8
+    columns, bit = int(sizes[b].max()), np.arange(width)
+    before = (ending - gap)[:, None]
+    at = np.arange(columns + width) - before
+    long = letters.take(firsts[a][:, None] + at, mode="clip")
+    long[at < 0], long[at >= sizes[a][:, None]] = 1, 0  # nothing equals what stands before a text, and what follows both is equal
+    at = np.arange(columns) + np.zeros_like(before)
+    short = letters.take(firsts[b][:, None] + at, mode="clip")
+    short[at >= sizes[b][:, None]] = 0
+
+    left, pairs = most - gap, np.arange(len(a))
+    more, less, free = _lanes((bit >= before) & (bit < width - 1)), 0, 0  # free: steps along the last diagonal without an edit
+    first, full = (_lanes(np.tile(bits, (len(a), 1))) for bits in (bit == 0, bit < width - 1))
+    for k in range(columns):
+        same = _lanes(long[:, k : k + width] == short[:, k : k + 1])
+        level = (((same & more) + more ^ more) | same | less) & full
+        grows, falls = less | full ^ (level | more), level & more
+        free += level >> ending & first
+        level = level >> 1 & full
+        more, less = falls | full ^ (level | grows), level & grows
+        if k % 32 == 31 or k == columns - 1:
+            lanes = [np.frombuffer(x.to_bytes(len(pairs) * width // 8, "little"), np.uint8).reshape(len(pairs), -1) for x in (more, less, free)]
+            steps = lanes[2][:, :4].astype(np.int64) @ (1 << 8 * np.arange(min(4, width // 8)))
+            near = k + 1 - steps <= left
+            if not near.all():
+                pairs, left, long, short = pairs[near], left[near], long[near], short[near]
+                more, less, free = (int.from_bytes(lane[near].tobytes(), "little") for lane in lanes)
+                first, full = (x & (1 << len(pairs) * width) - 1 for x in (first, full))
+            if not len(pairs):
+                break
+    return np.isin(np.arange(len(a)), pairs)
+
+
+class _Texts:
+    """Texts to compare with each other, many pairs at a time."""
+
+    def __init__(self, texts: list[str]):
+        self.texts = texts
+        self.sizes = np.array([len(t) for t in texts])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.most = ((1 - LEAST_SIMILARITY) * self.sizes + 1e-6).astype(np.int64)  # edits of a similar text that is no longer
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        starts = range(0, len(texts), 256)
+        self.pairs = np.concatenate([_letter_pairs(letters[self.firsts[k] :][: self.sizes[k : k + 256].sum()], self.sizes[k : k + 256]) for k in starts])
+        used = np.zeros(int(letters.max()) + 1, bool)
+        used[letters] = True
+        codes = np.cumsum(used) + 1
+        self.letters = codes.astype(np.min_scalar_type(codes[-1]))[letters]
+
+    def are_similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the edit similarity of each text of ``a`` and the one of ``b`` beside it is at least LEAST_SIMILARITY."""
+        shorter = self.sizes[a] < self.sizes[b]
+        a, b = np.where(shorter, b, a), np.where(shorter, a, b)
+        similar = self.sizes[a] - self.sizes[b] <= self.most[a]
+        for start in range(0, len(a), 4096):
+            k = start + np.flatnonzero(similar[start : start + 4096])
+            apart = np.abs(self.pairs[a[k]] - self.pairs[b[k]]).sum(axis=1)
+            similar[k] = apart <= 4 * self.most[a[k]]  # an edit takes away two pairs of letters and adds two, at most
+        rest = np.flatnonzero(similar)
+        rest = rest[np.argsort(self.sizes[a[rest]], kind="stable")]
+        sizes = self.sizes[a[rest]]
+        while len(rest):
+            n = min(LANE_BITS // (int(self.most[a[rest[0]]]) + 8) + 1, int(np.searchsorted(sizes, 1.3 * sizes[0] + 8)))
+            now, rest, sizes = rest[:n], rest[n:], sizes[n:]
+            if n < FEW_PAIRS:
+                similar[now] = [edit_similarity(self.texts[x], self.texts[y], LEAST_SIMILARITY) >= LEAST_SIMILARITY for x, y in zip(a[now], b[now])]
+            else:
+                similar[now] = _few_edits(self.letters, self.firsts, self.sizes, a[now], b[now], self.most[a[now]])
+        return similar
 
 
 def _linked_lines(table: pa.Table) -> pa.Table:
@@ -202,51 +261,41 @@ def _linked_lines(table: pa.Table) -> pa.Table:
     table = table.sort_by("block")
     blocks = table["block"].to_numpy()
     ids, firsts, items = np.unique(table["line_id"].to_numpy(), return_index=True, return_inverse=True)
-    texts = [" ".join(_normal_text(t or "").split()) for t in table["text"].take(pa.array(firsts)).to_pylist()]
-    sizes = np.array([len(t) for t in texts])
-    pairs = _letter_pairs(texts, sizes)
-    most = 4 * (1 - LEAST_SIMILARITY) * sizes + 1e-6  # an edit takes away two pairs of letters and adds two, at most
-    group = list(range(len(ids)))
+    texts = _Texts([" ".join(_normal_text(t or "").split()) for t in table["text"].take(pa.array(firsts)).to_pylist()])
+    parent = list(range(len(ids)))
 
     def top(k: int) -> int:
-        while group[k] != k:
-            group[k] = group[group[k]]
-            k = group[k]
+        while parent[k] != k:
+            parent[k] = parent[parent[k]]
+            k = parent[k]
         return k
 
-    links, unlike = [], set()
-    ends = np.r_[np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)]
-    for start, end in zip(np.r_[0, ends[:-1]], ends):
-        rest = items[start:end]
-        if len({top(k) for k in rest.tolist()}) == 1:
-            continue
-        while len(rest) > 1:
-            reached, rest = [rest[0]], rest[1:]
-            while reached and len(rest):  # a line that is linked leaves the rest, so large groups of copies take few comparisons
-                a = reached.pop()
-                near = np.flatnonzero(np.abs(pairs[rest] - pairs[a]).sum(axis=1) <= np.maximum(most[rest], most[a]))
-                joined = []
-                for k in near:
-                    b = rest[k]
-                    if top(a) != top(b):
-                        pair = (a, b) if a < b else (b, a)
-                        if pair in unlike:
-                            continue
-                        if not are_similar(texts[a], texts[b]):
-                            if len(unlike) == 100_000:  # only saves time, so it can start anew
-                                unlike.clear()
-                            unlike.add(pair)
-                            continue
-                        group[top(b)] = top(a)
-                        links.append((ids[a], ids[b]))
-                    joined.append(k)
-                reached.extend(rest[joined])
-                rest = np.delete(rest, joined)
+    links, group, compared = [], np.arange(len(ids)), np.empty(0, np.int64)
+    ends = np.searchsorted(blocks, blocks, side="right")
+    near, at = 1, np.flatnonzero(np.arange(len(blocks)) + 1 < ends)
+    while len(at):  # neighbours in a block first, then lines ever further apart, so large groups of copies take few comparisons
+        far = near + min(near**3, PAIRS_AT_ONCE // len(at) + 1)
+        counts = np.minimum(ends[at] - at, far) - near
+        a = np.repeat(at, counts)
+        b = a + near + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
+        a, b = items[a], items[b]
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        pairs = np.setdiff1d(np.minimum(a, b) * len(ids) + np.maximum(a, b), compared)
+        compared = np.r_[compared, pairs]
+        a, b = np.divmod(pairs, len(ids))
+        similar = texts.are_similar(a, b)
+        for x, y in zip(a[similar].tolist(), b[similar].tolist()):
+            if top(x) != top(y):
+                parent[top(y)] = top(x)
+                links.append((ids[x], ids[y]))
+        group = np.array([top(k) for k in parent])
+        near, at = far, at[at + far < ends[at]]
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _normal_text(text: str) -> str:
-    return _NORMAL[np.frombuffer(text.encode(), np.uint8)].tobytes().decode()
+    return text.encode().translate(_NORMAL.tobytes()).decode()
 
 
 def _meetings(lines: DataFrame) -> DataFrame:
@@ -258,7 +307,7 @@ def _meetings(lines: DataFrame) -> DataFrame:
     entries = lines.select("line_id", F.explode("blocks").alias("block")).withColumns({name: value.over(same) for name, value in over.items()})
     entries = stored(entries.where("low != high"), "shared-blocks")
     shared = stored(entries.groupBy("low", "high", "n", "members").agg(F.min("block").alias("block")).select("block", "low", "n"), "blocks-to-compare")
-    groups = max(1, 2 * (shared.where(F.col("n") <= GROUP_LINES // 2).agg(F.sum("n")).first()[0] or 0) // GROUP_LINES)
+    groups = max(1, (shared.where(F.col("n") <= GROUP_LINES // 2).agg(F.sum("n")).first()[0] or 0) // TASK_LINES)
     parts = F.ceil(F.col("n") / (GROUP_LINES // 2)).alias("parts")
     met = entries.select("line_id", "block").join(shared.select("block", "low", parts), "block").withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
     others = F.expr("filter(sequence(0L, parts - 1), x -> x != part)")
@@ -283,7 +332,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     links = met.groupBy("task").applyInArrow(_linked_lines, "a long, b long")
 
     linked = connected_components(links).withColumnRenamed("node", "line_id")
-    grouped = distinct.join(linked, "line_id", "left").withColumn("group", F.coalesce("component", "line_id"))
+    grouped = distinct.join(linked, "line_id", "left").where("n > 1 or component is not null").withColumn("group", F.coalesce("component", "line_id"))
     firsts = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("all > 1")
     repeated = grouped.join(firsts, "group").select("line_id", "kept")
     found = lines.join(repeated, "line_id").where(F.struct("doc_id", "line") != F.col("kept"))

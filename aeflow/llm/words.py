@@ -29,7 +29,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
+_BYTE_VALUES = np.where(_SPACE, np.uint64(0), mix(np.arange(1, 257, dtype=np.uint64) * _STEP)[_LOWER])
 
 
 def _powers(n: int) -> np.ndarray:
@@ -68,9 +68,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.empty(0, np.uint64), starts, rows
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
     powers = _POWERS if place.max() < len(_POWERS) else _powers(int(place.max()) + 1)
-    values = _BYTE_VALUES[_LOWER[data]] * powers[place]
-    values[~word] = 0
-    return mix(np.add.reduceat(values, starts)), starts, rows
+    return mix(np.add.reduceat(_BYTE_VALUES[data] * powers[place], starts)), starts, rows
 
 
 def shingle_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

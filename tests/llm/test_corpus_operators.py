@@ -228,6 +228,26 @@ def test_large_groups_of_similar_lines_are_split(spark, monkeypatch):
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()} == {0: f"{base} 0"}
 
 
+def test_pairs_of_lines_are_compared_together(monkeypatch):
+    own, single, calls = random.Random(9), line_dedup.edit_similarity, []
+    lines = []
+    for size in (12, 40, 150):
+        base = [own.choice(WORDS + ["é\U0001f600", "ñandú"]) for _ in range(size)]
+        lines += [" ".join(own.choice(WORDS) if own.random() < 0.07 else w for w in base if own.random() > 0.02) for _ in range(40)]
+    links = {(a, b) for a, b in itertools.combinations(range(120), 2) if single(lines[a], lines[b]) >= 0.9}
+    monkeypatch.setattr(line_dedup, "edit_similarity", lambda *pair: calls.append(pair) or single(*pair))
+    found = {tuple(sorted(r.values())) for r in line_dedup._linked_lines(pa.table({"line_id": range(120), "text": lines, "block": [7] * 120})).to_pylist()}
+
+    def groups(pairs):
+        group = list(range(120))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    assert found <= links and groups(found) == groups(links) and 1 < len(set(groups(links))) < 120
+    assert len(calls) < 50
+
+
 def test_licenses(spark, empty):
     own = "Copyright (c) 2020 Somebody\n" + LICENSES[0][1].upper().replace("SUBLICENSE", "sublicence").replace(",", " ,")
     docs = spark.createDataFrame([(1, own), (2, "text\nReleased under the MIT licence"), (3, None), (4, "")], "doc_id long, text string")
