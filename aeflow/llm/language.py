@@ -35,6 +35,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 _BUCKETS = 1 << 13
+#: Buckets of all texts, and texts, whose products are summed at once.
+PART_BUCKETS = 256
 #: Texts taken for noise with at least this score are dropped; of 3,028 labelled texts that no model had seen, none reached it.
 NOISE_SCORE = 0.65
 
@@ -55,25 +57,47 @@ _CODES[97:123] = np.arange(97, 123)
 _CODES[65:91] = np.arange(97, 123)
 
 
-def _profile(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    counts = np.bincount(_trigrams(data, np.array([len(data)])), minlength=_BUCKETS).astype(np.float64)
-    return np.sqrt(counts / max(1.0, counts.sum()))
-
-
-def _train(x: np.ndarray, y: np.ndarray, epochs: int = 60, penalty: float = 1e-3) -> np.ndarray:
-    """Weights (the last is the offset) of a linear support vector machine for labels -1 and 1, by
-    averaged subgradient steps; both classes weigh the same."""
-    x = np.c_[x, np.ones(len(x))]
+class _Profiles:
+    """The roots of the trigram shares of many texts. Only the buckets that a text has are held, as few of all are."""
+
+    def __init__(self, texts: list[str]):
+        buckets, values = [], []
+        for text in texts:
+            data = np.frombuffer(text.encode(), np.uint8)
+            own, counts = np.unique(_trigrams(data, np.array([len(data)])), return_counts=True)
+            buckets.append(own.astype(np.uint16))
+            values.append(np.sqrt(counts / max(1, len(data))))
+        self.size = len(texts)
+        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(own) for own in buckets])
+        self.bucket, self.value = np.concatenate(buckets or [np.empty(0, np.uint16)]), np.concatenate(values or [np.empty(0)])
+
+    def products(self) -> np.ndarray:
+        """Inner product of every two texts, each with a 1 behind its profile; only PART_BUCKETS buckets are written out at once."""
+        total = np.ones((self.size, self.size))
+        for first in range(0, _BUCKETS, PART_BUCKETS):
+            at = np.flatnonzero((self.bucket >= first) & (self.bucket < first + PART_BUCKETS))
+            part = np.zeros((self.size, PART_BUCKETS))
+            part[self.text[at], self.bucket[at] - first] = self.value[at]
+            for row in range(0, self.size, PART_BUCKETS):
+                total[row : row + PART_BUCKETS] += part[row : row + PART_BUCKETS] @ part.T
+        return total
+
+    def weighted_sum(self, shares: np.ndarray) -> np.ndarray:
+        """The sum of all profiles and the 1 behind each, each times its text's share."""
+        return np.r_[np.bincount(self.bucket, shares[self.text] * self.value, _BUCKETS), shares.sum()]
+
+
+def _train(products: np.ndarray, y: np.ndarray, epochs: int = 60, penalty: float = 1e-3) -> np.ndarray:
+    """Each example's share in the weights of a linear support vector machine for labels -1 and 1, by
+    averaged subgradient steps; both classes weigh the same. The steps need only the examples' ``products``."""
     share = y * np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum())
-    products = x @ x.T  # the weights are a sum of examples, so the steps need only the examples' products
-    parts, average = np.zeros(len(x)), np.zeros(len(x))
+    parts, average = np.zeros(len(y)), np.zeros(len(y))
     for step in range(1, 20 * epochs + 1):
         inside = y * (products @ parts) < 1
         parts = parts - (penalty * parts - share * inside) / (penalty * (step + 100))
         if step > 10 * epochs:
             average += parts
-    return average @ x / (10 * epochs)
+    return average / (10 * epochs)
 
 
 class LanguageModel:
@@ -81,16 +105,21 @@ class LanguageModel:
 
     def __init__(self, texts: list[str], languages: list[str]):
         family = {code: name for name, codes in FAMILIES.items() for code in codes}
-        x = np.array([_profile(t) for t in texts]).reshape(len(texts), _BUCKETS)
+        profiles = _Profiles(texts)
+        products = profiles.products()
         own = np.array(languages)
         group = np.array([family.get(code, code) for code in languages])
         self.families = {str(g): sorted({str(c) for c in own[group == g]}) for g in sorted(set(group))}
-        self.family_weights = {g: _train(x, np.where(group == g, 1, -1)) for g in self.families} if len(self.families) > 1 else {}
+        self.family_weights = {}
+        for g in self.families if len(self.families) > 1 else []:
+            self.family_weights[g] = profiles.weighted_sum(_train(products, np.where(group == g, 1, -1)))
         self.pair_weights = {}
         for codes in self.families.values():
             for a, b in combinations(codes, 2):
-                some = (own == a) | (own == b)
-                self.pair_weights[a, b] = _train(x[some], np.where(own[some] == a, 1, -1))
+                some = np.flatnonzero((own == a) | (own == b))
+                shares = np.zeros(len(own))
+                shares[some] = _train(products[np.ix_(some, some)], np.where(own[some] == a, 1, -1))
+                self.pair_weights[a, b] = profiles.weighted_sum(shares)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and score of each text; the score is the least certainty of the two steps."""

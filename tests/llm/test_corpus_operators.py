@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,19 @@ def test_language_does_not_depend_on_neighbours(spark):
         assert all(together[t] == next(zip(*model.predict(pa.array([t])))) for t in texts)
 
 
+def test_fitting_a_language_model_takes_little_memory():
+    own = random.Random(2)
+    texts = [" ".join(own.choices(WORDS[k % 4 :: 4], k=100)) for k in range(800)]
+    tracemalloc.start()
+    try:
+        model = language.LanguageModel(texts, ["en", "de", "fr", "es"] * 200)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.predict(pa.array(texts))[0] == ["en", "de", "fr", "es"] * 200
+    assert most < 800 * 8192 * 8 / 2  # half of what all profiles take when written out
+
+
 def test_repeated_lines(spark, empty):
     long = prose(60)
     near = " ".join(long.split()[:-1] + ["ab"])
